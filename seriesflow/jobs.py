@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from seriesflow.config import FEATURE_COLUMNS, PAIRS, SPREAD_COLUMN, TARGET_RETURN
 from seriesflow.operators import backtest as bt
 from seriesflow.operators import explore, panel
+from seriesflow.operators import universe as uni
 from seriesflow.plans.study import Study
 
 
@@ -310,7 +311,83 @@ def study_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return Study(spark, data_dir).report()
 
 
+# ---- every series -------------------------------------------------------
+def universe_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-step returns of every clean daily series."""
+    return Study(spark, data_dir).universe_returns().select(
+        "series_code", "dt", "prev_dt", "value", "ret")
+
+
+def universe_return_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation, extremes and date range of each series' returns."""
+    return uni.return_summary(Study(spark, data_dir).universe_returns())
+
+
+def universe_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lag-one-to-three return features of every series."""
+    return Study(spark, data_dir).universe_features().select(
+        "series_code", "dt", "value", "ret", "ret_lag1", "ret_lag2", "ret_lag3")
+
+
+def universe_chrono_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series: rows, train rows, test rows, first test date."""
+    return uni.split_summary(Study(spark, data_dir).universe_features())
+
+
+def universe_scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series train statistics of the return and its lags."""
+    return uni.scaler_stats_long(Study(spark, data_dir).universe_stats())
+
+
+def universe_direction_ols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series least-squares direction model on its own lags, scored."""
+    return Study(spark, data_dir).universe_direction()
+
+
+def universe_ols_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series P&L of trading its own direction forecast over test dates."""
+    return Study(spark, data_dir).universe_ols_pnl()
+
+
+def universe_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """100-bin histogram of every series' returns."""
+    return uni.return_histograms(Study(spark, data_dir).universe_returns())
+
+
+def return_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate tail and median quantiles of every series' returns."""
+    return uni.return_quantiles(Study(spark, data_dir).universe_returns())
+
+
+def daily_active_series_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of series with a clean value on each date."""
+    return uni.daily_active_series(Study(spark, data_dir).clean())
+
+
+def universe_core_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of every series' returns with each panel series."""
+    s = Study(spark, data_dir)
+    return uni.panel_correlations(s.universe_returns(), s.panel_series())
+
+
+def universe_sma_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily crossover back-test rows of every price series and setting."""
+    return Study(spark, data_dir).universe_sma_curves().select(
+        "series_code", "config_id", "dt", "price", "sma_short", "sma_long",
+        "held_position", "base", "sma_pl", "cum_sma_pl")
+
+
+def universe_sma_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final crossover results of every price series under every setting."""
+    return Study(spark, data_dir).universe_sma_summary()
+
+
+def universe_sma_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per setting, the ten series with the best final crossover P&L."""
+    return uni.sma_top(Study(spark, data_dir).universe_sma_summary())
+
+
 __all__ = [name for name in dir() if not name.startswith("_")
            and name not in {"DataFrame", "SparkSession", "F", "Study", "bt", "explore",
-                            "panel", "FEATURE_COLUMNS", "PAIRS", "SPREAD_COLUMN",
+                            "panel", "uni", "FEATURE_COLUMNS", "PAIRS", "SPREAD_COLUMN",
                             "TARGET_RETURN", "annotations"}]

@@ -115,7 +115,7 @@ def forest_estimator(max_depth: int, min_samples_split: int, trees: int,
         numTrees=trees, maxDepth=max_depth,
         minInstancesPerNode=min_instances_for_split(min_samples_split),
         featureSubsetStrategy="sqrt", bootstrap=True, subsamplingRate=1.0,
-        maxBins=max_bins)
+        maxBins=max_bins, maxMemoryInMB=1024, cacheNodeIds=True)
 
 
 def mlp_candidates(activations, hidden_layers) -> list[tuple[str, tuple]]:

@@ -24,6 +24,7 @@ from seriesflow.config import (
 from seriesflow.operators import backtest as bt
 from seriesflow.operators import classifiers as clf
 from seriesflow.operators import cleaning, explore, features, linear, panel, quality, ticks
+from seriesflow.operators import universe as uni
 from seriesflow.operators.common import to_long
 from seriesflow.plans.stages import StageStore, fingerprint, shared_work_dir
 from seriesflow.sources.tables import RawTables
@@ -377,5 +378,71 @@ class Study:
         ranked = rows.withColumn("rank", F.rank().over(Window.orderBy(F.desc("final_pl"))).cast("int"))
         return ranked.select("strategy", "training", "test", "final_pl", "rank")
 
+    # ---- every series ---------------------------------------------------
+    def universe_returns(self) -> DataFrame:
+        """One-step returns of every clean daily series, written."""
+        return self.store.table("universe_returns", lambda: uni.universe_returns(
+            self.clean(), self.raw.catalog))
+
+    def universe_features(self) -> DataFrame:
+        """Lag features of every series with their split, written."""
+        return self.store.table("universe_features", lambda: uni.with_split(
+            uni.lag_features(self.universe_returns())))
+
+    def universe_stats(self) -> DataFrame:
+        return self.store.table("universe_scaler_stats", lambda: uni.scaler_stats_wide(
+            self.universe_features()))
+
+    def universe_scaled(self) -> DataFrame:
+        return uni.scaled_rows(self.universe_features(), self.universe_stats())
+
+    def universe_fits(self) -> DataFrame:
+        return self.store.table("universe_direction_fits", lambda: uni.direction_fits(
+            self.universe_scaled()))
+
+    def universe_predictions(self) -> DataFrame:
+        return uni.direction_predictions(self.universe_scaled(), self.universe_fits())
+
+    def universe_direction(self) -> DataFrame:
+        return uni.direction_scores(self.universe_fits(), self.universe_predictions())
+
+    def universe_ols_pnl(self) -> DataFrame:
+        pnl = uni.ols_pnl(self.universe_predictions())
+        fitted = self.universe_fits().filter(F.col("w1").isNotNull()).select("series_code")
+        out = fitted.join(pnl, "series_code", "left")
+        return out.select("series_code",
+                          F.coalesce(F.col("test_rows"), F.lit(0)).cast("bigint").alias("test_rows"),
+                          "final_base", "final_pl", "test")
+
+    def panel_series(self) -> list[tuple[str, str]]:
+        """(series_code, column_name) of the panel series (a bounded list)."""
+        rows = (self.raw.catalog.filter(F.col("column_name").isNotNull())
+                .select("series_code", "column_name").limit(10_001).collect())
+        if len(rows) > 10_000:
+            raise ValueError("more than 10,000 panel series")
+        return sorted((r[0], r[1]) for r in rows)
+
+    def price_series(self) -> DataFrame:
+        """Clean rows of daily price series as (series_code, dt, price)."""
+        prices = self.raw.catalog.filter(F.col("kind") == "price").select("series_code")
+        from seriesflow.operators.common import broadcast_if_small
+        return (self.clean().join(broadcast_if_small(prices), "series_code", "left_semi")
+                .select("series_code", "dt", F.col("value").alias("price")))
+
+    def universe_sma_curves(self) -> DataFrame:
+        """Daily crossover rows of every price series and setting, written by setting."""
+        settings = bt.read_settings(self.raw.sma_configs)
+        t = self.store.table("universe_sma_curves", lambda: bt.sma_backtests(
+            self.price_series(), settings, "price", ["series_code"]),
+            partition_by=["config_id"])
+        return t
+
+    def universe_sma_summary(self) -> DataFrame:
+        settings = bt.read_settings(self.raw.sma_configs)
+        out = bt.backtest_summary(self.universe_sma_curves(), settings, ["series_code"],
+                                  universe=self.price_series())
+        return out.select("series_code", "config_id", "rows", "final_base",
+                          "final_sma_pl", "long_share")
+
 
 __all__ = ["Study", "PANEL_COLUMNS", "MODELS", "STRATEGIES"]
