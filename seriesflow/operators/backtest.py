@@ -28,6 +28,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seriesflow.operators.features import FEATURES_CTE
+
 
 SHIFT_POSITION = "shift_position"
 SHIFT_SIGNAL = "shift_signal"
@@ -219,3 +221,96 @@ def cashflows(changes: DataFrame, predictions: DataFrame) -> DataFrame:
         "strategy", F.col("prev_dt").alias("dt"),
         (-F.col("theta") * F.col("prev_price")).alias("cash_flow"))
     return opening.unionByName(flows)
+
+
+# Reference SQL.  `sma_curves_sql` renders the crossover rules for a
+# relation of (series_code, dt, price) rows and a relation of settings.
+def sma_curves_sql(prices: str, settings: str) -> str:
+    """CTE text defining `curves` from `prices` and `settings` relations."""
+    frame = "ROWS BETWEEN {n} - 1 PRECEDING AND CURRENT ROW"
+    part = "PARTITION BY series_code, config_id ORDER BY dt"
+    return f"""
+pb AS (
+  SELECT series_code, dt, price,
+         price - lag(price) OVER (PARTITION BY series_code ORDER BY dt) AS base
+  FROM {prices}
+),
+pc AS (
+  SELECT p.*, s.config_id, s.short_window, s.long_window, s.timing
+  FROM pb p CROSS JOIN {settings} s
+),
+sm AS (
+  SELECT *,
+    CASE WHEN count(price) OVER ({part} {frame.format(n='short_window')}) = short_window
+         THEN avg(price) OVER ({part} {frame.format(n='short_window')}) END AS sma_short,
+    CASE WHEN count(price) OVER ({part} {frame.format(n='long_window')}) = long_window
+         THEN avg(price) OVER ({part} {frame.format(n='long_window')}) END AS sma_long
+  FROM pc
+),
+pos AS (
+  SELECT *, CASE WHEN sma_short > sma_long THEN 1 ELSE -1 END AS signal_position
+  FROM sm WHERE sma_long IS NOT NULL
+),
+held AS (
+  SELECT *,
+    CASE WHEN timing = 'shift_position' THEN lag(signal_position) OVER ({part})
+         ELSE CASE WHEN lag(sma_short) OVER ({part}) > lag(sma_long) OVER ({part})
+                   THEN 1 ELSE -1 END END AS held_position
+  FROM pos
+),
+kept AS (
+  SELECT * FROM held WHERE timing <> 'shift_position' OR held_position IS NOT NULL
+),
+curves AS (
+  SELECT series_code, config_id, timing, dt, price, sma_short, sma_long,
+         CAST(signal_position AS INTEGER) AS signal_position,
+         CAST(held_position AS INTEGER) AS held_position, base,
+         held_position * base AS sma_pl,
+         sum(base) OVER ({part} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_base,
+         sum(held_position * base) OVER ({part} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+           AS cum_sma_pl
+  FROM kept
+)"""
+
+
+
+_USDJPY_PRICES = """usdjpy_prices AS (
+  SELECT 'USDJPY' AS series_code, dt, fx_usdjpy AS price FROM features
+)"""
+
+
+def _single_setting(short: int, long: int, timing: str) -> str:
+    return (f"one_setting AS (SELECT CAST(0 AS BIGINT) AS config_id, {short} AS short_window, "
+            f"{long} AS long_window, '{timing}' AS timing)")
+
+
+SMA_BACKTEST_SQL = ("WITH" + FEATURES_CTE + ",\n" + _USDJPY_PRICES + ",\n"
+                    + _single_setting(25, 250, SHIFT_POSITION) + ","
+                    + sma_curves_sql("usdjpy_prices", "one_setting") + """
+SELECT dt, price, sma_short, sma_long, signal_position, held_position, base, sma_pl,
+       cum_base, cum_sma_pl FROM curves""")
+
+SMA_BACKTEST_SHIFT_SIGNAL_SQL = ("WITH" + FEATURES_CTE + ",\n" + _USDJPY_PRICES + ",\n"
+                                 + _single_setting(25, 250, SHIFT_SIGNAL) + ","
+                                 + sma_curves_sql("usdjpy_prices", "one_setting") + """
+SELECT dt, price, sma_short, sma_long, held_position, base, sma_pl, cum_base, cum_sma_pl
+FROM curves""")
+
+SMA_CONFIG_SWEEP_SQL = ("WITH" + FEATURES_CTE + ",\n" + _USDJPY_PRICES + ","
+                        + sma_curves_sql("usdjpy_prices", "sma_configs") + """,
+agg AS (
+  SELECT config_id, count(*) AS rows, sum(base) AS final_base, sum(sma_pl) AS final_sma_pl,
+         avg(CASE WHEN held_position = 1 THEN 1.0 ELSE 0.0 END) AS long_share
+  FROM curves GROUP BY config_id
+)
+SELECT s.config_id, s.short_window, s.long_window, s.timing, coalesce(a.rows, 0) AS rows,
+       a.final_base, a.final_sma_pl, a.long_share
+FROM sma_configs s LEFT JOIN agg a ON a.config_id = s.config_id""")
+
+USDJPY_MOVING_AVERAGES_SQL = "WITH" + FEATURES_CTE + """
+SELECT dt, fx_usdjpy,
+  CASE WHEN count(fx_usdjpy) OVER (ORDER BY dt ROWS BETWEEN 24 PRECEDING AND CURRENT ROW) = 25
+       THEN avg(fx_usdjpy) OVER (ORDER BY dt ROWS BETWEEN 24 PRECEDING AND CURRENT ROW) END AS sma_short,
+  CASE WHEN count(fx_usdjpy) OVER (ORDER BY dt ROWS BETWEEN 249 PRECEDING AND CURRENT ROW) = 250
+       THEN avg(fx_usdjpy) OVER (ORDER BY dt ROWS BETWEEN 249 PRECEDING AND CURRENT ROW) END AS sma_long
+FROM features"""

@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 
 from seriesflow.config import N_FOLDS, SEED
 from seriesflow.operators.common import broadcast_if_small
+from seriesflow.operators.features import FEATURES_CTE
 
 LABEL_INDEX = "label_index"  # class index = label + 1 (-1 -> 0, 0 -> 1, 1 -> 2)
 N_CLASSES = 3
@@ -195,3 +196,25 @@ def importances(model, features: list[str]) -> list[tuple[str, float]]:
     """Normalised impurity-decrease importances per feature."""
     vec = model.featureImportances.toArray()
     return [(f, float(vec[i])) for i, f in enumerate(features)]
+
+
+# Reference SQL of the fold assignment.
+
+CV_FOLDS_SQL = "WITH" + FEATURES_CTE + """,
+lab AS (SELECT dt, label FROM labels WHERE split = 'train'),
+cls AS (
+  SELECT label, count(*) AS n_c,
+         coalesce(sum(count(*)) OVER (ORDER BY label ROWS BETWEEN UNBOUNDED PRECEDING
+                                      AND 1 PRECEDING), 0) AS off_c
+  FROM lab GROUP BY label
+),
+cnt AS (
+  SELECT label, f.i,
+         greatest(ceil((off_c + n_c - f.i) / 5), 0) - greatest(ceil((off_c - f.i) / 5), 0) AS c
+  FROM cls, range(5) f(i)
+),
+bnd AS (SELECT label, i, sum(c) OVER (PARTITION BY label ORDER BY i) AS upto FROM cnt),
+fold_rank AS (SELECT dt, label, row_number() OVER (PARTITION BY label ORDER BY dt) - 1 AS r FROM lab)
+SELECT r.dt, r.label,
+       CAST((SELECT count(*) FROM bnd b WHERE b.label = r.label AND b.upto <= r.r) AS INTEGER) AS fold
+FROM fold_rank r"""

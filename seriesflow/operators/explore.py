@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from seriesflow.config import PAIRS, TARGET_RETURN
 from seriesflow.operators.common import broadcast_if_small
+from seriesflow.operators.features import FEATURES_CTE
 
 N_BINS = 100
 CURVE_POINTS = 1000
@@ -117,3 +118,52 @@ def pair_correlation(train: DataFrame) -> DataFrame:
 def return_count(train: DataFrame, column: str = TARGET_RETURN) -> DataFrame:
     """One row: number of non-NULL values of `column`."""
     return train.agg(F.count(column).alias("n"))
+
+
+# Reference SQL over the scaled train frame of the study.
+
+_HIST_BIN = """greatest(least(CASE WHEN v < lo + k0 * width THEN k0 - 1
+                           WHEN v >= lo + (k0 + 1) * width THEN k0 + 1
+                           ELSE k0 END, 99), 0)"""
+
+RETURN_HISTOGRAM_SQL = "WITH" + FEATURES_CTE + """,
+vals AS (SELECT return_usdjpy AS v FROM scaled_train_wide WHERE return_usdjpy IS NOT NULL),
+rng AS (
+  SELECT CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
+         CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi
+  FROM vals
+),
+rw AS (SELECT lo, (hi - lo) / 100 AS width FROM rng),
+binned AS (
+  SELECT """ + _HIST_BIN + """ AS bin
+  FROM (SELECT v, lo, width, floor((v - lo) / width) AS k0 FROM vals, rw)
+),
+counts AS (SELECT bin, count(*) AS n FROM binned GROUP BY bin)
+SELECT CAST(g.bin AS INTEGER) AS bin, lo + g.bin * width AS lower,
+       lo + (g.bin + 1) * width AS upper, coalesce(c.n, 0) AS count
+FROM rw, range(100) g(bin) LEFT JOIN counts c ON c.bin = g.bin"""
+
+RETURN_COUNT_SQL = "WITH" + FEATURES_CTE + """
+SELECT count(return_usdjpy) AS n FROM scaled_train_wide"""
+
+NORMAL_REFERENCE_CURVE_SQL = """
+SELECT CAST(i AS INTEGER) AS i, -5 + 10 * i / 999 AS x,
+       400 * exp(-(-5 + 10 * i / 999) * (-5 + 10 * i / 999) / 2) / sqrt(2 * pi()) AS density
+FROM range(1000) t(i)"""
+
+RATE_SPREAD_SCATTER_SQL = "WITH" + FEATURES_CTE + """
+SELECT dt, ir_usd_jpy, return_usdjpy FROM scaled_train_wide"""
+
+PAIR_SCATTER_SQL = "WITH" + FEATURES_CTE + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS pair, dt, {x} AS x, {y} AS y FROM scaled_train_wide"
+    for name, (x, y) in PAIRS.items())
+
+PAIR_CORRELATION_SQL = "WITH" + FEATURES_CTE + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS pair, count(*) AS n, "
+    f"CASE WHEN stddev_pop({x}) = 0 OR stddev_pop({y}) = 0 THEN NULL ELSE corr({x}, {y}) END AS corr "
+    f"FROM scaled_train_wide"
+    for name, (x, y) in PAIRS.items())
+
+PREVIEW_SCALED_TRAIN_SQL = "WITH" + FEATURES_CTE + """
+SELECT * FROM scaled_train_long
+WHERE dt IN (SELECT dt FROM scaled_train_wide ORDER BY dt LIMIT 5)"""

@@ -170,7 +170,17 @@ scaled_test_long AS (
   SELECT dt, "column", value FROM scaled_long WHERE split = 'test'
 ),
 labels AS (
-  SELECT dt, split, sign(value) AS label FROM scaled_long WHERE "column" = 'return_usdjpy'
+  SELECT dt, split, CAST(sign(value) AS DOUBLE) AS label
+  FROM scaled_long WHERE "column" = 'return_usdjpy'
+),
+scaled_wide AS (
+  SELECT l.dt, l.split, l.label, """ + ",\n    ".join(
+    f"max(s.value) FILTER (WHERE s.\"column\" = '{c}') AS {c}" for c in FEATURE_COLUMNS) + """
+  FROM labels l JOIN scaled_long s ON s.dt = l.dt
+  GROUP BY l.dt, l.split, l.label
+),
+scaled_train_wide AS (
+  SELECT *, return_ir_usd - return_ir_jpy AS ir_usd_jpy FROM scaled_wide WHERE split = 'train'
 )"""
 
 RETURNS_FRAME_SQL = "WITH" + FEATURES_CTE + "\nSELECT * FROM returns_frame"

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesflow.functions.linalg import SqlExpr, cramer3, centred_system
+from seriesflow.config import FEATURES_A
+from seriesflow.operators.features import FEATURES_CTE
 
 
 def _pairs(names: list[str]):
@@ -160,3 +162,35 @@ def ols3_sql(source: str, features: list[str], label: str = "label") -> str:
     return (f"SELECT (sy - ({ws[0]}) * s0 - ({ws[1]}) * s1 - ({ws[2]}) * s2) / n AS b, "
             f"{ws[0]} AS w1, {ws[1]} AS w2, {ws[2]} AS w3 "
             f"FROM (SELECT {', '.join(aggs)} FROM {source})")
+
+
+# Reference SQL of the three-feature model over the study's scaled frame.
+
+_TERMS = {"intercept": "1.0", **{f: f for f in FEATURES_A}, "label": "label"}
+
+GRAM_MATRIX_SQL = "WITH" + FEATURES_CTE + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS row_term, '{b}' AS col_term, sum({ea} * {eb}) AS value FROM scaled_train_wide"
+    for a, ea in _TERMS.items() for b, eb in _TERMS.items())
+
+_OLS_A_CTE = "WITH" + FEATURES_CTE + """,
+ols_a AS (""" + ols3_sql("scaled_train_wide", FEATURES_A) + """),
+ols_a_pred AS (
+  SELECT s.dt, s.split, s.label,
+         CAST(sign(o.b + o.w1 * s.return_usdjpy_lag1 + o.w2 * s.return_usdjpy_lag2
+                   + o.w3 * s.return_usdjpy_lag3) AS DOUBLE) AS prediction
+  FROM scaled_wide s, ols_a o
+)"""
+
+OLS_A_COEF_SQL = _OLS_A_CTE + """
+SELECT 'regression' AS model, 'intercept' AS feature, b AS weight FROM ols_a
+UNION ALL SELECT 'regression', 'return_usdjpy_lag1', w1 FROM ols_a
+UNION ALL SELECT 'regression', 'return_usdjpy_lag2', w2 FROM ols_a
+UNION ALL SELECT 'regression', 'return_usdjpy_lag3', w3 FROM ols_a"""
+
+OLS_A_PREDICTIONS_SQL = _OLS_A_CTE + "\nSELECT dt, split, label, prediction FROM ols_a_pred"
+
+OLS_A_SCORE_SQL = _OLS_A_CTE + """
+SELECT 'regression' AS model,
+       avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END) FILTER (WHERE split = 'train') AS training,
+       avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END) FILTER (WHERE split = 'test') AS test
+FROM ols_a_pred"""

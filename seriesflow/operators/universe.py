@@ -16,7 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesflow.functions.linalg import centred_system, cramer3
+from seriesflow.functions.linalg import SqlExpr, centred_system, cramer3
+from seriesflow.operators.backtest import sma_curves_sql
+from seriesflow.operators.cleaning import JUDGED_CTE
 from seriesflow.operators.common import broadcast_if_small
 from seriesflow.operators.explore import histogram
 from seriesflow.operators.topk import top_k
@@ -224,3 +226,207 @@ def sma_top(summary: DataFrame, k: int = 10) -> DataFrame:
     ranked = top_k(rows, ["config_id"], [F.desc("final_sma_pl"), F.asc("series_code")], k,
                    salt_col="series_code")
     return ranked.select("config_id", "rank", "series_code", "final_sma_pl")
+
+
+# Reference SQL.  UNIVERSE_CTE extends the cleaning CTE with `uret` (returns),
+# `usplit` (lag features with split), `ustats`, `uscaled` and `ufit`.
+def _direction_fit_sql() -> str:
+    sums = {"y": SqlExpr("sy")}
+    for i in range(3):
+        sums[i] = SqlExpr(f"s{i}")
+        sums[(i, "y")] = SqlExpr(f"s{i}y")
+        for j in range(i, 3):
+            sums[(i, j)] = SqlExpr(f"s{i}{j}")
+    a, r = centred_system(sums, SqlExpr("n"))
+    det, nums = cramer3(a, r)
+    scale = f"abs({a[0][0] * a[1][1] * a[2][2]})"
+    ok = f"abs({det}) > {SINGULAR_RATIO!r} * {scale}"
+    ws = [f"CASE WHEN {ok} THEN {nums[i]} / {det} END" for i in range(3)]
+    x = ["s_ret_lag1", "s_ret_lag2", "s_ret_lag3"]
+    aggs = ["CAST(count(*) AS DOUBLE) AS n", "sum(label) AS sy"]
+    for i in range(3):
+        aggs += [f"sum({x[i]}) AS s{i}", f"sum({x[i]} * label) AS s{i}y"]
+        for j in range(i, 3):
+            aggs.append(f"sum({x[i]} * {x[j]}) AS s{i}{j}")
+    return f"""ufit_sums AS (
+  SELECT series_code, {', '.join(aggs)} FROM uscaled WHERE split = 'train' GROUP BY series_code
+),
+ufit_w AS (
+  SELECT series_code, n, sy, s0, s1, s2, {ws[0]} AS w1, {ws[1]} AS w2, {ws[2]} AS w3 FROM ufit_sums
+),
+ufit AS (
+  SELECT series_code, (sy - w1 * s0 - w2 * s1 - w3 * s2) / n AS intercept, w1, w2, w3 FROM ufit_w
+)"""
+
+
+def _scaled(c: str) -> str:
+    return (f"CASE WHEN s.std_{c} = 0 THEN u.{c} - s.mean_{c} "
+            f"ELSE (u.{c} - s.mean_{c}) / s.std_{c} END AS s_{c}")
+
+
+UNIVERSE_CTE = JUDGED_CTE + """,
+uret_base AS (
+  SELECT k.series_code, k.dt, k.value, c.transform,
+         lag(k.dt) OVER (PARTITION BY k.series_code ORDER BY k.dt) AS prev_dt,
+         lag(k.value) OVER (PARTITION BY k.series_code ORDER BY k.dt) AS prev_value
+  FROM clean k JOIN series_catalog c ON c.series_code = k.series_code
+),
+uret AS (
+  SELECT series_code, dt, prev_dt, value, prev_value,
+         CASE WHEN transform = 'log_diff' THEN ln(value) - ln(prev_value)
+              ELSE value - prev_value END AS ret
+  FROM uret_base WHERE prev_dt IS NOT NULL
+),
+ulag AS (
+  SELECT * FROM (
+    SELECT series_code, dt, value, prev_value, ret,
+           lag(ret, 1) OVER (PARTITION BY series_code ORDER BY dt) AS ret_lag1,
+           lag(ret, 2) OVER (PARTITION BY series_code ORDER BY dt) AS ret_lag2,
+           lag(ret, 3) OVER (PARTITION BY series_code ORDER BY dt) AS ret_lag3
+    FROM uret)
+  WHERE ret_lag1 IS NOT NULL AND ret_lag2 IS NOT NULL AND ret_lag3 IS NOT NULL
+),
+usplit AS (
+  SELECT *, CASE WHEN row_number() OVER (PARTITION BY series_code ORDER BY dt)
+                      > count(*) OVER (PARTITION BY series_code)
+                        - (count(*) OVER (PARTITION BY series_code) + 4) // 5
+                 THEN 'test' ELSE 'train' END AS split
+  FROM ulag
+),
+ustats AS (
+  SELECT series_code, """ + ", ".join(
+    f"avg({c}) AS mean_{c}, stddev_pop({c}) AS std_{c}" for c in RET_COLUMNS) + """
+  FROM usplit WHERE split = 'train' GROUP BY series_code
+),
+uscaled0 AS (
+  SELECT u.series_code, u.dt, u.split, u.value, u.prev_value, """ + ", ".join(
+    _scaled(c) for c in RET_COLUMNS) + """
+  FROM usplit u JOIN ustats s ON s.series_code = u.series_code
+),
+uscaled AS (SELECT *, CAST(sign(s_ret) AS DOUBLE) AS label FROM uscaled0),
+""" + _direction_fit_sql() + """,
+upred AS (
+  SELECT u.*, CAST(sign(f.intercept + f.w1 * u.s_ret_lag1 + f.w2 * u.s_ret_lag2
+                        + f.w3 * u.s_ret_lag3) AS DOUBLE) AS prediction
+  FROM uscaled u JOIN ufit f ON f.series_code = u.series_code WHERE f.w1 IS NOT NULL
+)"""
+
+UNIVERSE_RETURNS_SQL = "WITH" + UNIVERSE_CTE + """
+SELECT series_code, dt, prev_dt, value, ret FROM uret"""
+
+UNIVERSE_RETURN_SUMMARY_SQL = "WITH" + UNIVERSE_CTE + """
+SELECT series_code, count(*) AS n, avg(ret) AS mean, stddev_pop(ret) AS std_pop,
+       min(ret) AS min, max(ret) AS max, min(dt) AS first_dt, max(dt) AS last_dt
+FROM uret GROUP BY series_code"""
+
+UNIVERSE_LAG_FEATURES_SQL = "WITH" + UNIVERSE_CTE + """
+SELECT series_code, dt, value, ret, ret_lag1, ret_lag2, ret_lag3 FROM ulag"""
+
+UNIVERSE_CHRONO_SPLIT_SQL = "WITH" + UNIVERSE_CTE + """
+SELECT series_code, count(*) AS rows,
+       count(*) FILTER (WHERE split = 'train') AS train_rows,
+       count(*) FILTER (WHERE split = 'test') AS test_rows,
+       min(dt) FILTER (WHERE split = 'test') AS first_test_dt
+FROM usplit GROUP BY series_code"""
+
+UNIVERSE_SCALER_STATS_SQL = "WITH" + UNIVERSE_CTE + "\n" + "\nUNION ALL\n".join(
+    f"SELECT series_code, '{c}' AS \"column\", mean_{c} AS mean, std_{c} AS std_pop FROM ustats"
+    for c in RET_COLUMNS)
+
+UNIVERSE_DIRECTION_OLS_SQL = "WITH" + UNIVERSE_CTE + """,
+acc AS (
+  SELECT series_code,
+    avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END) FILTER (WHERE split = 'train') AS training,
+    avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END) FILTER (WHERE split = 'test') AS test
+  FROM upred GROUP BY series_code
+)
+SELECT f.series_code, f.intercept, f.w1, f.w2, f.w3, a.training, a.test
+FROM ufit f LEFT JOIN acc a ON a.series_code = f.series_code"""
+
+UNIVERSE_OLS_PNL_SQL = "WITH" + UNIVERSE_CTE + """,
+pnl AS (
+  SELECT series_code, count(*) AS test_rows, sum(value - prev_value) AS final_base,
+         sum(prediction * (value - prev_value)) AS final_pl,
+         avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END) AS test
+  FROM upred WHERE split = 'test' GROUP BY series_code
+)
+SELECT f.series_code, coalesce(p.test_rows, 0) AS test_rows, p.final_base, p.final_pl, p.test
+FROM ufit f LEFT JOIN pnl p ON p.series_code = f.series_code WHERE f.w1 IS NOT NULL"""
+
+UNIVERSE_HISTOGRAM_SQL = "WITH" + UNIVERSE_CTE + """,
+rng AS (
+  SELECT series_code,
+         CASE WHEN min(ret) = max(ret) THEN min(ret) - 0.5 ELSE min(ret) END AS lo,
+         CASE WHEN min(ret) = max(ret) THEN max(ret) + 0.5 ELSE max(ret) END AS hi
+  FROM uret GROUP BY series_code
+),
+rw AS (SELECT series_code, lo, (hi - lo) / 100 AS width FROM rng),
+binned AS (
+  SELECT series_code,
+         greatest(least(CASE WHEN v < lo + k0 * width THEN k0 - 1
+                             WHEN v >= lo + (k0 + 1) * width THEN k0 + 1
+                             ELSE k0 END, 99), 0) AS bin
+  FROM (SELECT u.series_code, u.ret AS v, r.lo, r.width, floor((u.ret - r.lo) / r.width) AS k0
+        FROM uret u JOIN rw r ON r.series_code = u.series_code)
+),
+counts AS (SELECT series_code, bin, count(*) AS n FROM binned GROUP BY series_code, bin)
+SELECT r.series_code, CAST(g.bin AS INTEGER) AS bin, r.lo + g.bin * r.width AS lower,
+       r.lo + (g.bin + 1) * r.width AS upper, coalesce(c.n, 0) AS count
+FROM rw r CROSS JOIN range(100) g(bin)
+LEFT JOIN counts c ON c.series_code = r.series_code AND c.bin = g.bin"""
+
+DAILY_ACTIVE_SERIES_SQL = "WITH" + JUDGED_CTE + """
+SELECT dt, count(DISTINCT series_code) AS active_series FROM clean GROUP BY dt"""
+
+UNIVERSE_CORE_CORRELATION_SQL = "WITH" + UNIVERSE_CTE + """,
+panel_codes AS (
+  SELECT series_code AS p_code, column_name FROM series_catalog WHERE column_name IS NOT NULL
+),
+pairs AS (
+  SELECT a.series_code, p.p_code, p.column_name
+  FROM (SELECT DISTINCT series_code FROM uret) a CROSS JOIN panel_codes p
+  WHERE a.series_code <> p.p_code
+),
+pair_rows AS (
+  SELECT a.series_code, b.series_code AS p_code, a.ret AS x, b.ret AS y
+  FROM uret a JOIN uret b ON a.dt = b.dt
+  WHERE b.series_code IN (SELECT p_code FROM panel_codes) AND a.series_code <> b.series_code
+),
+agg AS (
+  SELECT series_code, p_code, count(*) AS common, corr(x, y) AS c,
+         stddev_pop(x) AS sx, stddev_pop(y) AS sy
+  FROM pair_rows GROUP BY series_code, p_code
+)
+SELECT p.series_code, p.column_name AS panel_column, coalesce(a.common, 0) AS common,
+       CASE WHEN a.common >= 60 AND a.sx > 0 AND a.sy > 0 THEN a.c END AS corr
+FROM pairs p LEFT JOIN agg a ON a.series_code = p.series_code AND a.p_code = p.p_code"""
+
+_UNIVERSE_SMA_CTE = "WITH" + JUDGED_CTE + """,
+price_rows AS (
+  SELECT k.series_code, k.dt, k.value AS price
+  FROM clean k JOIN series_catalog c ON c.series_code = k.series_code WHERE c.kind = 'price'
+),""" + sma_curves_sql("price_rows", "sma_configs") + """,
+summary AS (
+  SELECT g.series_code, g.config_id, coalesce(a.rows, 0) AS rows, a.final_base,
+         a.final_sma_pl, a.long_share
+  FROM (SELECT DISTINCT p.series_code, s.config_id FROM price_rows p CROSS JOIN sma_configs s) g
+  LEFT JOIN (
+    SELECT series_code, config_id, count(*) AS rows, sum(base) AS final_base,
+           sum(sma_pl) AS final_sma_pl,
+           avg(CASE WHEN held_position = 1 THEN 1.0 ELSE 0.0 END) AS long_share
+    FROM curves GROUP BY series_code, config_id) a
+  ON a.series_code = g.series_code AND a.config_id = g.config_id
+)"""
+
+UNIVERSE_SMA_CURVES_SQL = _UNIVERSE_SMA_CTE + """
+SELECT series_code, config_id, dt, price, sma_short, sma_long, held_position, base, sma_pl,
+       cum_sma_pl FROM curves"""
+
+UNIVERSE_SMA_SUMMARY_SQL = _UNIVERSE_SMA_CTE + "\nSELECT * FROM summary"
+
+UNIVERSE_SMA_TOP_SQL = _UNIVERSE_SMA_CTE + """
+SELECT config_id, CAST(rank AS INTEGER) AS rank, series_code, final_sma_pl FROM (
+  SELECT config_id, series_code, final_sma_pl,
+         row_number() OVER (PARTITION BY config_id ORDER BY final_sma_pl DESC, series_code) AS rank
+  FROM summary WHERE rows > 0)
+WHERE rank <= 10"""
