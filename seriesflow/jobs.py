@@ -15,7 +15,10 @@ from seriesflow.config import FEATURE_COLUMNS, PAIRS, SPREAD_COLUMN, TARGET_RETU
 from seriesflow.operators import backtest as bt
 from seriesflow.operators import explore, panel
 from seriesflow.operators import universe as uni
+from seriesflow.plans.incremental import IncrementalUpsert
 from seriesflow.plans.study import Study
+from seriesflow.streaming.observations import ObservationUpsertStream, single_file_source
+from seriesflow.streaming.ticks import TickBarStream
 
 
 # ---- cleaning and data quality ------------------------------------------
@@ -311,6 +314,40 @@ def study_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return Study(spark, data_dir).report()
 
 
+def observation_upsert_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyed clean table after applying every load in order, resumable."""
+    s = Study(spark, data_dir)
+    job = IncrementalUpsert(spark, s.raw, s.store.path("incremental"),
+                            s.params.span_start, s.params.span_end)
+    return job.run(max_loads=8)
+
+
+def observation_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyed clean table maintained from the observation stream."""
+    s = Study(spark, data_dir)
+    job = ObservationUpsertStream(spark, data_dir, s.store.path("stream_upsert"), returns=False,
+                                  span_start=s.params.span_start, span_end=s.params.span_end)
+    job.run(*single_file_source(data_dir))
+    return job.table()
+
+
+def universe_returns_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-series returns maintained from the observation stream."""
+    s = Study(spark, data_dir)
+    job = ObservationUpsertStream(spark, data_dir, s.store.path("stream_returns"), returns=True,
+                                  span_start=s.params.span_start, span_end=s.params.span_end)
+    job.run(*single_file_source(data_dir))
+    return job.returns_table()
+
+
+def tick_daily_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily tick bars from the stream, counting ticks that arrive in time."""
+    s = Study(spark, data_dir)
+    job = TickBarStream(spark, data_dir, s.store.path("stream_ticks"))
+    job.run(*single_file_source(data_dir))
+    return job.final_bars(s.raw.observations)
+
+
 # ---- every series -------------------------------------------------------
 def universe_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-step returns of every clean daily series."""
@@ -390,4 +427,5 @@ def universe_sma_top(spark: SparkSession, data_dir: str) -> DataFrame:
 __all__ = [name for name in dir() if not name.startswith("_")
            and name not in {"DataFrame", "SparkSession", "F", "Study", "bt", "explore",
                             "panel", "uni", "FEATURE_COLUMNS", "PAIRS", "SPREAD_COLUMN",
-                            "TARGET_RETURN", "annotations"}]
+                            "TARGET_RETURN", "annotations", "IncrementalUpsert",
+                            "ObservationUpsertStream", "single_file_source", "TickBarStream"}]
