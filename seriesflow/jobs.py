@@ -15,6 +15,7 @@ from seriesflow.config import FEATURE_COLUMNS, PAIRS, SPREAD_COLUMN, TARGET_RETU
 from seriesflow.operators import backtest as bt
 from seriesflow.operators import explore, panel
 from seriesflow.operators import universe as uni
+from seriesflow.operators.pairs import pair_correlation_top
 from seriesflow.plans.incremental import IncrementalUpsert
 from seriesflow.plans.study import Study
 from seriesflow.streaming.observations import ObservationUpsertStream, single_file_source
@@ -407,6 +408,11 @@ def universe_core_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return uni.panel_correlations(s.universe_returns(), s.panel_series())
 
 
+def universe_pair_corr_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every series, the five other series whose returns correlate most."""
+    return pair_correlation_top(Study(spark, data_dir).universe_returns())
+
+
 def universe_sma_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily crossover back-test rows of every price series and setting."""
     return Study(spark, data_dir).universe_sma_curves().select(
@@ -427,5 +433,5 @@ def universe_sma_top(spark: SparkSession, data_dir: str) -> DataFrame:
 __all__ = [name for name in dir() if not name.startswith("_")
            and name not in {"DataFrame", "SparkSession", "F", "Study", "bt", "explore",
                             "panel", "uni", "FEATURE_COLUMNS", "PAIRS", "SPREAD_COLUMN",
-                            "TARGET_RETURN", "annotations", "IncrementalUpsert",
+                            "TARGET_RETURN", "annotations", "IncrementalUpsert", "pair_correlation_top",
                             "ObservationUpsertStream", "single_file_source", "TickBarStream"}]

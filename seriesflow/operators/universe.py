@@ -430,3 +430,18 @@ SELECT config_id, CAST(rank AS INTEGER) AS rank, series_code, final_sma_pl FROM
          row_number() OVER (PARTITION BY config_id ORDER BY final_sma_pl DESC, series_code) AS rank
   FROM summary WHERE rows > 0)
 WHERE rank <= 10"""
+
+UNIVERSE_PAIR_CORR_TOP_SQL = "WITH" + UNIVERSE_CTE + """,
+pair_stats AS (
+  SELECT a.series_code, b.series_code AS other_code, count(*) AS common,
+         corr(a.ret, b.ret) AS c, stddev_pop(a.ret) AS sx, stddev_pop(b.ret) AS sy
+  FROM uret a JOIN uret b ON a.dt = b.dt AND a.series_code <> b.series_code
+  GROUP BY a.series_code, b.series_code
+),
+ranked_pairs AS (
+  SELECT series_code, other_code, common, c AS corr,
+         row_number() OVER (PARTITION BY series_code ORDER BY c DESC, other_code) AS rank
+  FROM pair_stats WHERE common >= 250 AND sx > 0 AND sy > 0
+)
+SELECT series_code, CAST(rank AS INTEGER) AS rank, other_code, common, corr
+FROM ranked_pairs WHERE rank <= 5"""

@@ -18,11 +18,17 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Session setting naming the work folder of one run; overrides the checkpoint folder.
+WORK_DIR_CONF = "seriesflow.workDir"
+
+
 def shared_work_dir(spark: SparkSession, work_dir: str | None = None) -> str:
-    """The explicit `work_dir`, else the session's `spark.checkpoint.dir`."""
+    """The explicit `work_dir`, else `seriesflow.workDir`, else `spark.checkpoint.dir`."""
     if work_dir:
         return work_dir.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get(WORK_DIR_CONF, None)
+    if not configured:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:

@@ -65,6 +65,7 @@ CASES = {
                                    universe.DAILY_ACTIVE_SERIES_SQL),
     "universe_core_correlation": (jobs.universe_core_correlation,
                                   universe.UNIVERSE_CORE_CORRELATION_SQL),
+    "universe_pair_corr_top": (jobs.universe_pair_corr_top, universe.UNIVERSE_PAIR_CORR_TOP_SQL),
     "universe_sma_curves": (jobs.universe_sma_curves, universe.UNIVERSE_SMA_CURVES_SQL),
     "universe_sma_summary": (jobs.universe_sma_summary, universe.UNIVERSE_SMA_SUMMARY_SQL),
     "universe_sma_top": (jobs.universe_sma_top, universe.UNIVERSE_SMA_TOP_SQL),
@@ -89,3 +90,10 @@ def test_matches_reference_sql(spark, tiny_dir, name):
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     fn, sql = CASES[name]
     assert_same(fn(spark, odd_dir), duck(odd_dir, sql), rel=1e-7, abs_=1e-9)
+
+
+def test_pair_correlation_top_with_many_small_blocks(spark, small_dir):
+    from seriesflow.operators.pairs import pair_correlation_top
+    from seriesflow.plans.study import Study
+    got = pair_correlation_top(Study(spark, small_dir).universe_returns(), block=4)
+    assert_same(got, duck(small_dir, universe.UNIVERSE_PAIR_CORR_TOP_SQL), rel=1e-7, abs_=1e-9)
