@@ -320,7 +320,7 @@ def observation_upsert_incremental(spark: SparkSession, data_dir: str) -> DataFr
     s = Study(spark, data_dir)
     job = IncrementalUpsert(spark, s.raw, s.store.path("incremental"),
                             s.params.span_start, s.params.span_end)
-    return job.run(max_loads=8)
+    return job.run(max_loads=64)
 
 
 def observation_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

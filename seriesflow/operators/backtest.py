@@ -16,10 +16,10 @@ first remaining row.  P&L = held position * base; cumulative columns are
 running sums in date order.
 
 Many settings run in one pass: the distinct window lengths of all settings
-become columns of one window specification (one sort per series), the
-settings table is joined in, and each setting's position logic runs in a
-second window partitioned by (series, setting) that reuses the first
-partitioning.  Every window runs per series over at most one row per date
+become columns of one window specification (one sort per series, running
+sums differenced by lag), each row is exploded over the small settings
+list, and each setting's position logic runs in a second window
+partitioned by (series, setting) that reuses the first partitioning.  Every window runs per series over at most one row per date
 of the span.
 """
 
@@ -39,10 +39,34 @@ def _w(keys: list[str]) -> Window:
     return Window.partitionBy(*keys).orderBy("dt") if keys else Window.orderBy("dt")
 
 
+# Prices are summed as exact decimals so window means do not depend on
+# summation order and equal prices compare equal.
+PRICE_DECIMAL = "decimal(38,10)"
+
+
+def rolling_means(price: str, windows, w: Window) -> dict:
+    """Mean over the current and previous n-1 rows per n, NULL until n rows exist.
+
+    A running decimal sum is incremental (one pass per series); the mean of
+    the last n rows is the difference of two running sums, read with lag on
+    the same ordering.  A sliding frame would instead re-aggregate all n rows
+    for every row.
+    """
+    running = F.sum(F.col(price).cast(PRICE_DECIMAL)).over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    count = F.count(price).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    out = {}
+    for n in windows:
+        before = F.coalesce(F.lag(running, n).over(w), F.lit(0).cast(PRICE_DECIMAL))
+        before_count = F.coalesce(F.lag(count, n).over(w), F.lit(0))
+        mean = ((running - before) / F.lit(n)).cast("double")
+        out[n] = F.when(count - before_count == n, mean)
+    return out
+
+
 def full_window_mean(price: str, n: int, w: Window):
     """Mean over the current and previous n-1 rows, NULL until n rows exist."""
-    frame = w.rowsBetween(-(n - 1), 0)
-    return F.when(F.count(price).over(frame) == n, F.avg(price).over(frame))
+    return rolling_means(price, [n], w)[n]
 
 
 def moving_averages(frame: DataFrame, price: str, short: int, long: int,
@@ -50,9 +74,9 @@ def moving_averages(frame: DataFrame, price: str, short: int, long: int,
     """(keys, dt, price, sma_short, sma_long) over all rows of `frame`."""
     keys = keys or []
     w = _w(keys)
-    return frame.select(*keys, "dt", price,
-                        full_window_mean(price, short, w).alias("sma_short"),
-                        full_window_mean(price, long, w).alias("sma_long"))
+    means = rolling_means(price, sorted({short, long}), w)
+    return frame.select(*keys, "dt", price, means[short].alias("sma_short"),
+                        means[long].alias("sma_long"))
 
 
 # Largest settings table accepted; settings become literals of the plan.
@@ -89,7 +113,8 @@ def sma_backtests(frame: DataFrame, settings: list[tuple], price: str = "price",
         raise ValueError("no back-test settings")
     windows = sorted({s for _, s, _, _ in settings} | {lo for _, _, lo, _ in settings})
     w = _w(keys)
-    smas = [full_window_mean(price, n, w).alias(f"sma_{n}") for n in windows]
+    means = rolling_means(price, windows, w)
+    smas = [means[n].alias(f"sma_{n}") for n in windows]
     base = (F.col(price) - F.lag(price).over(w)).alias("base")
     pre = frame.select(*keys, "dt", F.col(price).alias("price"), base, *smas)
 

@@ -40,6 +40,7 @@ from seriesflow.operators.features import FEATURES_CTE
 
 LABEL_INDEX = "label_index"  # class index = label + 1 (-1 -> 0, 0 -> 1, 1 -> 2)
 N_CLASSES = 3
+ROWS_PER_PARTITION = 200_000  # training rows per partition of the model frame
 
 
 def _folds_before(x, i: int):

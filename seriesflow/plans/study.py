@@ -25,7 +25,7 @@ from seriesflow.operators import backtest as bt
 from seriesflow.operators import classifiers as clf
 from seriesflow.operators import cleaning, explore, features, linear, panel, quality, ticks
 from seriesflow.operators import universe as uni
-from seriesflow.operators.common import to_long
+from seriesflow.operators.common import broadcast_if_small, to_long
 from seriesflow.plans.stages import StageStore, fingerprint, shared_work_dir
 from seriesflow.sources.tables import RawTables
 
@@ -208,8 +208,16 @@ class Study:
             self.scaled_train().select("dt", "label")))
 
     def _classifier_train(self) -> DataFrame:
+        """Training rows with features, class index and fold, cached.
+
+        Partitions are sized by row count: every model fit runs one Spark
+        job per optimiser step or tree level, so tiny partitions only add
+        scheduling cost.
+        """
         train = self.scaled_train().join(self.folds().select("dt", "fold"), "dt", "inner")
-        return clf.model_frame(train, FEATURES_C).cache()
+        frame = clf.model_frame(train, FEATURES_C)
+        rows = frame.count()
+        return frame.repartition(max(1, -(-rows // clf.ROWS_PER_PARTITION))).cache()
 
     def _write_all(self, tables: dict) -> None:
         for name, df in tables.items():
@@ -425,7 +433,6 @@ class Study:
     def price_series(self) -> DataFrame:
         """Clean rows of daily price series as (series_code, dt, price)."""
         prices = self.raw.catalog.filter(F.col("kind") == "price").select("series_code")
-        from seriesflow.operators.common import broadcast_if_small
         return (self.clean().join(broadcast_if_small(prices), "series_code", "left_semi")
                 .select("series_code", "dt", F.col("value").alias("price")))
 
@@ -438,11 +445,17 @@ class Study:
         return t
 
     def universe_sma_summary(self) -> DataFrame:
+        """Final crossover results per price series and setting, written.
+
+        Computed from the back-test plan directly (the per-date curves are
+        written only by universe_sma_curves).
+        """
         settings = bt.read_settings(self.raw.sma_configs)
-        out = bt.backtest_summary(self.universe_sma_curves(), settings, ["series_code"],
-                                  universe=self.price_series())
-        return out.select("series_code", "config_id", "rows", "final_base",
-                          "final_sma_pl", "long_share")
+        prices = self.price_series()
+        return self.store.table("universe_sma_summary", lambda: bt.backtest_summary(
+            bt.sma_backtests(prices, settings, "price", ["series_code"]), settings,
+            ["series_code"], universe=prices).select(
+                "series_code", "config_id", "rows", "final_base", "final_sma_pl", "long_share"))
 
 
 __all__ = ["Study", "PANEL_COLUMNS", "MODELS", "STRATEGIES"]
