@@ -39,15 +39,19 @@ def _w(keys: list[str]) -> Window:
     return Window.partitionBy(*keys).orderBy("dt") if keys else Window.orderBy("dt")
 
 
-# Prices are summed as exact decimals so window means do not depend on
-# summation order and equal prices compare equal.
-PRICE_DECIMAL = "decimal(38,10)"
+# Prices are summed as exact decimals so window sums do not depend on
+# summation order and equal windows compare equal.  A window sum (at most
+# 31 digits) times a window length (at most 5 digits) still fits in 38.
+PRICE_DECIMAL = "decimal(20,10)"
+WIDTH_DECIMAL = "decimal(5,0)"
+RUNNING_DECIMAL = "decimal(30,10)"  # Spark widens a decimal sum by 10 digits
+MAX_WINDOW = 99_999
 
 
-def rolling_means(price: str, windows, w: Window) -> dict:
-    """Mean over the current and previous n-1 rows per n, NULL until n rows exist.
+def rolling_sums(price: str, windows, w: Window) -> dict:
+    """Exact decimal sum of the current and previous n-1 rows per n, NULL until n rows exist.
 
-    A running decimal sum is incremental (one pass per series); the mean of
+    A running decimal sum is incremental (one pass per series); the sum of
     the last n rows is the difference of two running sums, read with lag on
     the same ordering.  A sliding frame would instead re-aggregate all n rows
     for every row.
@@ -57,13 +61,17 @@ def rolling_means(price: str, windows, w: Window) -> dict:
     count = F.count(price).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     out = {}
     for n in windows:
-        before = F.coalesce(F.lag(running, n).over(w), F.lit(0).cast(PRICE_DECIMAL))
+        before = F.coalesce(F.lag(running, n).over(w), F.lit(0).cast(RUNNING_DECIMAL))
         before_count = F.coalesce(F.lag(count, n).over(w), F.lit(0))
-        mean = ((running - before) / F.lit(n)).cast("double")
-        out[n] = F.when(count - before_count == n, mean)
+        out[n] = F.when(count - before_count == n, running - before)
     return out
 
 
+def rolling_means(price: str, windows, w: Window) -> dict:
+    """Mean over the current and previous n-1 rows per n, NULL until n rows exist."""
+    return {n: (s / F.lit(n)).cast("double") for n, s in rolling_sums(price, windows, w).items()}
+
+
 def full_window_mean(price: str, n: int, w: Window):
     """Mean over the current and previous n-1 rows, NULL until n rows exist."""
     return rolling_means(price, [n], w)[n]
@@ -112,29 +120,40 @@ def sma_backtests(frame: DataFrame, settings: list[tuple], price: str = "price",
     if not settings:
         raise ValueError("no back-test settings")
     windows = sorted({s for _, s, _, _ in settings} | {lo for _, _, lo, _ in settings})
+    if windows[0] < 1 or windows[-1] > MAX_WINDOW:
+        raise ValueError(f"window lengths must lie in 1..{MAX_WINDOW}")
     w = _w(keys)
-    means = rolling_means(price, windows, w)
-    smas = [means[n].alias(f"sma_{n}") for n in windows]
+    sums = rolling_sums(price, windows, w)
+    sum_cols = [sums[n].alias(f"sum_{n}") for n in windows]
     base = (F.col(price) - F.lag(price).over(w)).alias("base")
-    pre = frame.select(*keys, "dt", F.col(price).alias("price"), base, *smas)
+    pre = frame.select(*keys, "dt", F.col(price).alias("price"), base, *sum_cols)
 
     def pick(width_col: str):
         expr = None
         for n in windows:
             cond = F.col(width_col) == n
-            expr = F.when(cond, F.col(f"sma_{n}")) if expr is None else expr.when(cond, F.col(f"sma_{n}"))
+            expr = F.when(cond, F.col(f"sum_{n}")) if expr is None else expr.when(cond, F.col(f"sum_{n}"))
         return expr
 
     rows = pre.withColumn("cfg", F.explode(_settings_column(settings))).select(
-        *keys, "cfg.config_id", "cfg.timing", "dt", "price", "base",
-        pick("cfg.short_window").alias("sma_short"),
-        pick("cfg.long_window").alias("sma_long"))
-    rows = rows.filter(F.col("sma_long").isNotNull())
+        *keys, "cfg.config_id", "cfg.timing", "cfg.short_window", "cfg.long_window",
+        "dt", "price", "base",
+        pick("cfg.short_window").alias("sum_short"),
+        pick("cfg.long_window").alias("sum_long"))
+    rows = rows.filter(F.col("sum_long").isNotNull())
     w2 = Window.partitionBy(*keys, "config_id").orderBy("dt")
-    signal = F.when(F.col("sma_short") > F.col("sma_long"), 1).otherwise(-1)
-    rows = rows.withColumn("signal_position", signal)
+    # Ties compare exactly (sums cross-multiplied by the other window length).
+    width = WIDTH_DECIMAL
+    above = (F.col("sum_short") * F.col("long_window").cast(width)
+             > F.col("sum_long") * F.col("short_window").cast(width))
+    rows = rows.select(
+        *keys, "config_id", "timing", "dt", "price", "base",
+        (F.col("sum_short") / F.col("short_window")).cast("double").alias("sma_short"),
+        (F.col("sum_long") / F.col("long_window")).cast("double").alias("sma_long"),
+        F.when(above, 1).otherwise(-1).alias("signal_position"),
+        F.coalesce(above, F.lit(False)).alias("above"))
     prev_signal = F.lag("signal_position").over(w2)
-    prev_cross = F.when(F.lag("sma_short").over(w2) > F.lag("sma_long").over(w2), 1).otherwise(-1)
+    prev_cross = F.when(F.lag("above").over(w2), 1).otherwise(-1)
     held = F.when(F.col("timing") == SHIFT_POSITION, prev_signal).otherwise(prev_cross)
     rows = rows.withColumn("held_position", held.cast("int"))
     rows = rows.filter((F.col("timing") != SHIFT_POSITION) | F.col("held_position").isNotNull())
@@ -264,23 +283,31 @@ pc AS (
   SELECT p.*, s.config_id, s.short_window, s.long_window, s.timing
   FROM pb p CROSS JOIN {settings} s
 ),
-sm AS (
+ss AS (
   SELECT *,
     CASE WHEN count(price) OVER ({part} {frame.format(n='short_window')}) = short_window
-         THEN avg(price) OVER ({part} {frame.format(n='short_window')}) END AS sma_short,
+         THEN sum(CAST(price AS DECIMAL(20,10))) OVER ({part} {frame.format(n='short_window')})
+         END AS sum_short,
     CASE WHEN count(price) OVER ({part} {frame.format(n='long_window')}) = long_window
-         THEN avg(price) OVER ({part} {frame.format(n='long_window')}) END AS sma_long
+         THEN sum(CAST(price AS DECIMAL(20,10))) OVER ({part} {frame.format(n='long_window')})
+         END AS sum_long
   FROM pc
 ),
+sm AS (
+  SELECT *, CAST(sum_short AS DOUBLE) / short_window AS sma_short,
+         CAST(sum_long AS DOUBLE) / long_window AS sma_long,
+         coalesce(sum_short * CAST(long_window AS DECIMAL(5,0))
+                  > sum_long * CAST(short_window AS DECIMAL(5,0)), false) AS above
+  FROM ss
+),
 pos AS (
-  SELECT *, CASE WHEN sma_short > sma_long THEN 1 ELSE -1 END AS signal_position
+  SELECT *, CASE WHEN above THEN 1 ELSE -1 END AS signal_position
   FROM sm WHERE sma_long IS NOT NULL
 ),
 held AS (
   SELECT *,
     CASE WHEN timing = 'shift_position' THEN lag(signal_position) OVER ({part})
-         ELSE CASE WHEN lag(sma_short) OVER ({part}) > lag(sma_long) OVER ({part})
-                   THEN 1 ELSE -1 END END AS held_position
+         ELSE CASE WHEN lag(above) OVER ({part}) THEN 1 ELSE -1 END END AS held_position
   FROM pos
 ),
 kept AS (

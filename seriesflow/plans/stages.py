@@ -12,6 +12,7 @@ the raw files.
 from __future__ import annotations
 
 import hashlib
+from pathlib import Path
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -37,9 +38,26 @@ def shared_work_dir(spark: SparkSession, work_dir: str | None = None) -> str:
     return configured.rstrip("/")
 
 
+def _code_fingerprint() -> str:
+    """Hash of this library's source, so stages of other code are never reused."""
+    root = Path(__file__).resolve().parent.parent
+    h = hashlib.sha1()
+    for path in sorted(root.rglob("*.py")):
+        h.update(str(path.relative_to(root)).encode())
+        h.update(path.read_bytes())
+    return h.hexdigest()[:12]
+
+
+CODE_FINGERPRINT = _code_fingerprint()
+
+
 def fingerprint(*parts: object) -> str:
-    """Short stable name for a combination of inputs and parameters."""
-    return hashlib.sha1(repr(parts).encode()).hexdigest()[:16]
+    """Short stable name for inputs, parameters and the library's code.
+
+    Inputs at a path are taken as immutable (files land once); a changed
+    input needs a new folder or its own `seriesflow.workDir`.
+    """
+    return hashlib.sha1(repr((CODE_FINGERPRINT, parts)).encode()).hexdigest()[:16]
 
 
 class StageStore:
