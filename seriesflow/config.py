@@ -93,7 +93,7 @@ class StudyParams:
     mlp_max_iter: int = 10000
     mlp_tol: float = 1e-4
     tree_max_bins: int = 256
-    cv_parallelism: int = 4
+    cv_parallelism: int = 8
     extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     def key(self) -> str:

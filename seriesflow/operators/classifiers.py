@@ -3,7 +3,7 @@
 Folds: within each direction class, rows in date order are dealt into five
 folds so that fold sizes follow positions p mod 5 over the class's block
 of the label-sorted row list (see `cv_folds`).  Classifiers are MLlib
-estimators fitted by `CrossValidator` with that fold column: each candidate
+estimators cross-validated over that fold column: each candidate
 trains on four folds and is scored on the fifth, and the best candidate
 (highest mean accuracy, ties to the lowest index) is refitted on all
 training rows.  Training is distributed by MLlib; only candidate lists and
@@ -21,6 +21,7 @@ and is then trained by MLlib.
 from __future__ import annotations
 
 import math
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
 from pyspark.ml import Estimator
@@ -30,9 +31,9 @@ from pyspark.ml.classification import (
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import Vectors
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from seriesflow.config import N_FOLDS, SEED
 from seriesflow.operators.common import broadcast_if_small
@@ -81,13 +82,53 @@ def _evaluator() -> MulticlassClassificationEvaluator:
         labelCol=LABEL_INDEX, predictionCol="prediction", metricName="accuracy")
 
 
+class CrossValidation:
+    """Mean validation accuracy per candidate and the best candidate refitted on all rows."""
+
+    def __init__(self, avg_metrics: list[float], best_model):
+        self.avgMetrics = avg_metrics
+        self.bestModel = best_model
+
+
 def cross_validate(estimator: Estimator, param_maps: list, train: DataFrame,
-                   parallelism: int = 4):
-    """Fit every candidate on four folds, score on the fifth, refit the best."""
-    cv = CrossValidator(estimator=estimator, estimatorParamMaps=param_maps,
-                        evaluator=_evaluator(), numFolds=N_FOLDS, foldCol="fold",
-                        parallelism=parallelism, seed=SEED)
-    return cv.fit(train)
+                   parallelism: int = 8) -> CrossValidation:
+    """Fit every candidate on four folds, score on the fifth, refit the best.
+
+    The split and the score are those of MLlib's `CrossValidator` with
+    `foldCol="fold"`: fold i validates the model fitted on the other folds,
+    and a candidate's score is its mean accuracy over the five folds.  All
+    (fold, candidate) fits are submitted at once to a pool of `parallelism`
+    driver threads instead of fold after fold.  Each fit over the training
+    frame (one row per date) is a chain of small Spark jobs, so fits side by
+    side keep the executors busy.
+    """
+    maps = param_maps or [{}]
+    col = F.col("fold")
+    splits = [(train.filter(col != i).cache(), train.filter(col == i).cache())
+              for i in range(N_FOLDS)]
+    evaluator = _evaluator()
+
+    def fit_and_score(task: tuple[int, int]) -> tuple[int, int, float]:
+        i, j = task
+        fit_rows, held_out = splits[i]
+        model = estimator.copy(maps[j]).fit(fit_rows)  # own copy per thread
+        return i, j, evaluator.evaluate(model.transform(held_out))
+
+    in_session = inheritable_thread_target(train.sparkSession)
+    tasks = [(i, j) for i in range(N_FOLDS) for j in range(len(maps))]
+    scores = np.zeros((N_FOLDS, len(maps)))
+    pool = ThreadPool(processes=max(1, min(parallelism, len(tasks))))
+    try:
+        for i, j, metric in pool.imap_unordered(in_session(fit_and_score), tasks):
+            scores[i, j] = metric
+    finally:
+        pool.close()
+        for fit_rows, held_out in splits:
+            fit_rows.unpersist()
+            held_out.unpersist()
+    metrics = [float(m) for m in np.mean(scores, axis=0)]
+    best = best_index(metrics)
+    return CrossValidation(metrics, estimator.copy(maps[best]).fit(train))
 
 
 def min_instances_for_split(min_samples_split: int) -> int:

@@ -269,7 +269,7 @@ class Study:
             _, depth, mss, _ = self.tree_best()
             train = self._classifier_train()
             est = clf.forest_estimator(depth, mss, p.forest_trees, p.tree_max_bins)
-            cv = clf.cross_validate(est, [{}], train, 1)
+            cv = clf.cross_validate(est, [{}], train, p.cv_parallelism)
             cvdf = self.spark.createDataFrame(
                 [(depth, mss, p.forest_trees, float(cv.avgMetrics[0]))],
                 "max_depth int, min_samples_split int, trees int, mean_accuracy double")
