@@ -58,6 +58,11 @@ def tick_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return Study(spark, data_dir).tick_bars()
 
 
+def tick_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly open/high/low/close/count bars of the intraday tick series."""
+    return Study(spark, data_dir).tick_hourly_bars()
+
+
 # ---- panel and prepared frame -------------------------------------------
 def obs_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean values of the ten panel series, named by panel column."""

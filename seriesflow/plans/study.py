@@ -76,6 +76,9 @@ class Study:
     def tick_bars(self) -> DataFrame:
         return ticks.tick_daily_bars(self.accepted_ticks())
 
+    def tick_hourly_bars(self) -> DataFrame:
+        return ticks.tick_hourly_bars(self.accepted_ticks())
+
     def late_arrivals(self) -> DataFrame:
         rows = cleaning.complete_load_rows(self.raw.observations, self.raw.loads)
         return quality.late_arrival_report(rows, self.raw.catalog)

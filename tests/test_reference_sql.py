@@ -19,6 +19,7 @@ CASES = {
     "revision_report": (jobs.revision_report, quality.REVISION_REPORT_SQL),
     "series_coverage": (jobs.series_coverage, quality.SERIES_COVERAGE_SQL),
     "tick_daily_bars": (jobs.tick_daily_bars, ticks.TICK_DAILY_BARS_SQL),
+    "tick_hourly_bars": (jobs.tick_hourly_bars, ticks.TICK_HOURLY_BARS_SQL),
     "obs_scan": (jobs.obs_scan, panel.OBS_SCAN_SQL),
     "panel_outer": (jobs.panel_outer, panel.PANEL_OUTER_SQL),
     "panel_complete": (jobs.panel_complete, panel.PANEL_COMPLETE_SQL),
@@ -75,7 +76,7 @@ CASES = {
 ODD_CASES = [
     "clean_observations", "observation_quarantine", "load_reconciliation",
     "late_arrival_report", "revision_report", "series_coverage", "tick_daily_bars",
-    "panel_complete", "feature_frame", "scaler_stats", "universe_returns",
+    "tick_hourly_bars", "panel_complete", "feature_frame", "scaler_stats", "universe_returns",
     "universe_direction_ols", "universe_histogram", "universe_sma_summary",
 ]
 
