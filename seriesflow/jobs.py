@@ -48,6 +48,11 @@ def revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return Study(spark, data_dir).revisions()
 
 
+def load_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per complete load: clean series dates created, revised or left unchanged."""
+    return Study(spark, data_dir).load_changes()
+
+
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date coverage of every clean daily series."""
     return Study(spark, data_dir).coverage()

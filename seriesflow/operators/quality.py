@@ -2,11 +2,13 @@
 
 load_reconciliation compares declared with delivered row counts per load;
 late_arrival_report measures arrival delay per series; revision_report lists
-series dates whose value changed between deliveries; series_coverage
-summarises the date coverage of each clean series.  All are single-pass
-grouped aggregations (partial aggregation on the map side); series_coverage
+series dates whose value changed between deliveries; load_change_impact
+counts, per complete load, the series dates it created, revised or repeated;
+series_coverage summarises the date coverage of each clean series.  All are
+grouped aggregations (partial aggregation on the map side).  series_coverage
 adds one per-series window, whose partitions hold at most one row per
-business date of the span.
+business date of the span; load_change_impact adds one window per
+(series, date), whose partitions hold one row per delivering load.
 """
 
 from __future__ import annotations
@@ -66,6 +68,34 @@ def revision_report(accepted: DataFrame) -> DataFrame:
         "versions", "rows")
 
 
+def load_change_impact(accepted: DataFrame) -> DataFrame:
+    """Per complete load: series dates it created, revised or left unchanged.
+
+    Each load first settles its own value for a (series, date) (latest
+    loaded_at, then larger value).  Deliveries of one (series, date) are
+    then ordered by (loaded_at, load_id), the order in which the clean table
+    picks its winner: the first delivery creates the value, a later one
+    revises it when its value differs from the previous delivery's and
+    leaves it unchanged otherwise.  Loads without accepted daily rows do not
+    appear.
+    """
+    per_load = (accepted.groupBy("code", "dt", "load_id")
+                .agg(F.max(F.struct("loaded_at", "num")).alias("w"))
+                .select("code", "dt", "load_id", F.col("w.loaded_at").alias("arrived"),
+                        F.col("w.num").alias("value")))
+    order = Window.partitionBy("code", "dt").orderBy("arrived", "load_id")
+    prev = F.lag("value").over(order)
+    kinds = per_load.select(
+        "load_id",
+        F.when(prev.isNull(), "created").when(F.col("value") != prev, "revised")
+        .otherwise("unchanged").alias("kind"))
+    return kinds.groupBy("load_id").agg(
+        F.count(F.lit(1)).alias("series_dates"),
+        F.count(F.when(F.col("kind") == "created", 1)).alias("created"),
+        F.count(F.when(F.col("kind") == "revised", 1)).alias("revised"),
+        F.count(F.when(F.col("kind") == "unchanged", 1)).alias("unchanged"))
+
+
 # Monday 1900-01-01, the origin of the weekday count below.
 _MONDAY_ORIGIN = "1900-01-01"
 
@@ -124,6 +154,24 @@ SELECT code AS series_code, dt,
        count(DISTINCT num) AS versions, count(*) AS rows
 FROM accepted GROUP BY code, dt HAVING count(DISTINCT num) >= 2"""
 
+LOAD_CHANGE_IMPACT_SQL = "WITH" + JUDGED_CTE + """,
+per_load AS (
+  SELECT code, dt, load_id, max(loaded_at) AS arrived,
+         arg_max(num, (loaded_at, num)) AS value
+  FROM accepted GROUP BY code, dt, load_id
+),
+seq AS (
+  SELECT load_id, value,
+         row_number() OVER (PARTITION BY code, dt ORDER BY arrived, load_id) AS k,
+         lag(value) OVER (PARTITION BY code, dt ORDER BY arrived, load_id) AS prev
+  FROM per_load
+)
+SELECT load_id, count(*) AS series_dates,
+       count(*) FILTER (WHERE k = 1) AS created,
+       count(*) FILTER (WHERE k > 1 AND value <> prev) AS revised,
+       count(*) FILTER (WHERE k > 1 AND value = prev) AS unchanged
+FROM seq GROUP BY load_id"""
+
 SERIES_COVERAGE_SQL = "WITH" + JUDGED_CTE + """,
 gaps AS (
   SELECT series_code, dt,

@@ -86,6 +86,9 @@ class Study:
     def revisions(self) -> DataFrame:
         return quality.revision_report(self.accepted_daily())
 
+    def load_changes(self) -> DataFrame:
+        return quality.load_change_impact(self.accepted_daily())
+
     def load_reconciliation(self) -> DataFrame:
         return quality.load_reconciliation(self.raw.loads, self.raw.observations)
 

@@ -17,6 +17,7 @@ CASES = {
     "load_reconciliation": (jobs.load_reconciliation, quality.LOAD_RECONCILIATION_SQL),
     "late_arrival_report": (jobs.late_arrival_report, quality.LATE_ARRIVAL_REPORT_SQL),
     "revision_report": (jobs.revision_report, quality.REVISION_REPORT_SQL),
+    "load_change_impact": (jobs.load_change_impact, quality.LOAD_CHANGE_IMPACT_SQL),
     "series_coverage": (jobs.series_coverage, quality.SERIES_COVERAGE_SQL),
     "tick_daily_bars": (jobs.tick_daily_bars, ticks.TICK_DAILY_BARS_SQL),
     "tick_hourly_bars": (jobs.tick_hourly_bars, ticks.TICK_HOURLY_BARS_SQL),
@@ -75,7 +76,7 @@ CASES = {
 # Cleaning and per-series jobs also run on the copy with nulls and repeats.
 ODD_CASES = [
     "clean_observations", "observation_quarantine", "load_reconciliation",
-    "late_arrival_report", "revision_report", "series_coverage", "tick_daily_bars",
+    "late_arrival_report", "revision_report", "load_change_impact", "series_coverage", "tick_daily_bars",
     "tick_hourly_bars", "panel_complete", "feature_frame", "scaler_stats", "universe_returns",
     "universe_direction_ols", "universe_histogram", "universe_sma_summary",
 ]
@@ -98,3 +99,10 @@ def test_pair_correlation_top_with_many_small_blocks(spark, small_dir):
     from seriesflow.plans.study import Study
     got = pair_correlation_top(Study(spark, small_dir).universe_returns(), block=4)
     assert_same(got, duck(small_dir, universe.UNIVERSE_PAIR_CORR_TOP_SQL), rel=1e-7, abs_=1e-9)
+
+
+def test_load_change_impact_creates_each_clean_value_once(spark, odd_dir):
+    impact = jobs.load_change_impact(spark, odd_dir)
+    totals = impact.groupBy().sum("series_dates", "created", "revised", "unchanged").first()
+    assert totals[0] == totals[1] + totals[2] + totals[3]
+    assert totals[1] == jobs.clean_observations(spark, odd_dir).count()
