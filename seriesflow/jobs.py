@@ -435,6 +435,11 @@ def universe_sma_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return Study(spark, data_dir).universe_sma_summary()
 
 
+def universe_sma_curves_summary_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crossover P&L of every price series and setting per calendar year."""
+    return Study(spark, data_dir).universe_sma_by_year()
+
+
 def universe_sma_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per setting, the ten series with the best final crossover P&L."""
     return uni.sma_top(Study(spark, data_dir).universe_sma_summary())

@@ -201,6 +201,20 @@ def backtest_summary(curves: DataFrame, settings: list[tuple],
     return out.withColumn("rows", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint"))
 
 
+def yearly_summary(curves: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Results per (keys, setting, calendar year) of the held dates.
+
+    rows, base_pl and sma_pl are the year's share of the final figures, so
+    the years of a (keys, setting) add up to its backtest_summary row.
+    """
+    keys = keys or []
+    return curves.groupBy(*keys, "config_id", F.year("dt").alias("year")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("base").alias("base_pl"),
+        F.sum("sma_pl").alias("sma_pl"),
+        F.avg((F.col("held_position") == 1).cast("double")).alias("long_share"))
+
+
 def price_changes(frame: DataFrame, price: str = "fx_usdjpy") -> DataFrame:
     """(dt, split, price, prev_dt, prev_price, dx) over the prepared frame."""
     w = Window.orderBy("dt")

@@ -424,6 +424,12 @@ SELECT series_code, config_id, dt, price, sma_short, sma_long, held_position, ba
 
 UNIVERSE_SMA_SUMMARY_SQL = _UNIVERSE_SMA_CTE + "\nSELECT * FROM summary"
 
+UNIVERSE_SMA_BY_YEAR_SQL = _UNIVERSE_SMA_CTE + """
+SELECT series_code, config_id, CAST(year(dt) AS INTEGER) AS year, count(*) AS rows,
+       sum(base) AS base_pl, sum(sma_pl) AS sma_pl,
+       avg(CASE WHEN held_position = 1 THEN 1.0 ELSE 0.0 END) AS long_share
+FROM curves GROUP BY series_code, config_id, year(dt)"""
+
 UNIVERSE_SMA_TOP_SQL = _UNIVERSE_SMA_CTE + """
 SELECT config_id, CAST(rank AS INTEGER) AS rank, series_code, final_sma_pl FROM (
   SELECT config_id, series_code, final_sma_pl,

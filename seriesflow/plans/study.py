@@ -464,4 +464,10 @@ class Study:
                 "series_code", "config_id", "rows", "final_base", "final_sma_pl", "long_share"))
 
 
+    def universe_sma_by_year(self) -> DataFrame:
+        """Crossover results per price series, setting and calendar year."""
+        settings = bt.read_settings(self.raw.sma_configs)
+        return bt.yearly_summary(bt.sma_backtests(
+            self.price_series(), settings, "price", ["series_code"]), ["series_code"])
+
 __all__ = ["Study", "PANEL_COLUMNS", "MODELS", "STRATEGIES"]

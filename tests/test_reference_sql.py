@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from seriesflow import jobs
 from seriesflow.operators import (
@@ -70,6 +71,8 @@ CASES = {
     "universe_pair_corr_top": (jobs.universe_pair_corr_top, universe.UNIVERSE_PAIR_CORR_TOP_SQL),
     "universe_sma_curves": (jobs.universe_sma_curves, universe.UNIVERSE_SMA_CURVES_SQL),
     "universe_sma_summary": (jobs.universe_sma_summary, universe.UNIVERSE_SMA_SUMMARY_SQL),
+    "universe_sma_curves_summary_by_year": (jobs.universe_sma_curves_summary_by_year,
+                                            universe.UNIVERSE_SMA_BY_YEAR_SQL),
     "universe_sma_top": (jobs.universe_sma_top, universe.UNIVERSE_SMA_TOP_SQL),
 }
 
@@ -79,6 +82,7 @@ ODD_CASES = [
     "late_arrival_report", "revision_report", "load_change_impact", "series_coverage", "tick_daily_bars",
     "tick_hourly_bars", "panel_complete", "feature_frame", "scaler_stats", "universe_returns",
     "universe_direction_ols", "universe_histogram", "universe_sma_summary",
+    "universe_sma_curves_summary_by_year",
 ]
 
 
@@ -106,3 +110,16 @@ def test_load_change_impact_creates_each_clean_value_once(spark, odd_dir):
     totals = impact.groupBy().sum("series_dates", "created", "revised", "unchanged").first()
     assert totals[0] == totals[1] + totals[2] + totals[3]
     assert totals[1] == jobs.clean_observations(spark, odd_dir).count()
+
+
+
+def test_crossover_years_add_up_to_the_summary(spark, tiny_dir):
+    years = (jobs.universe_sma_curves_summary_by_year(spark, tiny_dir)
+             .groupBy("series_code", "config_id")
+             .agg(F.sum("rows").alias("year_rows"), F.sum("sma_pl").alias("year_pl")))
+    total = jobs.universe_sma_summary(spark, tiny_dir).filter("rows > 0")
+    joined = total.join(years, ["series_code", "config_id"], "full").collect()
+    assert joined and len(joined) == total.count()
+    for r in joined:
+        assert r["rows"] == r["year_rows"]
+        assert r["final_sma_pl"] == pytest.approx(r["year_pl"], rel=1e-9, abs=1e-9)
