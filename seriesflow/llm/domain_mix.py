@@ -58,18 +58,27 @@ class DomainModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Keep the column document; add n_tokens and the array `domains`."""
-        found = self.model.transform(with_terms(rows).withColumn("features", self.features()))
-        return found.select("document", "n_tokens", vector_to_array("probability").alias("domains"))
+        rows, size = with_terms(rows), len(self.terms)
+        if self.model is None:
+            return rows.select("document", "n_tokens", F.array_repeat(F.lit(1.0 / size), size).alias("domains"))
+        found = self.model.transform(rows.withColumn("features", self.features())).withColumn(
+            "domains", vector_to_array("probability"))
+        return found.select("document", "n_tokens", F.array(
+            *(F.coalesce(F.get("domains", F.lit(k)), F.lit(0.0)) for k in range(size))).alias("domains"))
 
 
 def fit_domains(labelled: DataFrame, domains: int, max_rows: int = 20_000, terms: int = 100) -> DomainModel:
     """Learn from the columns text and domain (0, 1, ...) of at most about `max_rows` rows.
 
     The rows are chosen by a hash of their text, so reruns learn the same.
+    Without rows of two domains there is nothing to learn, and all domains are
+    taken as equally likely.
     """
     share = min(max_rows / max(labelled.count(), 1), 1.0)
     chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < round(1_000_000 * share))
     rows = stored(with_terms(chosen.select("text", "domain")), "labelled-texts")
+    if rows.select("domain").distinct().count() < 2:
+        return DomainModel([[]] * domains)
     model = DomainModel([telling_terms(rows, domain, terms) for domain in range(domains)])
     fitted = LogisticRegression(labelCol="domain", family="multinomial", regParam=0.001, maxIter=50).fit(
         rows.select("domain", model.features().alias("features")))
@@ -85,8 +94,8 @@ def rate_column(multipliers: np.ndarray) -> Column:
 def fit_rates(rows: DataFrame, weights: list[float], tolerance: float = 1e-4, max_steps: int = 50) -> np.ndarray:
     """The multipliers of `rate_column` whose expected totals match `weights`.
 
-    The totals aimed at are as large as they can be without any domain needing
-    more tokens than it has.  Each step is one aggregation over `rows`: it
+    The domain of the largest weight is to keep the tokens it has, and the others
+    follow in proportion, but none beyond what it has.  Each step is one aggregation over `rows`: it
     gives the totals at the current rates, and how they answer to each multiplier.
     A gradient step scaled by that answer moves all rates at once; projecting
     them onto 0 and above is part of the rate itself.
@@ -103,8 +112,8 @@ def fit_rates(rows: DataFrame, weights: list[float], tolerance: float = 1e-4, ma
         ).first()
         totals = np.array([x or 0.0 for x in got["totals"]])
         if target is None:
-            wanted = weights > 0
-            target = weights * min(totals[wanted] / weights[wanted])
+            largest = weights.argmax()
+            target = np.minimum(weights * totals[largest] / weights[largest], totals)
         gap = target - totals
         if np.abs(gap).max() <= tolerance * max(target.sum(), 1):
             break
@@ -121,4 +130,16 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, weights: list[float],
     rows = docs.select(F.struct(*(docs[c] for c in carry or docs.columns)).alias("document"),
                        docs["text"].cast("string").alias("text"))
     scored = stored(model.score(rows), "document-domains")
-    return scored.withColumn("rate", rate_column(fit_rates(scored, weights)))
+    multipliers = np.zeros(len(weights)) if model.model is None else fit_rates(scored, weights)
+    return scored.withColumn("rate", rate_column(multipliers))
+
+
+def take_by_rate(mixed: DataFrame, key: Column) -> DataFrame:
+    """The documents of `mixed`, each as often as its rate says.
+
+    The whole part of a rate gives sure copies; the rest is the chance of one
+    more, drawn from a hash of `key`, so that reruns take the same documents.
+    """
+    chance = F.pmod(F.xxhash64(key), F.lit(1 << 30)) / float(1 << 30)
+    copies = F.floor(F.col("rate") + chance).cast("int")
+    return mixed.where(copies > 0).select("document", F.explode(F.array_repeat(F.lit(0), copies))).select("document.*")

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from seriesflow.llm.domain_mix import mix_documents
 from seriesflow.llm.jaccard_join import similar_documents
 from seriesflow.llm.packing import pack_documents
+from seriesflow.llm.page_text import visible_text
+from seriesflow.llm.passages import repeated_passages
+from seriesflow.llm.personal_data import KINDS, find_personal_data, spans_text
 from seriesflow.llm.quality_model import fit_densities, score_column, text_statistics
 from seriesflow.llm.quality_rules import judge_documents
 from seriesflow.llm.storage import stored
@@ -85,3 +88,23 @@ def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     mixed = mix_documents(table(spark, data_dir, "documents"), labelled_domains(spark, data_dir),
                           DOMAIN_WEIGHTS, carry=["doc_id"])
     return mixed.select("document.doc_id", "n_tokens", "domains", "rate")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data: counts and a digest by format, and all spans."""
+    found = find_personal_data(table(spark, data_dir, "documents"), carry=["doc_id"]).withColumn("kinds", F.col("base.kind"))
+    return found.select(
+        "document.doc_id",
+        *((F.size("kinds") - F.size(F.array_remove("kinds", kind))).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(spans_text(F.col("base")).cast("binary"), 256).alias("base_sha256"),
+        spans_text(F.col("spans")).alias("spans"))
+
+
+def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages that several documents hold, and where each stands first."""
+    return repeated_passages(table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of every page."""
+    return table(spark, data_dir, "pages").select("page_id", "url", visible_text(F.col("html")).alias("text"))

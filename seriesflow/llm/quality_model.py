@@ -57,9 +57,13 @@ def fit_densities(labelled: DataFrame, pooled: float = 0.1, diagonal: float = 0.
     """The density of each label, from the columns label and statistics.
 
     `pooled` is the weight of the covariance of all classes together in each
-    class's own, `diagonal` that of the diagonal in the result.
+    class's own, `diagonal` that of the diagonal in the result.  No labelled
+    rows give no densities.
     """
-    size = len(labelled.select("statistics").first()["statistics"])
+    first = labelled.select("statistics").first()
+    if first is None:
+        return {}
+    size = len(first["statistics"])
     terms = {(i, j): F.col("statistics")[i] * (F.col("statistics")[j] if j >= 0 else F.lit(1.0))
              for i in range(size) for j in range(-1, i + 1)}
     sums = labelled.groupBy("label").agg(
@@ -86,7 +90,9 @@ def fit_densities(labelled: DataFrame, pooled: float = 0.1, diagonal: float = 0.
 
 
 def score_column(statistics: str, densities: dict[int, ClassDensity]) -> Column:
-    """Probability of label 1 for an array column of statistics."""
+    """Probability of label 1 for an array column of statistics; 0.5 unless both labels have a density."""
+    if len(densities) < 2:
+        return F.lit(0.5)
 
     @F.pandas_udf("double")
     def score(rows: pd.Series) -> pd.Series:
