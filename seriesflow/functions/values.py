@@ -44,8 +44,8 @@ def parsed_value(value: Column) -> Column:
 
 
 def utc_date(ts: Column) -> Column:
-    """Calendar date of a timestamp in the session time zone (UTC)."""
-    return F.to_date(ts)
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
 def sign(x: Column) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesflow.config import FEATURE_COLUMNS, PAIRS, SPREAD_COLUMN, TARGET_RETURN
+from seriesflow.config import FEATURE_COLUMNS, PAIRS, SPREAD_COLUMN, TARGET_RETURN, StudyParams
 from seriesflow.operators import backtest as bt
 from seriesflow.operators import explore, panel
 from seriesflow.operators import universe as uni
@@ -320,15 +320,15 @@ def cashflow_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     return Study(spark, data_dir).cashflows()
 
 
-def study_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole study, from raw files to ranked strategies."""
-    return Study(spark, data_dir).report()
+def study_report(spark: SparkSession, data_dir: str, params: StudyParams | None = None) -> DataFrame:
+    """The whole study, from raw files to ranked strategies; `params` sets the date span, windows and grids."""
+    return Study(spark, data_dir, params).report()
 
 
 def observation_upsert_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed clean table after applying every load in order, resumable."""
     s = Study(spark, data_dir)
-    job = IncrementalUpsert(spark, s.raw, s.store.path("incremental"),
+    job = IncrementalUpsert(spark, s.raw, f"{s.state_root}/incremental",
                             s.params.span_start, s.params.span_end)
     return job.run(max_loads=64)
 
@@ -336,7 +336,7 @@ def observation_upsert_incremental(spark: SparkSession, data_dir: str) -> DataFr
 def observation_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed clean table maintained from the observation stream."""
     s = Study(spark, data_dir)
-    job = ObservationUpsertStream(spark, data_dir, s.store.path("stream_upsert"), returns=False,
+    job = ObservationUpsertStream(spark, data_dir, f"{s.state_root}/stream_upsert", returns=False,
                                   span_start=s.params.span_start, span_end=s.params.span_end)
     job.run(*single_file_source(data_dir))
     return job.table()
@@ -345,7 +345,7 @@ def observation_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def universe_returns_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-series returns maintained from the observation stream."""
     s = Study(spark, data_dir)
-    job = ObservationUpsertStream(spark, data_dir, s.store.path("stream_returns"), returns=True,
+    job = ObservationUpsertStream(spark, data_dir, f"{s.state_root}/stream_returns", returns=True,
                                   span_start=s.params.span_start, span_end=s.params.span_end)
     job.run(*single_file_source(data_dir))
     return job.returns_table()
@@ -354,7 +354,7 @@ def universe_returns_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def tick_daily_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily tick bars from the stream, counting ticks that arrive in time."""
     s = Study(spark, data_dir)
-    job = TickBarStream(spark, data_dir, s.store.path("stream_ticks"))
+    job = TickBarStream(spark, data_dir, f"{s.state_root}/stream_ticks")
     job.run(*single_file_source(data_dir))
     return job.final_bars(s.raw.observations)
 

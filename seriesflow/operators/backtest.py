@@ -42,21 +42,29 @@ def _w(keys: list[str]) -> Window:
 # Prices are summed as exact decimals so window sums do not depend on
 # summation order and equal windows compare equal.  A window sum (at most
 # 31 digits) times a window length (at most 5 digits) still fits in 38.
+# Each series is first scaled by a power of ten that puts its largest price
+# between 10^9 and 10^10, so prices of any size keep 15 digits.
 PRICE_DECIMAL = "decimal(20,10)"
 WIDTH_DECIMAL = "decimal(5,0)"
 RUNNING_DECIMAL = "decimal(30,10)"  # Spark widens a decimal sum by 10 digits
 MAX_WINDOW = 99_999
 
 
+def price_scale(price: str, w: Window):
+    """The power of ten that all prices of a series are multiplied by before they are summed."""
+    largest = F.max(F.abs(price)).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return F.coalesce(F.pow(F.lit(10.0), 9 - F.floor(F.log10(F.when(largest > 0, largest)))), F.lit(1.0))
+
+
 def rolling_sums(price: str, windows, w: Window) -> dict:
-    """Exact decimal sum of the current and previous n-1 rows per n, NULL until n rows exist.
+    """Exact decimal sum (times `price_scale`) of the current and previous n-1 rows per n, NULL until n rows exist.
 
     A running decimal sum is incremental (one pass per series); the sum of
     the last n rows is the difference of two running sums, read with lag on
     the same ordering.  A sliding frame would instead re-aggregate all n rows
     for every row.
     """
-    running = F.sum(F.col(price).cast(PRICE_DECIMAL)).over(
+    running = F.sum(F.round(F.col(price) * price_scale(price, w), 5).cast(PRICE_DECIMAL)).over(
         w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     count = F.count(price).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     out = {}
@@ -69,7 +77,7 @@ def rolling_sums(price: str, windows, w: Window) -> dict:
 
 def rolling_means(price: str, windows, w: Window) -> dict:
     """Mean over the current and previous n-1 rows per n, NULL until n rows exist."""
-    return {n: (s / F.lit(n)).cast("double") for n, s in rolling_sums(price, windows, w).items()}
+    return {n: (s / F.lit(n)).cast("double") / price_scale(price, w) for n, s in rolling_sums(price, windows, w).items()}
 
 
 def full_window_mean(price: str, n: int, w: Window):
@@ -126,7 +134,8 @@ def sma_backtests(frame: DataFrame, settings: list[tuple], price: str = "price",
     sums = rolling_sums(price, windows, w)
     sum_cols = [sums[n].alias(f"sum_{n}") for n in windows]
     base = (F.col(price) - F.lag(price).over(w)).alias("base")
-    pre = frame.select(*keys, "dt", F.col(price).alias("price"), base, *sum_cols)
+    pre = frame.select(*keys, "dt", F.col(price).alias("price"), base,
+                       price_scale(price, w).alias("scale"), *sum_cols)
 
     def pick(width_col: str):
         expr = None
@@ -137,7 +146,7 @@ def sma_backtests(frame: DataFrame, settings: list[tuple], price: str = "price",
 
     rows = pre.withColumn("cfg", F.explode(_settings_column(settings))).select(
         *keys, "cfg.config_id", "cfg.timing", "cfg.short_window", "cfg.long_window",
-        "dt", "price", "base",
+        "dt", "price", "base", "scale",
         pick("cfg.short_window").alias("sum_short"),
         pick("cfg.long_window").alias("sum_long"))
     rows = rows.filter(F.col("sum_long").isNotNull())
@@ -148,8 +157,8 @@ def sma_backtests(frame: DataFrame, settings: list[tuple], price: str = "price",
              > F.col("sum_long") * F.col("short_window").cast(width))
     rows = rows.select(
         *keys, "config_id", "timing", "dt", "price", "base",
-        (F.col("sum_short") / F.col("short_window")).cast("double").alias("sma_short"),
-        (F.col("sum_long") / F.col("long_window")).cast("double").alias("sma_long"),
+        ((F.col("sum_short") / F.col("short_window")).cast("double") / F.col("scale")).alias("sma_short"),
+        ((F.col("sum_long") / F.col("long_window")).cast("double") / F.col("scale")).alias("sma_long"),
         F.when(above, 1).otherwise(-1).alias("signal_position"),
         F.coalesce(above, F.lit(False)).alias("above"))
     prev_signal = F.lag("signal_position").over(w2)

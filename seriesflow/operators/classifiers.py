@@ -39,8 +39,8 @@ from seriesflow.config import N_FOLDS, SEED
 from seriesflow.operators.common import broadcast_if_small
 from seriesflow.operators.features import FEATURES_CTE
 
-LABEL_INDEX = "label_index"  # class index = label + 1 (-1 -> 0, 0 -> 1, 1 -> 2)
-N_CLASSES = 3
+LABEL_INDEX = "label_index"
+CLASSES = [-1.0, 1.0, 0.0]  # labels by class index; most data have no 0, and then it has no output
 ROWS_PER_PARTITION = 200_000  # training rows per partition of the model frame
 
 
@@ -74,7 +74,7 @@ def cv_folds(labelled: DataFrame) -> DataFrame:
 def model_frame(scaled: DataFrame, features: list[str]) -> DataFrame:
     """Adds the feature vector and class index used by the classifiers."""
     assembled = VectorAssembler(inputCols=features, outputCol="features").transform(scaled)
-    return assembled.withColumn(LABEL_INDEX, (F.col("label") + 1).cast("double"))
+    return assembled.withColumn(LABEL_INDEX, (F.array_position(F.array(*map(F.lit, CLASSES)), F.col("label").cast("double")) - 1).cast("double"))
 
 
 def _evaluator() -> MulticlassClassificationEvaluator:
@@ -209,10 +209,12 @@ def mlp_estimator(max_iter: int, tol: float) -> MultilayerPerceptronClassifier:
         tol=tol, solver="l-bfgs")
 
 
-def mlp_param_maps(est: MultilayerPerceptronClassifier, candidates, n_features: int) -> list:
+def mlp_param_maps(est: MultilayerPerceptronClassifier, candidates, n_features: int,
+                   n_classes: int) -> list:
+    """Settings per candidate; `n_classes` is one more than the largest class index in the train rows."""
     maps = []
     for activation, hidden in candidates:
-        layers = [n_features, *hidden, N_CLASSES]
+        layers = [n_features, *hidden, n_classes]
         maps.append({est.layers: layers,
                      est.initialWeights: Vectors.dense(initial_weights(layers, activation))})
     return maps
@@ -231,7 +233,7 @@ def class_predictions(model, frame: DataFrame) -> DataFrame:
     """(dt, split, label, prediction) with predictions mapped back to -1/0/1."""
     out = model.transform(frame)
     return out.select("dt", "split", "label",
-                      (F.col("prediction") - 1).cast("double").alias("prediction"))
+                      F.element_at(F.array(*map(F.lit, CLASSES)), (F.col("prediction") + 1).cast("int")).alias("prediction"))
 
 
 def importances(model, features: list[str]) -> list[tuple[str, float]]:

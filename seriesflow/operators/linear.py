@@ -12,6 +12,8 @@ JVM-side projection.
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,15 +67,20 @@ def _system(sums: dict, features: list[str], label: str):
 
 
 def ols_from_sums(sums: dict, features: list[str], label: str = "label") -> dict | None:
-    """Least-squares intercept and weights; None when not unique (or no rows)."""
+    """Least-squares intercept and weights; None without rows.
+
+    Constant or collinear features leave many solutions; the one with the
+    smallest weights is taken, so a constant feature weighs 0.
+    """
     n, sx, sy, sxx, sxy = _system(sums, features, label)
     if n == 0:
         return None
     cov = sxx - np.outer(sx, sx) / n
     rhs = sxy - sx * sy / n
     if np.linalg.matrix_rank(cov) < len(features):
-        return None
-    w = np.linalg.solve(cov, rhs)
+        w = np.linalg.lstsq(cov, rhs, rcond=1e-10)[0]
+    else:
+        w = np.linalg.solve(cov, rhs)
     b = (sy - sx @ w) / n
     return {"intercept": float(b), **{f: float(v) for f, v in zip(features, w)}}
 
@@ -103,6 +110,8 @@ def lasso_from_sums(sums: dict, features: list[str], alpha: float,
             w[j] = new
         if biggest < tol:
             break
+    else:
+        warnings.warn(f"Lasso weights still move by {biggest:.1e} after {max_sweeps} sweeps", stacklevel=2)
     b = my - mx @ w
     return {"intercept": float(b), **{f: float(v) for f, v in zip(features, w)}}
 

@@ -119,7 +119,7 @@ def series_coverage(clean: DataFrame) -> DataFrame:
     return agg.select(
         "series_code", "first_dt", "last_dt", "dates",
         weekdays.alias("weekdays"),
-        (F.lit(1.0) - F.col("dates") / weekdays).alias("missing_share"),
+        (F.lit(1.0) - F.try_divide(F.col("dates"), weekdays)).alias("missing_share"),
         F.col("longest_gap_days").cast("int").alias("longest_gap_days"))
 
 

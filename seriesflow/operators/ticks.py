@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seriesflow.functions.values import utc_date
+
 from seriesflow.operators.cleaning import JUDGED_CTE
 
 
@@ -19,7 +21,7 @@ def distinct_ticks(accepted_ticks: DataFrame) -> DataFrame:
     """One row per (series, obs_ts): latest loaded_at, then larger value."""
     return (accepted_ticks.groupBy("code", "obs_ts")
             .agg(F.max(F.struct("loaded_at", "num")).alias("w"))
-            .select("code", "obs_ts", F.to_date("obs_ts").alias("dt"),
+            .select("code", "obs_ts", utc_date(F.col("obs_ts")).alias("dt"),
                     F.col("w.num").alias("value")))
 
 
@@ -42,7 +44,7 @@ def daily_bars(ticks: DataFrame) -> DataFrame:
 
 def hourly_bars(ticks: DataFrame) -> DataFrame:
     """Per (series, UTC hour start): open, high, low, close, number of ticks."""
-    return bars(ticks.withColumn("hour_start", F.date_trunc("hour", "obs_ts")),
+    return bars(ticks.withColumn("hour_start", F.timestamp_seconds(F.floor(F.unix_micros("obs_ts") / 3_600_000_000) * 3600)),
                 "hour_start")
 
 

@@ -1,14 +1,13 @@
 """Apply loads one by one to the keyed clean-observation table.
 
 Loads are taken in order of started_at, then load_id.  A run picks the next
-pending loads (at most `max_loads` of them), validates the rows of those
-that are complete, upserts their winners into the change table (one
-partition per load), quarantines their rejected rows (one partition per
-load), records the loads as applied, and compacts the keyed table.  A run
-that stops after writing a load's partitions but before recording it simply
-applies that load again on restart, which changes nothing; the next run
-resumes after the last recorded load.  Loads that are not complete are
-recorded without changing the table.
+complete loads (at most `max_loads` of them), validates their rows, upserts
+the winners into the change table and quarantines the rejected rows (one
+partition per load in each), and compacts the changes into a new version of the
+keyed table.  Only then are the loads recorded as applied, together with that
+version, and readers take the last recorded one.  A run that stops anywhere
+before that is repeated on restart, which changes nothing.  A load that is not
+complete stays pending until it is.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from seriesflow.operators import cleaning
 from seriesflow.plans import keyed
 from seriesflow.sources.tables import RawTables
 
-APPLIED_SCHEMA = "load_id bigint, started_at timestamp, status string, applied_at timestamp"
+APPLIED_SCHEMA = "load_id bigint, started_at timestamp, version bigint, applied_at timestamp"
 
 
 class IncrementalUpsert:
@@ -48,19 +47,22 @@ class IncrementalUpsert:
     def applied_path(self) -> str:
         return f"{self.root}/applied_loads"
 
-    @property
-    def table_path(self) -> str:
-        return f"{self.root}/table"
+    def table_path(self, version: int) -> str:
+        return f"{self.root}/table/version-{version}"
+
+    def version(self) -> int:
+        """The last recorded version of the table; 0 before the first."""
+        return self.applied().agg(F.max("version")).first()[0] or 0
 
     def applied(self) -> DataFrame:
         return keyed.read_or_empty(self.spark, self.applied_path, APPLIED_SCHEMA)
 
     def pending(self, limit: int) -> list:
-        """The next `limit` loads not yet applied, in application order."""
+        """The next `limit` complete loads not yet applied, in application order."""
         done = self.applied().select("load_id")
-        rows = (self.raw.loads.join(done, "load_id", "left_anti")
+        rows = (self.raw.loads.filter(F.col("status") == "complete").join(done, "load_id", "left_anti")
                 .orderBy("started_at", "load_id")
-                .select("load_id", "started_at", "status").limit(limit).collect())
+                .select("load_id", "started_at").limit(limit).collect())
         return rows
 
     def apply_next(self, max_loads: int = 16) -> int:
@@ -68,31 +70,30 @@ class IncrementalUpsert:
         batch = self.pending(max_loads)
         if not batch:
             return 0
-        complete = [r["load_id"] for r in batch if r["status"] == "complete"]
-        if complete:
-            rows = self.raw.observations.filter(F.col("load_id").isin(complete))
-            judged = cleaning.judge_rows(rows, self.raw.catalog, *self.span).cache()
-            winners = keyed.unit_winners(cleaning.accepted_rows(judged))
-            keyed.write_partitions(winners, self.changes_path, "load_id")
-            keyed.write_partitions(cleaning.quarantine(judged), self.quarantine_path, "load_id")
-            judged.unpersist()
+        rows = self.raw.observations.filter(F.col("load_id").isin([r["load_id"] for r in batch]))
+        judged = cleaning.judge_rows(rows, self.raw.catalog, *self.span).cache()
+        winners = keyed.unit_winners(cleaning.accepted_rows(judged))
+        keyed.write_partitions(winners, self.changes_path, "load_id")
+        keyed.write_partitions(cleaning.quarantine(judged), self.quarantine_path, "load_id")
+        judged.unpersist()
+        version = self.version() + 1
+        self.compact().write.mode("overwrite").parquet(self.table_path(version))
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         log = self.spark.createDataFrame(
-            [(r["load_id"], r["started_at"], r["status"], now) for r in batch], APPLIED_SCHEMA)
+            [(r["load_id"], r["started_at"], version, now) for r in batch], APPLIED_SCHEMA)
         log.coalesce(1).write.mode("append").parquet(self.applied_path)
-        self.compact()
         return len(batch)
 
     def compact(self) -> DataFrame:
+        """The keyed table that all changes so far give."""
         changes = keyed.read_or_empty(
             self.spark, self.changes_path,
             "code string, dt date, loaded_at timestamp, num double, load_id bigint")
-        keyed.compact(changes).write.mode("overwrite").parquet(self.table_path)
-        return self.table()
+        return keyed.compact(changes)
 
     def table(self) -> DataFrame:
         return keyed.read_or_empty(
-            self.spark, self.table_path,
+            self.spark, self.table_path(self.version()),
             "series_code string, dt date, value double, load_id bigint, loaded_at timestamp"
         ).select(*cleaning.CLEAN_COLUMNS)
 

@@ -17,6 +17,7 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 # Session setting naming the work folder of one run; overrides the checkpoint folder.
@@ -24,7 +25,7 @@ WORK_DIR_CONF = "seriesflow.workDir"
 
 
 def shared_work_dir(spark: SparkSession, work_dir: str | None = None) -> str:
-    """The explicit `work_dir`, else `seriesflow.workDir`, else `spark.checkpoint.dir`."""
+    """The explicit `work_dir`, else `seriesflow.workDir`, `spark.checkpoint.dir` or the warehouse."""
     if work_dir:
         return work_dir.rstrip("/")
     configured = spark.conf.get(WORK_DIR_CONF, None)
@@ -33,8 +34,7 @@ def shared_work_dir(spark: SparkSession, work_dir: str | None = None) -> str:
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
-        raise ValueError(
-            "no shared work folder: pass work_dir or set spark.checkpoint.dir")
+        configured = spark.conf.get("spark.sql.warehouse.dir")
     return configured.rstrip("/")
 
 
@@ -54,12 +54,18 @@ CODE_FINGERPRINT = _code_fingerprint()
 def fingerprint(*parts: object) -> str:
     """Short stable name for inputs, parameters and the library's code.
 
-    Inputs at a path are taken as immutable (files land once); a changed
-    input needs a new folder or its own `seriesflow.workDir`.
+    Pass `input_files` among the parts, so that a changed input gets new stages.
     """
     return hashlib.sha1(repr((CODE_FINGERPRINT, parts)).encode()).hexdigest()[:16]
 
 
+def input_files(spark: SparkSession, paths: list[str]) -> str:
+    """A hash of the path, size and change time of every file at `paths`; no content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths).select(
+        F.xxhash64("path", "length", "modificationTime").alias("file"))
+    return str(files.agg(F.count("*"), F.sum(F.col("file").cast("decimal(38,0)"))).first())
+
+
 class StageStore:
     """Write-once Parquet stages under `root`."""
 

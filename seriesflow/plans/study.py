@@ -14,6 +14,8 @@ from a written stage, never from data held in driver memory.
 
 from __future__ import annotations
 
+from hashlib import sha1
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,8 +28,8 @@ from seriesflow.operators import classifiers as clf
 from seriesflow.operators import cleaning, explore, features, linear, panel, quality, ticks
 from seriesflow.operators import universe as uni
 from seriesflow.operators.common import broadcast_if_small, to_long
-from seriesflow.plans.stages import StageStore, fingerprint, shared_work_dir
-from seriesflow.sources.tables import RawTables
+from seriesflow.plans.stages import StageStore, fingerprint, input_files, shared_work_dir
+from seriesflow.sources.tables import SCHEMAS, RawTables
 
 PREDICTION_SCHEMA = "dt date, model string, split string, label double, prediction double"
 
@@ -43,8 +45,12 @@ class Study:
         self.params = params or StudyParams()
         self.raw = RawTables.read(spark, data_dir, fmt)
         root = shared_work_dir(spark, work_dir)
+        files = input_files(spark, [f"{data_dir}/{name}.{fmt}" for name in SCHEMAS])
         self.store = StageStore(
-            spark, f"{root}/seriesflow-stages/{fingerprint(data_dir, fmt, self.params.key())}")
+            spark, f"{root}/seriesflow-stages/{fingerprint(data_dir, files, fmt, self.params.key())}")
+        # Streams and applied loads go on across new files and new code, so their folder depends on neither.
+        span = f"{self.params.span_start}-{self.params.span_end}"
+        self.state_root = f"{root}/seriesflow-state/{sha1(f'{data_dir} {span}'.encode()).hexdigest()[:16]}"
         self._memo: dict = {}
 
     # ---- cleaning -------------------------------------------------------
@@ -295,7 +301,8 @@ class Study:
             train = self._classifier_train()
             cands = clf.mlp_candidates(p.mlp_activations, p.mlp_hidden_layers)
             est = clf.mlp_estimator(p.mlp_max_iter, p.mlp_tol)
-            maps = clf.mlp_param_maps(est, cands, len(FEATURES_C))
+            n_classes = int(train.agg(F.max(clf.LABEL_INDEX)).first()[0]) + 1
+            maps = clf.mlp_param_maps(est, cands, len(FEATURES_C), n_classes)
             cv = clf.cross_validate(est, maps, train, p.cv_parallelism)
             best = clf.best_index(cv.avgMetrics)
             grid = self.spark.createDataFrame(

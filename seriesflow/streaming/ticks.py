@@ -21,9 +21,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriesflow.functions.values import utc_date
+
 from seriesflow.config import SPAN_END, SPAN_START
 from seriesflow.operators import cleaning, ticks
 from seriesflow.sources.tables import read_table
@@ -80,7 +83,7 @@ class TickBarStream:
     def emitted(self) -> DataFrame:
         try:
             return self.spark.read.parquet(f"{self.root}/bars")
-        except Exception:
+        except AnalysisException:  # no bar has been emitted yet
             return self.spark.createDataFrame(
                 [], "series_code string, dt date, open double, high double, low double, "
                     "close double, ticks bigint, bar_close timestamp")
@@ -97,7 +100,7 @@ class TickBarStream:
         last = done.agg(F.max("dt").alias("m")).first()["m"]
         rows = source_rows
         if last is not None:
-            rows = rows.filter(F.to_date("obs_ts") > F.lit(last))
+            rows = rows.filter(utc_date(F.col("obs_ts")) > F.lit(last))
         counted = counted_ticks(rows, read_table(self.spark, self.data_dir, "loads"),
                                 read_table(self.spark, self.data_dir, "series_catalog"))
         tail = ticks.daily_bars(ticks.distinct_ticks(counted)).join(

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from seriesflow.config import PANEL_COLUMNS
 from seriesflow.operators import backtest as bt
-from seriesflow.operators import cleaning, explore, features, topk
+from seriesflow.functions.values import utc_date
+from seriesflow.operators import cleaning, explore, features, linear, topk
 
 
 def _dates(n, start=dt.date(2010, 1, 4)):
@@ -140,3 +141,30 @@ def test_top_k_equals_plain_ranking(spark):
         ordered = sorted([r for r in rows if r[0] == g], key=lambda r: (-r[2], r[1]))[:7]
         want += [(g, k + 1, r[1]) for k, r in enumerate(ordered)]
     assert got == sorted(want)
+
+
+@pytest.mark.parametrize("unit", [1e-12, 1.0, 1e11])
+def test_crossover_of_very_small_and_very_large_prices(spark, unit):
+    rows = [(dt.date(2020, 1, d), unit * p) for d, p in enumerate([1.0, 3.0, 2.0, 2.0, 5.0], 1)]
+    frame = spark.createDataFrame(rows, "dt date, price double")
+    got = bt.sma_backtests(frame, [(0, 1, 2, "shift_signal")]).orderBy("dt").collect()
+    assert [r.sma_long / unit for r in got] == pytest.approx([2.0, 2.5, 2.0, 3.5])
+    assert [r.signal_position for r in got] == [1, -1, -1, 1]
+
+
+def test_a_constant_feature_gets_no_weight():
+    x, y = [1.0, 2.0, 3.0], [1.0, -1.0, 1.0]
+    columns = {"intercept": [1.0] * 3, "a": x, "flat": [7.0] * 3, "label": y}
+    sums = {(p, q): sum(i * j for i, j in zip(columns[p], columns[q])) for p in columns for q in columns}
+    weights = linear.ols_from_sums(sums, ["a", "flat"])
+    assert weights["flat"] == pytest.approx(0) and weights["a"] == pytest.approx(0)
+    assert weights["intercept"] == pytest.approx(1 / 3)
+
+
+def test_utc_dates_in_another_session_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = spark.sql("SELECT timestamp'2020-01-02 00:00:00Z' AS ts")
+        assert str(rows.select(utc_date(rows["ts"])).first()[0]) == "2020-01-02"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

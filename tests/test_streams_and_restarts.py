@@ -86,7 +86,7 @@ def test_incremental_upsert_resumes_and_reapplying_is_a_no_op(spark, tiny_dir):
     expected = duck(tiny_dir, cleaning.CLEAN_OBSERVATIONS_SQL)
     assert_same(table, expected)
     applied = resumed.applied().select("load_id").collect()
-    assert len(applied) == raw.loads.count()
+    assert len(applied) == raw.loads.filter("status = 'complete'").count()
     # Re-applying a load rewrites only its own partition and changes nothing.
     first = raw.loads.orderBy("started_at", "load_id").first()["load_id"]
     rows = raw.observations.filter(F.col("load_id") == first)
@@ -94,4 +94,18 @@ def test_incremental_upsert_resumes_and_reapplying_is_a_no_op(spark, tiny_dir):
     judged = cleaning.judge_rows(rows, raw.catalog)
     keyed.write_partitions(keyed.unit_winners(cleaning.accepted_rows(judged)),
                            resumed.changes_path, "load_id")
-    assert_same(resumed.compact(), expected)
+    assert_same(resumed.compact().select(*cleaning.CLEAN_COLUMNS), expected)
+
+
+def test_a_stop_before_recording_and_a_late_completion_lose_nothing(spark, tiny_dir, monkeypatch):
+    raw = RawTables.read(spark, tiny_dir)
+    late = raw.loads.filter("status = 'complete'").orderBy("started_at").first()["load_id"]
+    before = RawTables(**{**vars(raw), "loads": raw.loads.withColumn(
+        "status", F.when(F.col("load_id") == late, "running").otherwise(F.col("status")))})
+    root = tempfile.mkdtemp(prefix="incremental-")
+    stopped = IncrementalUpsert(spark, before, root)
+    monkeypatch.setattr(stopped, "compact", lambda: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        stopped.run()
+    IncrementalUpsert(spark, before, root).run()
+    assert_same(IncrementalUpsert(spark, raw, root).run(), duck(tiny_dir, cleaning.CLEAN_OBSERVATIONS_SQL))
