@@ -26,20 +26,26 @@ BREAKS = r"[ \t-\r.,;:!?]+"
 
 
 def with_terms(rows: DataFrame) -> DataFrame:
-    """Add the list `terms` of the words in the column text, and n_tokens."""
-    terms = F.array_remove(F.split(F.coalesce("text", F.lit("")), BREAKS), "")
-    return rows.withColumn("terms", terms).withColumn("n_tokens", F.size("terms").cast("long"))
+    """Add n_tokens, the words in the column text, and the list `terms` of the distinct ones."""
+    words = F.array_remove(F.split(F.coalesce("text", F.lit("")), BREAKS), "")
+    return rows.withColumn("words", words).withColumns({
+        "n_tokens": F.size("words").cast("long"), "terms": F.array_distinct("words")}).drop("words")
 
 
-def telling_terms(labelled: DataFrame, domain: int, count: int, min_documents: int = 5) -> list[str]:
-    """The `count` terms whose share of documents is highest in `domain` against the others."""
-    own = (F.col("domain") == domain).cast("long")
-    size = labelled.agg(F.sum(own).alias("own"), F.count("*").alias("all")).first()
-    seen = labelled.select("domain", F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").agg(
-        F.sum(own).alias("own"), F.count("*").alias("all")).where(F.col("own") >= min_documents)
-    odds = ((F.col("own") + 0.5) / ((size["own"] or 0) + 1)) / (
-        (F.col("all") - F.col("own") + 0.5) / (size["all"] - (size["own"] or 0) + 1))
-    return [row["term"] for row in seen.orderBy(odds.desc(), "term").limit(count).collect()]
+def telling_terms(labelled: DataFrame, domains: int, count: int, min_documents: int = 5) -> list[list[str]]:
+    """For each domain, the `count` terms whose share of documents is highest there against the others."""
+    own = [F.sum((F.col("domain") == domain).cast("long")).alias(f"own{domain}") for domain in range(domains)]
+    size = labelled.agg(F.count("*").alias("all"), *own).first()
+    seen = stored(labelled.select("domain", F.explode("terms").alias("term")).groupBy("term").agg(
+        F.count("*").alias("all"), *own).where(F.col("all") >= min_documents), "term-domains")
+
+    def best(domain: int) -> list[str]:
+        inside, total = F.col(f"own{domain}"), size[f"own{domain}"] or 0
+        odds = ((inside + 0.5) / (total + 1)) / ((F.col("all") - inside + 0.5) / (size["all"] - total + 1))
+        rows = seen.where(inside >= min_documents).orderBy(odds.desc(), "term").limit(count).collect()
+        return [row["term"] for row in rows]
+
+    return [best(domain) for domain in range(domains)]
 
 
 @dataclass(frozen=True)
@@ -49,19 +55,25 @@ class DomainModel:
     terms: list[list[str]]
     model: LogisticRegressionModel | None = None
 
-    def features(self) -> Column:
-        shares = [F.regexp_count(F.coalesce("text", F.lit("")), F.lit("[#*$%&|<>!]")), F.size(F.array_distinct("terms"))]
-        return array_to_vector(F.array(
-            *(F.log1p(F.size(F.array_intersect("terms", F.array(*map(F.lit, own)).cast("array<string>"))))
-              for own in self.terms),
-            *(F.log((n + 1.0) / (F.col("n_tokens") + 1.0)) for n in shares)))
+    def with_features(self, rows: DataFrame) -> DataFrame:
+        """Add the vector `features` to rows that have text, terms and n_tokens."""
+
+        def among(terms: str, wanted: list[str]) -> Column:
+            return F.array_intersect(terms, F.array(*map(F.lit, wanted)).cast("array<string>"))
+
+        # One pass over a text's terms leaves few to look up by domain.
+        rows = rows.withColumn("telling", among("terms", sorted(set().union(*self.terms))))
+        shares = [F.regexp_count(F.coalesce("text", F.lit("")), F.lit("[#*$%&|<>!]")), F.size("terms")]
+        return rows.withColumn("features", array_to_vector(F.array(
+            *(F.log1p(F.size(among("telling", own))) for own in self.terms),
+            *(F.log((n + 1.0) / (F.col("n_tokens") + 1.0)) for n in shares))))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Keep the column document; add n_tokens and the array `domains`."""
         rows, size = with_terms(rows), len(self.terms)
         if self.model is None:
             return rows.select("document", "n_tokens", F.array_repeat(F.lit(1.0 / size), size).alias("domains"))
-        found = self.model.transform(rows.withColumn("features", self.features())).withColumn(
+        found = self.model.transform(self.with_features(rows)).withColumn(
             "domains", vector_to_array("probability"))
         return found.select("document", "n_tokens", F.array(
             *(F.coalesce(F.get("domains", F.lit(k)), F.lit(0.0)) for k in range(size))).alias("domains"))
@@ -70,18 +82,20 @@ class DomainModel:
 def fit_domains(labelled: DataFrame, domains: int, max_rows: int = 20_000, terms: int = 100) -> DomainModel:
     """Learn from the columns text and domain (0, 1, ...) of at most about `max_rows` rows.
 
-    The rows are chosen by a hash of their text, so reruns learn the same.
+    The rows are chosen by a hash of all their columns, so reruns learn the
+    same; an id among the columns tells copies of a text apart.  Rows without a domain are left out.
     Without rows of two domains there is nothing to learn, and all domains are
     taken as equally likely.
     """
+    labelled = labelled.where(F.col("domain").isNotNull())
     share = min(max_rows / max(labelled.count(), 1), 1.0)
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < round(1_000_000 * share))
+    chosen = labelled.where(F.pmod(F.xxhash64(*labelled.columns), F.lit(1_000_000)) < round(1_000_000 * share))
     rows = stored(with_terms(chosen.select("text", "domain")), "labelled-texts")
     if rows.select("domain").distinct().count() < 2:
         return DomainModel([[]] * domains)
-    model = DomainModel([telling_terms(rows, domain, terms) for domain in range(domains)])
+    model = DomainModel(telling_terms(rows, domains, terms))
     fitted = LogisticRegression(labelCol="domain", family="multinomial", regParam=0.001, maxIter=50).fit(
-        rows.select("domain", model.features().alias("features")))
+        model.with_features(rows).select("domain", "features"))
     return DomainModel(model.terms, fitted)
 
 
