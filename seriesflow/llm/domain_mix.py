@@ -80,16 +80,17 @@ class DomainModel:
 
 
 def fit_domains(labelled: DataFrame, domains: int, max_rows: int = 20_000, terms: int = 100) -> DomainModel:
-    """Learn from the columns text and domain (0, 1, ...) of at most about `max_rows` rows.
+    """Learn from the columns doc_id, text and domain (0, 1, ...) of at most about `max_rows` rows.
 
-    The rows are chosen by a hash of all their columns, so reruns learn the
-    same; an id among the columns tells copies of a text apart.  Rows without a domain are left out.
+    The rows are chosen by a hash of their doc_id: reruns learn the same, and
+    where `labelled` is a join on doc_id, only chosen texts are shuffled for it.
+    Rows without a domain are left out.
     Without rows of two domains there is nothing to learn, and all domains are
     taken as equally likely.
     """
     labelled = labelled.where(F.col("domain").isNotNull())
     share = min(max_rows / max(labelled.count(), 1), 1.0)
-    chosen = labelled.where(F.pmod(F.xxhash64(*labelled.columns), F.lit(1_000_000)) < round(1_000_000 * share))
+    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < round(1_000_000 * share))
     rows = stored(with_terms(chosen.select("text", "domain")), "labelled-texts")
     if rows.select("domain").distinct().count() < 2:
         return DomainModel([[]] * domains)
