@@ -6,6 +6,8 @@ so they stay inside whole-stage code generation.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,6 +50,12 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
+def in_utc_dates(ts: Column, first: _dt.date, last: _dt.date) -> Column:
+    """Whether a timestamp lies in the UTC dates from `first` to `last`; a range that file scans can use."""
+    begin, end = (_dt.datetime.combine(day, _dt.time(), _dt.timezone.utc) for day in (first, last + _dt.timedelta(days=1)))
+    return (ts >= F.lit(begin)) & (ts < F.lit(end))
+
+
 def sign(x: Column) -> Column:
     """-1.0, 0.0 or 1.0 by the sign of x (NULL stays NULL)."""
     return F.signum(x)

@@ -95,16 +95,9 @@ def moving_averages(frame: DataFrame, price: str, short: int, long: int,
                         means[long].alias("sma_long"))
 
 
-# Largest settings table accepted; settings become literals of the plan.
-MAX_SETTINGS = 10_000
-
-
 def read_settings(configs: DataFrame) -> list[tuple]:
-    """Collect the small settings table as (config_id, short, long, timing)."""
-    rows = (configs.select("config_id", "short_window", "long_window", "timing")
-            .limit(MAX_SETTINGS + 1).collect())
-    if len(rows) > MAX_SETTINGS:
-        raise ValueError(f"more than {MAX_SETTINGS} back-test settings")
+    """The settings as (config_id, short, long, timing); they do not grow with the data and become part of the plan."""
+    rows = configs.select("config_id", "short_window", "long_window", "timing").collect()
     return sorted((r[0], r[1], r[2], r[3]) for r in rows)
 
 

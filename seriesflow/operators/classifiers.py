@@ -36,7 +36,6 @@ from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
 from seriesflow.config import N_FOLDS, SEED
-from seriesflow.operators.common import broadcast_if_small
 from seriesflow.operators.features import FEATURES_CTE
 
 LABEL_INDEX = "label_index"
@@ -66,7 +65,7 @@ def cv_folds(labelled: DataFrame) -> DataFrame:
     classes = classes.select("label", *bounds)
     rank = F.row_number().over(Window.partitionBy("label").orderBy("dt")) - 1
     rows = labelled.select("dt", "label", rank.alias("r"))
-    joined = rows.join(broadcast_if_small(classes), "label", "inner")
+    joined = rows.join(F.broadcast(classes), "label", "inner")
     fold = sum((F.col("r") >= F.col(f"b{i}")).cast("int") for i in range(N_FOLDS - 1))
     return joined.select("dt", "label", fold.cast("int").alias("fold"))
 

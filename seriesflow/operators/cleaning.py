@@ -9,9 +9,9 @@ first failing reason; missing values are dropped silently.  Among accepted
 rows of one (series, date) the latest arrival wins (loaded_at, then load_id,
 then value).
 
-Scale: the complete-load filter is a semi join against the small loads log
-and the catalog lookup a size-checked broadcast; the winner is a max over a
-struct, which Spark aggregates partially on the map side, so a hot key (one
+Scale: the complete-load filter is a semi join against the loads log and the
+catalog lookup a join, which Spark broadcasts while those tables are small;
+the winner is a max over a struct, which Spark aggregates partially on the map side, so a hot key (one
 series or one date holding a large share of rows) never reaches one task
 as raw rows.
 """
@@ -25,9 +25,8 @@ from pyspark.sql import functions as F
 
 from seriesflow.config import SPAN_END, SPAN_START
 from seriesflow.functions.values import (
-    is_missing_value, normalised_code, parsed_value, utc_date,
+    in_utc_dates, is_missing_value, normalised_code, parsed_value, utc_date,
 )
-from seriesflow.operators.common import broadcast_if_small
 
 RAW_COLUMNS = ["series_code", "obs_ts", "value", "load_id", "loaded_at"]
 CLEAN_COLUMNS = ["series_code", "dt", "value", "load_id", "loaded_at"]
@@ -36,7 +35,7 @@ CLEAN_COLUMNS = ["series_code", "dt", "value", "load_id", "loaded_at"]
 def complete_load_rows(observations: DataFrame, loads: DataFrame) -> DataFrame:
     """Observation rows delivered by loads whose status is 'complete'."""
     complete = loads.filter(F.col("status") == "complete").select("load_id")
-    return observations.join(broadcast_if_small(complete), "load_id", "left_semi")
+    return observations.join(complete, "load_id", "left_semi")
 
 
 def judge_rows(rows: DataFrame, catalog: DataFrame,
@@ -51,7 +50,7 @@ def judge_rows(rows: DataFrame, catalog: DataFrame,
     cat = catalog.select(
         F.col("series_code").alias("code"), "kind", "frequency", "transform")
     keyed = rows.withColumn("_norm", normalised_code(F.col("series_code")))
-    joined = keyed.join(broadcast_if_small(cat),
+    joined = keyed.join(cat,
                         keyed["_norm"] == cat["code"], "left").drop("_norm")
     dt = utc_date(F.col("obs_ts"))
     missing = is_missing_value(F.col("value"))
@@ -96,9 +95,8 @@ def clean_observations(observations: DataFrame, loads: DataFrame, catalog: DataF
                        span_start: _dt.date = SPAN_START,
                        span_end: _dt.date = SPAN_END) -> DataFrame:
     """Clean daily observations: one value per series and business date."""
-    judged = judge_rows(complete_load_rows(observations, loads), catalog,
-                        span_start, span_end)
-    return latest_per_key(accepted_rows(judged))
+    rows = complete_load_rows(observations, loads).filter(in_utc_dates(F.col("obs_ts"), span_start, span_end))
+    return latest_per_key(accepted_rows(judge_rows(rows, catalog, span_start, span_end)))
 
 
 def observation_quarantine(observations: DataFrame, loads: DataFrame,

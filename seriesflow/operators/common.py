@@ -1,26 +1,10 @@
-"""Small helpers shared by operators: size-checked broadcast, long form."""
+"""Long and wide forms of a frame."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count of a lookup side that is broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast of `df` only when its row count is within `max_rows`.
-
-    The count is one cheap job over a small lookup table.  Beyond the bound
-    the join is left to the optimizer (sort-merge or shuffled hash join, and
-    adaptive execution may still convert it at run time from real sizes).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def to_long(df: DataFrame, id_cols: list[str], value_cols: list[str],
             name_col: str = "column", value_col: str = "value") -> DataFrame:
     """Unpivot `value_cols` into (name_col, value_col) rows, keeping id_cols."""

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesflow.config import PAIRS, TARGET_RETURN
-from seriesflow.operators.common import broadcast_if_small
 from seriesflow.operators.features import FEATURES_CTE
 
 N_BINS = 100
@@ -54,7 +53,7 @@ def histogram(values: DataFrame, value_col: str, keys: list[str] | None = None)
     rng = histogram_range(values, value_col, keys)
     present = values.filter(F.col(value_col).isNotNull())
     if keys:
-        binned = present.join(broadcast_if_small(rng.select(*keys, "lo", "width")), keys, "inner")
+        binned = present.join(rng.select(*keys, "lo", "width"), keys, "inner")
         lo, width = F.col("lo"), F.col("width")
         grid = rng.select(*keys, "lo", "width",
                           F.explode(F.sequence(F.lit(0), F.lit(N_BINS - 1))).alias("bin"))

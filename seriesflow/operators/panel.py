@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 
 from seriesflow.config import PANEL_COLUMNS
 from seriesflow.operators.cleaning import JUDGED_CTE
-from seriesflow.operators.common import broadcast_if_small
 
 
 def obs_scan(clean: DataFrame, catalog: DataFrame) -> DataFrame:
     """Clean values of the panel series, named by their panel column."""
     panel_cat = (catalog.filter(F.col("column_name").isNotNull())
                  .select("series_code", "column_name"))
-    return (clean.join(broadcast_if_small(panel_cat), "series_code", "inner")
+    return (clean.join(F.broadcast(panel_cat), "series_code", "inner")
             .select("column_name", "dt", "value"))
 
 

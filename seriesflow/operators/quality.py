@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from seriesflow.functions.values import day_fraction, normalised_code
 from seriesflow.operators.cleaning import JUDGED_CTE
-from seriesflow.operators.common import broadcast_if_small
 
 LATE_AFTER_MICROS = 30 * 86_400_000_000  # 30 days
 
@@ -42,7 +41,7 @@ def late_arrival_report(complete_rows: DataFrame, catalog: DataFrame) -> DataFra
     cat = catalog.select(F.col("series_code").alias("code"))
     rows = (complete_rows.filter(F.col("obs_ts").isNotNull())
             .withColumn("_norm", normalised_code(F.col("series_code"))))
-    joined = rows.join(broadcast_if_small(cat), rows["_norm"] == cat["code"], "inner")
+    joined = rows.join(cat, rows["_norm"] == cat["code"], "inner")
     delay = F.unix_micros("loaded_at") - F.unix_micros("obs_ts")
     agg = joined.groupBy("code").agg(
         F.count(F.lit(1)).alias("rows"),

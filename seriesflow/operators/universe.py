@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from seriesflow.functions.linalg import SqlExpr, centred_system, cramer3
 from seriesflow.operators.backtest import sma_curves_sql
 from seriesflow.operators.cleaning import JUDGED_CTE
-from seriesflow.operators.common import broadcast_if_small
 from seriesflow.operators.explore import histogram
 from seriesflow.operators.topk import top_k
 
@@ -41,7 +40,7 @@ def universe_returns(clean: DataFrame, catalog: DataFrame) -> DataFrame:
     """(series_code, dt, prev_dt, value, prev_value, ret) for every later date."""
     cat = catalog.select("series_code", "transform")
     w = _series_window()
-    rows = clean.join(broadcast_if_small(cat), "series_code", "inner").select(
+    rows = clean.join(cat, "series_code", "inner").select(
         "series_code", "dt", "value", "transform",
         F.lag("dt").over(w).alias("prev_dt"), F.lag("value").over(w).alias("prev_value"))
     ret = F.when(F.col("transform") == "log_diff",
@@ -206,7 +205,7 @@ def panel_correlations(returns: DataFrame, panel_series: list[tuple[str, str]])
     panel = returns.filter(F.col("series_code").isin(codes)).select(
         F.col("series_code").alias("p_code"), "dt", F.col("ret").alias("p_ret"))
     joined = returns.select("series_code", "dt", "ret").join(
-        broadcast_if_small(panel), "dt", "inner").filter(F.col("series_code") != F.col("p_code"))
+        F.broadcast(panel), "dt", "inner").filter(F.col("series_code") != F.col("p_code"))
     agg = joined.groupBy("series_code", "p_code").agg(
         F.count(F.lit(1)).alias("common"), F.corr("ret", "p_ret").alias("c"),
         F.stddev_pop("ret").alias("sx"), F.stddev_pop("p_ret").alias("sy"))

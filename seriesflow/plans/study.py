@@ -23,11 +23,12 @@ from seriesflow.config import (
     FEATURE_COLUMNS, FEATURES_A, FEATURES_B, FEATURES_C, MODELS, PANEL_COLUMNS,
     SPREAD_COLUMN, STRATEGIES, TARGET_PRICE, TARGET_RETURN, StudyParams,
 )
+from seriesflow.functions.values import in_utc_dates
 from seriesflow.operators import backtest as bt
 from seriesflow.operators import classifiers as clf
 from seriesflow.operators import cleaning, explore, features, linear, panel, quality, ticks
 from seriesflow.operators import universe as uni
-from seriesflow.operators.common import broadcast_if_small, to_long
+from seriesflow.operators.common import to_long
 from seriesflow.plans.stages import StageStore, fingerprint, input_files, shared_work_dir
 from seriesflow.sources.tables import SCHEMAS, RawTables
 
@@ -60,10 +61,15 @@ class Study:
         rows = cleaning.complete_load_rows(self.raw.observations, self.raw.loads)
         return cleaning.judge_rows(rows, self.raw.catalog, p.span_start, p.span_end)
 
+    def accepted(self, frequency: str) -> DataFrame:
+        """Valid rows of one frequency; the scan skips what lies outside the span."""
+        in_span = in_utc_dates(F.col("obs_ts"), self.params.span_start, self.params.span_end)
+        return cleaning.accepted_rows(self.judged().filter(in_span), frequency)
+
     def clean(self) -> DataFrame:
         """Clean daily observations, written partitioned by year of dt."""
         def build():
-            c = cleaning.latest_per_key(cleaning.accepted_rows(self.judged()))
+            c = cleaning.latest_per_key(self.accepted("daily"))
             return c.withColumn("year", F.year("dt"))
         t = self.store.table("clean_observations", build, partition_by=["year"])
         return t.select(*cleaning.CLEAN_COLUMNS)
@@ -74,10 +80,10 @@ class Study:
                                 lambda: cleaning.quarantine(self.judged()))
 
     def accepted_daily(self) -> DataFrame:
-        return cleaning.accepted_rows(self.judged(), "daily")
+        return self.accepted("daily")
 
     def accepted_ticks(self) -> DataFrame:
-        return cleaning.accepted_rows(self.judged(), "intraday")
+        return self.accepted("intraday")
 
     def tick_bars(self) -> DataFrame:
         return ticks.tick_daily_bars(self.accepted_ticks())
@@ -436,17 +442,15 @@ class Study:
                           "final_base", "final_pl", "test")
 
     def panel_series(self) -> list[tuple[str, str]]:
-        """(series_code, column_name) of the panel series (a bounded list)."""
+        """(series_code, column_name) of the panel series; each is a column of the panel."""
         rows = (self.raw.catalog.filter(F.col("column_name").isNotNull())
-                .select("series_code", "column_name").limit(10_001).collect())
-        if len(rows) > 10_000:
-            raise ValueError("more than 10,000 panel series")
+                .select("series_code", "column_name").collect())
         return sorted((r[0], r[1]) for r in rows)
 
     def price_series(self) -> DataFrame:
         """Clean rows of daily price series as (series_code, dt, price)."""
         prices = self.raw.catalog.filter(F.col("kind") == "price").select("series_code")
-        return (self.clean().join(broadcast_if_small(prices), "series_code", "left_semi")
+        return (self.clean().join(prices, "series_code", "left_semi")
                 .select("series_code", "dt", F.col("value").alias("price")))
 
     def universe_sma_curves(self) -> DataFrame:

@@ -11,12 +11,13 @@ of the changes of complete loads (loads are read when the table is read,
 so a load's final status decides), which makes late rows, however late,
 update their (series, date).
 
-With `returns=True` every batch also recomputes the one-step returns of
-the series it touched (a late or revised value changes its own return and
-the next date's) and writes them under the batch id; the returns table
-takes, per series, the rows of the latest batch that touched it.  A
-series' rows are bounded by the days of the span, so that recomputation is
-bounded per touched series.
+With `returns=True` every batch is followed by a step that recomputes the
+one-step returns of the series it touched (a late or revised value changes its
+own return and the next date's).  So are those of series with rows from loads
+that have become complete since the last step, and one more step after the
+stream catches loads that complete without new rows.  The returns table takes, per
+series, the rows of the latest step that touched it.  A series' rows are
+bounded by the days of the span, and so is that work per touched series.
 """
 
 from __future__ import annotations
@@ -28,7 +29,6 @@ from pyspark.sql import functions as F
 
 from seriesflow.config import SPAN_END, SPAN_START
 from seriesflow.operators import cleaning
-from seriesflow.operators.common import broadcast_if_small
 from seriesflow.operators.universe import universe_returns
 from seriesflow.plans import keyed
 from seriesflow.sources.tables import OBSERVATIONS_SCHEMA, read_table
@@ -65,6 +65,9 @@ class ObservationUpsertStream:
     def _loads(self) -> DataFrame:
         return read_table(self.spark, self.data_dir, "loads")
 
+    def _complete_loads(self) -> DataFrame:
+        return self._loads().filter(F.col("status") == "complete").select("load_id")
+
     def _catalog(self) -> DataFrame:
         return read_table(self.spark, self.data_dir, "series_catalog")
 
@@ -77,13 +80,33 @@ class ObservationUpsertStream:
         rejected = cleaning.quarantine(judged).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         keyed.write_partitions(rejected, f"{self.root}/quarantine", "batch_id")
         if self.returns:
-            touched = winners.select(F.col("code").alias("series_code")).distinct()
-            clean = self.table().join(broadcast_if_small(touched), "series_code", "left_semi")
-            rets = universe_returns(clean, self._catalog()).withColumn(
-                "batch_id", F.lit(batch_id).cast("bigint"))
-            keyed.write_partitions(rets, f"{self.root}/returns", "batch_id")
+            self.update_returns(2 * batch_id, winners.select(F.col("code").alias("series_code")))
         judged.unpersist()
 
+    def update_returns(self, step: int, touched: DataFrame | None = None) -> None:
+        """Recompute the returns of `touched` series and of those that newly complete loads changed.
+
+        The step is recorded last.  One that stopped before that is repeated, or the next takes over its loads.
+        """
+        done = self.steps().filter(F.col("step") < step)
+        seen = keyed.read_or_empty(self.spark, f"{self.root}/completed_loads", "load_id bigint, step bigint").join(
+            done, "step", "left_semi")
+        completed = self._complete_loads().join(seen, "load_id", "left_anti")
+        path = f"{self.root}/completed_loads/step={step}"
+        completed.write.mode("overwrite").parquet(path)
+        completed = keyed.read_or_empty(self.spark, path, "load_id bigint")
+        if touched is None and completed.isEmpty():
+            return
+        series = self.changes().join(completed, "load_id", "left_semi").select(F.col("code").alias("series_code"))
+        series = (series if touched is None else series.unionByName(touched)).distinct()
+        rets = universe_returns(self.table().join(series, "series_code", "left_semi"), self._catalog())
+        keyed.write_partitions(rets.withColumn("step", F.lit(step).cast("bigint")), f"{self.root}/series_returns", "step")
+        self.spark.range(step, step + 1, 1, 1).select(F.col("id").alias("step")).write.mode("append").parquet(
+            f"{self.root}/returns_steps")
+
+    def steps(self) -> DataFrame:
+        return keyed.read_or_empty(self.spark, f"{self.root}/returns_steps", "step bigint")
+
     def run(self, source: str, base_path: str | None = None,
             max_files_per_trigger: int | None = None) -> None:
         """Consume everything available now, then stop (resumable)."""
@@ -92,33 +115,36 @@ class ObservationUpsertStream:
                  .option("checkpointLocation", self.checkpoint)
                  .trigger(availableNow=True).start())
         query.awaitTermination()
+        if self.returns:
+            batches = self.changes().select((2 * F.col("batch_id")).alias("step"))
+            last = batches.unionByName(self.steps()).agg(F.max("step")).first()[0]
+            if last is not None:
+                self.update_returns(last | 1)  # odd: between the steps of two batches
 
     def changes(self) -> DataFrame:
         return keyed.read_or_empty(self.spark, f"{self.root}/changes", CHANGES_SCHEMA)
 
     def table(self) -> DataFrame:
         """Keyed clean table: winners over changes of complete loads."""
-        complete = self._loads().filter(F.col("status") == "complete").select("load_id")
-        changes = self.changes().join(broadcast_if_small(complete), "load_id", "left_semi")
+        changes = self.changes().join(self._complete_loads(), "load_id", "left_semi")
         return keyed.compact(changes).select(*cleaning.CLEAN_COLUMNS)
 
     def quarantined(self) -> DataFrame:
-        complete = self._loads().filter(F.col("status") == "complete").select("load_id")
         q = keyed.read_or_empty(
             self.spark, f"{self.root}/quarantine",
             "series_code string, obs_ts timestamp, value string, load_id bigint, "
             "loaded_at timestamp, reason string, batch_id bigint")
-        return q.join(broadcast_if_small(complete), "load_id", "left_semi").select(
+        return q.join(self._complete_loads(), "load_id", "left_semi").select(
             *cleaning.RAW_COLUMNS, "reason")
 
     def returns_table(self) -> DataFrame:
-        """Per series, the returns written by the latest batch that touched it."""
+        """Per series, the returns written by the latest step that touched it."""
         rets = keyed.read_or_empty(
-            self.spark, f"{self.root}/returns",
+            self.spark, f"{self.root}/series_returns",
             "series_code string, dt date, prev_dt date, value double, prev_value double, "
-            "ret double, batch_id bigint")
-        latest = rets.groupBy("series_code").agg(F.max("batch_id").alias("batch_id"))
-        return rets.join(latest, ["series_code", "batch_id"], "left_semi").select(
+            "ret double, step bigint")
+        latest = rets.groupBy("series_code").agg(F.max("step").alias("step"))
+        return rets.join(latest, ["series_code", "step"], "left_semi").select(
             "series_code", "dt", "prev_dt", "value", "ret")
 
 

@@ -61,6 +61,30 @@ def test_stream_upsert_survives_restart(spark, tiny_dir, arrival_files):
     assert_same(again.returns_table(), duck(tiny_dir, universe.UNIVERSE_RETURNS_SQL), rel=1e-9)
 
 
+def test_returns_follow_a_load_that_completes_after_its_rows(spark, tiny_dir, arrival_files, monkeypatch):
+    folder, files = arrival_files
+    landing, root = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-")
+    loads = RawTables.read(spark, tiny_dir).loads
+    late = loads.filter("status = 'complete'").orderBy("started_at").first()["load_id"]
+    _land(folder, files, landing)
+    early = ObservationUpsertStream(spark, tiny_dir, root, returns=True)
+    monkeypatch.setattr(early, "_loads", lambda: loads.withColumn(
+        "status", F.when(F.col("load_id") == late, "running").otherwise(F.col("status"))))
+    early.run(landing, max_files_per_trigger=3)
+    expected = duck(tiny_dir, universe.UNIVERSE_RETURNS_SQL)
+    assert early.returns_table().count() < len(expected)
+    again = ObservationUpsertStream(spark, tiny_dir, root, returns=True)
+    again.run(landing)
+    assert_same(again.returns_table(), expected, rel=1e-9)
+
+
+def test_the_date_span_reaches_the_scan(spark, tiny_dir, capsys):
+    raw = RawTables.read(spark, tiny_dir)
+    clean = cleaning.clean_observations(raw.observations, raw.loads, raw.catalog)
+    clean.explain("formatted")
+    assert "GreaterThanOrEqual(obs_ts,2009-01-01 00:00:00.0)" in capsys.readouterr().out
+
+
 def test_tick_bar_stream_emits_final_bars_once(spark, tiny_dir, arrival_files):
     folder, files = arrival_files
     landing = tempfile.mkdtemp(prefix="landing-")
