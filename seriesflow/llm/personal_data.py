@@ -28,7 +28,7 @@ FORMATS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 NEEDS = {"email": "@", "ip": ".", "card": "", "phone": "+"}  # a text without it has no such span
-BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
 SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
 IDENTIFIER = r"[^ \t-\r]*[0-9@][^ \t-\r]*"  # what a trusted pattern may mark: a word with a digit or an @

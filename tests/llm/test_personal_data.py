@@ -35,6 +35,7 @@ TEXTS = [
     "300.1.1.1 and 001.002.003.255 and 1.2.3.256", "card 4111 1111 1111 1111 and 4111-1111-1111-1112.",
     "4111111111111111 4111111111111111", "call +1 (243) 555-5526.", "+1 2", "+49 30 1234567 +1 (301) 555-0346)",
     "𝒳 4111111111111111 𝒳 a.b@c.d.e.", "0" * 16, "9" * 30_000, "a" * 30_000 + "@", "1.1.1.1" * 5, "a@b.c@d.e f@g.h@",
+    "10.0.0.1, 0.0.0.0, 000.10.20.0 and 0256.0.0.0",
 ]
 
 
