@@ -27,7 +27,7 @@ from seriesflow.llm.storage import stored
 
 SENTENCE = re.compile(r"\S[^\n]*?(?:[.!?](?=\s)|(?=\n)|$)")
 MIN_WORDS = 5  # shorter sentences are not looked up
-PIECES = "doc_id long, start long, end long, n_words long, whole boolean, content long, bands array<long>"
+PIECES = "doc_id long, start long, end long, n_words long, whole boolean, content long"
 
 
 def tuned_bands(threshold: float, recall: float, rows: int = 1) -> int:
@@ -43,19 +43,21 @@ def shortest_near(threshold: float, words: int = 5) -> int:
     return next(n for n in count(1) if (n - 1) / (n + 1) >= threshold) + words - 1
 
 
-def text_pieces(docs: DataFrame, threshold: float, recall: float) -> DataFrame:
-    """Paragraphs and sentences of at least MIN_WORDS words, with positions in code points."""
-    n_bands, near = tuned_bands(threshold, recall), shortest_near(threshold)
+def text_pieces(docs: DataFrame, threshold: float, bands: list[str]) -> DataFrame:
+    """Paragraphs and sentences of at least MIN_WORDS words, with positions in code points.
+
+    Each of the columns `bands` holds a MinHash value, or null if the piece is too short to have near ones.
+    """
+    near = shortest_near(threshold)
 
     def cut(text: str) -> Iterator[tuple[int, int, int, bool]]:
         at = 0
         for line in text.split("\n"):
             if line.count(" ") >= MIN_WORDS - 1:
                 found = [(at + m.start(), at + m.end(), len(m[0].split())) for m in SENTENCE.finditer(line)]
-                long = [(start, end, n, False) for start, end, n in found if n >= MIN_WORDS]
                 if len(found) > 1:
                     yield found[0][0], found[-1][1], sum(n for _, _, n in found), True
-                yield from long
+                yield from ((start, end, n, False) for start, end, n in found if n >= MIN_WORDS)
             at += len(line) + 1
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,40 +66,45 @@ def text_pieces(docs: DataFrame, threshold: float, recall: float) -> DataFrame:
                 part = batch.slice(row, 500)
                 rows, texts = [], []
                 for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist()):
-                    for start, end, n, whole in cut(text or ""):
-                        rows.append((doc_id, start, end, n, whole))
-                        texts.append(text[start:end])
+                    for place in cut(text or ""):
+                        rows.append((doc_id, *place))
+                        texts.append(text[place[0]:place[1]])
                 if not rows:
                     continue
-                content, bands = [], []
+                content, values = [], []
                 for _, _, data, bounds in text_slices(pa.array(texts, pa.string())):
                     hashes, firsts = shingle_hashes(data, bounds)
-                    order = np.arange(len(hashes)).astype(np.uint64) - np.repeat(firsts[:-1], np.diff(firsts)).astype(np.uint64)
+                    order = (np.arange(len(hashes)) - np.repeat(firsts[:-1], np.diff(firsts))).astype(np.uint64)
                     content.append(np.add.reduceat(hashes * (2 * order + 1), firsts[:-1]))
-                    bands.append(min_hashes(hashes, firsts, n_bands).astype(np.int64) + (np.arange(n_bands) << 32))
+                    values.append(min_hashes(hashes, firsts, len(bands), bits=64))
                 columns = [pa.array(x) for x in zip(*rows)]
-                lists = pa.array([list(b) if r[3] >= near else None for r, b in zip(rows, np.concatenate(bands))],
-                                 pa.list_(pa.int64()))
+                short = columns[3].to_numpy() < near
                 yield pa.RecordBatch.from_arrays(
-                    [*columns, pa.array(np.concatenate(content).view(np.int64)), lists],
-                    ["doc_id", "start", "end", "n_words", "whole", "content", "bands"])
+                    [*columns, pa.array(np.concatenate(content).view(np.int64)),
+                     *(pa.array(x, mask=short) for x in np.concatenate(values).view(np.int64).T)],
+                    ["doc_id", "start", "end", "n_words", "whole", "content", *bands])
 
-    return docs.mapInArrow(pieces, PIECES)
+    return docs.mapInArrow(pieces, PIECES + "".join(f", {band} long" for band in bands))
 
 
-def near_contents(docs: DataFrame, contents: DataFrame, threshold: float) -> DataFrame:
+def near_contents(docs: DataFrame, pieces: DataFrame, contents: DataFrame, bands: list[str],
+                  threshold: float) -> DataFrame:
     """Pairs (a, b) of contents that meet in a band and reach the threshold.
 
     In each band, every content is held against the first and the last one there, so
-    pairs grow with the contents and not with the square of a band.
+    pairs grow with the contents and not with the square of a band.  Most contents meet
+    no other; what follows the first grouping leaves them out.
     """
-    members = contents.select(F.explode("bands").alias("band"), "content")
-    ends = members.groupBy("band").agg(F.min("content").alias("first"), F.max("content").alias("last")).where("first < last")
+    members = contents.select(F.explode(F.array(*bands)).alias("band"), "content").where("band is not null")
+    ends = stored(members.groupBy("band").agg(
+        F.min("content").alias("first"), F.max("content").alias("last")).where("first < last"), "shared-bands")
     met = members.join(ends, "band").select("content", F.explode(F.array("first", "last")).alias("other"))
     pairs = stored(met.where("content != other").select(
         F.least("content", "other").alias("a"), F.greatest("content", "other").alias("b")).distinct(), "met-contents")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
-    places = contents.join(needed, "content").select("content", "at.*")
+    needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct(), "met-content-ids")
+    firsts = stored(contents.join(needed, "content").select("content", F.col("first_doc").alias("doc_id")), "met-documents")
+    places = stored(pieces.join(firsts, ["content", "doc_id"]).groupBy("content", "doc_id").agg(
+        F.min(F.struct("start", "end")).alias("at")).select("content", "doc_id", "at.*"), "met-places")
     texts = stored(docs.join(places, "doc_id").select("content", F.substring(
         "text", F.col("start").cast("int") + 1, (F.col("end") - F.col("start")).cast("int")).alias("piece")), "met-texts")
 
@@ -111,6 +118,16 @@ def near_contents(docs: DataFrame, contents: DataFrame, threshold: float) -> Dat
         "a", "b", "left", "right").mapInArrow(verify, "a long, b long")
 
 
+def repeated_contents(contents: DataFrame, near: DataFrame) -> DataFrame:
+    """(content, first_doc) of the contents that several documents hold, as such or nearly."""
+    roots = stored(connected_components(near).select(F.col("node").alias("content"), "root"), "content-clusters")
+    linked = stored(contents.join(roots, "content").select("content", "root", "first_doc", "last_doc"), "linked-contents")
+    clusters = linked.groupBy("root").agg(F.min("first_doc").alias("first_doc"), F.max("last_doc").alias("last_doc"))
+    alone = contents.where("first_doc < last_doc").join(roots, "content", "left_anti")
+    return alone.select("content", "first_doc").unionByName(
+        linked.select("content", "root").join(clusters.where("first_doc < last_doc"), "root").select("content", "first_doc"))
+
+
 def repeated_passages(docs: DataFrame, threshold: float = 0.8, recall: float = 0.99, min_words: int = 20,
                       max_gap: int = 60) -> DataFrame:
     """One row per passage of at least `min_words` words that other documents hold too.
@@ -120,19 +137,15 @@ def repeated_passages(docs: DataFrame, threshold: float = 0.8, recall: float = 0
     characters apart form one passage.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    pieces = stored(text_pieces(docs, threshold, recall), "text-pieces")
-    contents = pieces.groupBy("content").agg(
-        F.min(F.struct("doc_id", "start", "end")).alias("at"), F.max("doc_id").alias("last_doc"),
-        F.max("bands").alias("bands"))
-    contents = stored(contents, "contents")
-    near = stored(near_contents(docs, contents.where("bands is not null"), threshold), "near-contents")
-    clusters = contents.join(connected_components(near).withColumnRenamed("node", "content"), "content", "left").select(
-        "content", F.coalesce("root", "content").alias("cluster"), "at", "last_doc")
-    repeated = stored(clusters.groupBy("cluster").agg(
-        F.min("at").alias("first"), F.max("last_doc").alias("last_doc")).where(F.col("first.doc_id") < F.col("last_doc"))
-        .join(clusters.select("content", "cluster"), "cluster").select("content", "first"), "repeated-contents")
-    found = pieces.drop("bands").distinct().join(repeated, "content").withColumn(
-        "removable", F.col("doc_id") != F.col("first.doc_id"))
+    bands = [f"band{k}" for k in range(tuned_bands(threshold, recall))]
+    pieces = stored(text_pieces(docs, threshold, bands), "text-pieces")
+    contents = stored(pieces.groupBy("content").agg(
+        F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"),
+        *(F.max(band).alias(band) for band in bands)), "contents")
+    near = stored(near_contents(docs, pieces, contents, bands, threshold), "near-contents")
+    repeated = stored(repeated_contents(contents, near), "repeated-contents")
+    found = pieces.drop(*bands).join(repeated, "content").distinct().withColumn(
+        "removable", F.col("doc_id") != F.col("first_doc"))
     own = Window.partitionBy("doc_id", "removable").orderBy("start", F.desc("end"))
     before = F.max("end").over(own.rowsBetween(Window.unboundedPreceding, -1))
     runs = found.withColumn("new", F.coalesce(F.col("start") > before + max_gap, F.lit(True)).cast("int")).withColumn(
@@ -141,5 +154,5 @@ def repeated_passages(docs: DataFrame, threshold: float = 0.8, recall: float = 0
         F.min("start").alias("start"), F.max("end").alias("end"), F.greatest(
             F.coalesce(F.max(F.when(F.col("whole"), F.col("n_words"))), F.lit(0)),
             F.coalesce(F.sum(F.when(~F.col("whole"), F.col("n_words"))), F.lit(0))).alias("n_words"),
-        F.min("first.doc_id").alias("first_doc_id"),
+        F.min("first_doc").alias("first_doc_id"),
     ).where(F.col("n_words") >= min_words).drop("run")

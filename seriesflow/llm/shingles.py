@@ -77,15 +77,15 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
         row = end
 
 
-def min_hashes(hashes: np.ndarray, firsts: np.ndarray, n: int) -> np.ndarray:
-    """An (texts, n) table of 32-bit MinHash values; texts without shingles get the largest value."""
-    out = np.full((len(firsts) - 1, n), 0xFFFFFFFF, np.uint32)
+def min_hashes(hashes: np.ndarray, firsts: np.ndarray, n: int, bits: int = 32) -> np.ndarray:
+    """An (texts, n) table of MinHash values of 32 or 64 bits; texts without shingles get the largest value."""
+    out = np.full((len(firsts) - 1, n), (1 << bits) - 1, np.uint32 if bits == 32 else U64)
     filled = np.flatnonzero(np.diff(firsts))
     if len(filled):
         seeds = mixed(np.arange(1, 2 * n + 1, dtype=U64) * ODD)
         for k in range(n):
             values = hashes * (seeds[2 * k] | U64(1)) + seeds[2 * k + 1]
-            out[filled, k] = np.minimum.reduceat(values, firsts[filled]) >> U64(32)
+            out[filled, k] = np.minimum.reduceat(values, firsts[filled]) >> U64(64 - bits)
     return out
 
 
