@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from itertools import count
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +23,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesflow.llm.components import connected_components
-from seriesflow.llm.shingles import min_hashes, shingle_hashes, text_jaccard, text_slices
+from seriesflow.llm.shingles import min_hashes, mixed, shingle_hashes, text_jaccard, text_slices
 from seriesflow.llm.storage import stored
 
 SENTENCE = re.compile(r"\S[^\n]*?(?:[.!?](?=\s)|(?=\n)|$)")
 MIN_WORDS = 5  # shorter sentences are not looked up
-PIECES = "doc_id long, start long, end long, n_words long, whole boolean, content long"
+PIECES = "doc_id long, start long, end long, n_words long, whole boolean, content long, sketch long"
+SKETCH = 64  # MinHash values of which a sketch keeps one bit each
 
 
 def tuned_bands(threshold: float, recall: float, rows: int = 1) -> int:
@@ -47,6 +49,7 @@ def text_pieces(docs: DataFrame, threshold: float, bands: list[str]) -> DataFram
     """Paragraphs and sentences of at least MIN_WORDS words, with positions in code points.
 
     Each of the columns `bands` holds a MinHash value, or null if the piece is too short to have near ones.
+    The bits of `sketch` come from SKETCH values: where two values agree so do their bits, else half of them do.
     """
     near = shortest_near(threshold)
 
@@ -71,35 +74,47 @@ def text_pieces(docs: DataFrame, threshold: float, bands: list[str]) -> DataFram
                         texts.append(text[place[0]:place[1]])
                 if not rows:
                     continue
-                content, values = [], []
+                content, sketches, values = [], [], []
                 for _, _, data, bounds in text_slices(pa.array(texts, pa.string())):
                     hashes, firsts = shingle_hashes(data, bounds)
                     order = (np.arange(len(hashes)) - np.repeat(firsts[:-1], np.diff(firsts))).astype(np.uint64)
                     content.append(np.add.reduceat(hashes * (2 * order + 1), firsts[:-1]))
-                    values.append(min_hashes(hashes, firsts, len(bands), bits=64))
+                    table = min_hashes(hashes, firsts, SKETCH, bits=64)
+                    sketches.append(np.packbits(mixed(table) & np.uint64(1), axis=1).view(np.int64)[:, 0])
+                    values.append(table[:, :len(bands)].copy())
                 columns = [pa.array(x) for x in zip(*rows)]
                 short = columns[3].to_numpy() < near
                 yield pa.RecordBatch.from_arrays(
-                    [*columns, pa.array(np.concatenate(content).view(np.int64)),
+                    [*columns, pa.array(np.concatenate(content).view(np.int64)), pa.array(np.concatenate(sketches)),
                      *(pa.array(x, mask=short) for x in np.concatenate(values).view(np.int64).T)],
-                    ["doc_id", "start", "end", "n_words", "whole", "content", *bands])
+                    ["doc_id", "start", "end", "n_words", "whole", "content", "sketch", *bands])
 
     return docs.mapInArrow(pieces, PIECES + "".join(f", {band} long" for band in bands))
 
 
+def most_different_bits(threshold: float, tolerance: float = 1e-4) -> int:
+    """Bits in which the sketches of two pieces at the threshold differ, but for a chance of `tolerance`."""
+    p = (1 - threshold) / 2
+    return next(m for m in range(SKETCH + 1) if sum(
+        comb(SKETCH, i) * p**i * (1 - p)**(SKETCH - i) for i in range(m + 1)) >= 1 - tolerance)
+
+
 def near_contents(docs: DataFrame, pieces: DataFrame, contents: DataFrame, bands: list[str],
                   threshold: float) -> DataFrame:
     """Pairs (a, b) of contents that meet in a band and reach the threshold.
 
     In each band, every content is held against the first and the last one there, so
-    pairs grow with the contents and not with the square of a band.  Most contents meet
-    no other; what follows the first grouping leaves them out.
+    pairs grow with the contents and not with the square of a band.  Pairs with unlike
+    sketches are dropped before any text is fetched.
     """
-    members = contents.select(F.explode(F.array(*bands)).alias("band"), "content").where("band is not null")
+    members = contents.select(F.explode(F.array(*bands)).alias("band"), "content", "sketch").where("band is not null")
     ends = stored(members.groupBy("band").agg(
-        F.min("content").alias("first"), F.max("content").alias("last")).where("first < last"), "shared-bands")
-    met = members.join(ends, "band").select("content", F.explode(F.array("first", "last")).alias("other"))
-    pairs = stored(met.where("content != other").select(
+        F.min("content").alias("first"), F.min_by("sketch", "content").alias("first_sketch"),
+        F.max("content").alias("last"), F.max_by("sketch", "content").alias("last_sketch")).where("first < last"), "shared-bands")
+    met = members.join(ends, "band").select("content", "sketch", F.inline(F.array(*(
+        F.struct(F.col(end).alias("other"), F.col(f"{end}_sketch").alias("other_sketch")) for end in ("first", "last")))))
+    alike = F.bit_count(F.col("sketch").bitwiseXOR(F.col("other_sketch"))) <= most_different_bits(threshold)
+    pairs = stored(met.where(alike & (F.col("content") != F.col("other"))).select(
         F.least("content", "other").alias("a"), F.greatest("content", "other").alias("b")).distinct(), "met-contents")
     needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct(), "met-content-ids")
     firsts = stored(contents.join(needed, "content").select("content", F.col("first_doc").alias("doc_id")), "met-documents")
@@ -141,10 +156,10 @@ def repeated_passages(docs: DataFrame, threshold: float = 0.8, recall: float = 0
     pieces = stored(text_pieces(docs, threshold, bands), "text-pieces")
     contents = stored(pieces.groupBy("content").agg(
         F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"),
-        *(F.max(band).alias(band) for band in bands)), "contents")
+        *(F.max(x).alias(x) for x in ("sketch", *bands))), "contents")
     near = stored(near_contents(docs, pieces, contents, bands, threshold), "near-contents")
     repeated = stored(repeated_contents(contents, near), "repeated-contents")
-    found = pieces.drop(*bands).join(repeated, "content").distinct().withColumn(
+    found = pieces.drop("sketch", *bands).join(repeated, "content").distinct().withColumn(
         "removable", F.col("doc_id") != F.col("first_doc"))
     own = Window.partitionBy("doc_id", "removable").orderBy("start", F.desc("end"))
     before = F.max("end").over(own.rowsBetween(Window.unboundedPreceding, -1))
