@@ -5,12 +5,12 @@
 3. Where texts meet, their values are compared a few at a time.  A pair is
    dropped as soon as the probability that its similarity reaches the
    threshold, given the agreements so far, falls below a tolerance.
-4. Pairs that are left are verified exactly on the whole texts.
+4. Texts that the pairs left connect form a group.  In each group, all texts are
+   compared with each other exactly, and the links of each are counted.
 5. Linked texts form classes.
 
-Of a large group of similar texts, every text keeps links to its closest
-partners and to the text with most partners, not to all others, so the links grow with the
-documents and not with the square of a group.
+Pairs are counted where they are found and never written out, so tables grow
+with the documents; only the comparisons grow with the square of a group.
 
 Null texts, and texts without a word, have no shingles and link to nothing.
 Repeated rows count as copies.  Rows that share a doc_id share its class.
@@ -27,13 +27,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesflow.llm.components import connected_components
-from seriesflow.llm.shingles import min_hashes, shingle_hashes, text_jaccard, text_slices
+from seriesflow.llm.meetings import MEETING, TEXTS, dealt, meetings, met_pairs, similar_texts, star_links
+from seriesflow.llm.shingles import min_hashes, shingle_hashes, text_slices
 from seriesflow.llm.storage import stored
 
 BANDS, ROWS = 16, 4  # at similarity 0.8, all but 2 in 10,000 pairs agree in a band
 STEP = 8  # MinHash values compared before the next decision
-MEETING = 1024  # texts compared with each other at once
-PARTNERS = 3  # links to closest partners that a text keeps from each meeting
+BLOCK = 1024  # texts of a band in a block
 
 
 def least_agreements(threshold: float, tolerance: float, n: int = BANDS * ROWS, step: int = STEP) -> dict[int, int]:
@@ -73,100 +73,49 @@ def signatures(docs: DataFrame) -> DataFrame:
     return signed.select("doc_id", "text_key", F.array(*bands).alias("bands"), "values")
 
 
-def likely_pairs(values: np.ndarray, needed: dict[int, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(left, right, agreements) of the rows of `values` that stay until all values are compared."""
-    left, right = np.triu_indices(len(values), 1)
+def likely_pairs(values: np.ndarray, left: np.ndarray, right: np.ndarray,
+                 needed: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs (left, right) of rows of `values` that stay until all values are compared."""
     agree, at = np.zeros(len(left), np.int64), 0
     for k, least in needed.items():
         agree += (values[left, at:k] == values[right, at:k]).sum(1)
         stay = agree >= least
         left, right, agree, at = left[stay], right[stay], agree[stay], k
-    return left, right, agree
+    return left, right
 
 
-def kept_pairs(left: np.ndarray, right: np.ndarray, agree: np.ndarray) -> np.ndarray:
-    """Which pairs to verify: each text's closest partners, and those with the text that has most."""
-    both = np.concatenate([left, right])
-    order = np.lexsort((np.concatenate([right, left]), -np.concatenate([agree, agree]), both))
-    rank = np.arange(len(both)) - np.searchsorted(both[order], both[order])
-    keep = np.zeros(len(left), bool)
-    keep[order[rank < PARTNERS] % max(len(left), 1)] = True
-    centre = np.bincount(both).argmax() if len(both) else -1
-    return keep | (left == centre) | (right == centre)
-
-
-def candidate_pairs(nodes: DataFrame, threshold: float, tolerance: float) -> DataFrame:
-    """Pairs (a, b) of nodes that meet in a band and are not pruned.
-
-    The nodes of a band lie sorted by their values, so that similar ones are
-    neighbours, and a band with very many nodes is spread over tasks.  There,
-    each node meets at least the MEETING / 2 before or after it.
-    """
+def candidate_links(nodes: DataFrame, threshold: float, tolerance: float) -> DataFrame:
+    """Links (a, b) that connect all nodes which meet in a band and are not pruned."""
     needed = least_agreements(threshold, tolerance)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        for batch in (*batches, None):
-            rows = pa.Table.from_batches([x for x in (rest, batch) if x is not None]).combine_chunks() \
-                if rest is not None or batch is not None else None
-            if rows is None or not rows.num_rows:
-                continue
-            band = rows["band"].to_numpy()
-            node = rows["node"].to_numpy()
-            values = np.frombuffer(b"".join(rows["values"].to_pylist()), np.uint8).reshape(len(node), -1)
-            edges = np.flatnonzero(np.diff(band)) + 1
-            starts, ends = np.concatenate([[0], edges]), np.concatenate([edges, [len(band)]])
-            found = []
-            for start, end in zip(starts[ends - starts > 1], ends[ends - starts > 1]):
-                for at in range(start, max(end - MEETING // 2, start + 1), MEETING // 2):
-                    own = slice(at, min(at + MEETING, end))
-                    left, right, agree = likely_pairs(values[own], needed)
-                    keep = kept_pairs(left, right, agree)
-                    found.append(np.stack([node[own][left[keep]], node[own][right[keep]]]))
-            # The last band may go on in the next batch; half a meeting of it is carried over.
-            tail = max(starts[-1], len(band) - MEETING // 2) if batch is not None else len(band)
-            rest = rows.slice(tail).to_batches()[0] if tail < len(band) else None
-            pairs = np.sort(np.concatenate(found, 1), 0) if found else np.zeros((2, 0), np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
-
-    members = nodes.select(F.explode("bands").alias("band"), "node", "values")
-    return members.repartitionByRange("band", "values", "node").sortWithinPartitions(
-        "band", "values", "node").mapInArrow(meet, "a long, b long").where("a != b").distinct()
-
-
-def verified_pairs(docs: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (a, b) of doc_ids whose whole texts reach the threshold, with their similarity."""
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            similarity = text_jaccard(batch["left"], batch["right"])
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(similarity)],
-                                             ["a", "b", "similarity"]).filter(pa.array(similarity >= threshold))
+        for meeting in meetings(batches):
+            values = np.frombuffer(b"".join(meeting["values"].to_pylist()), np.uint8).reshape(len(meeting), -1)
+            yield star_links(meeting["node"].to_numpy(), *likely_pairs(values, *met_pairs(meeting), needed))
 
-    texts = docs.select("doc_id", "text")
-    left = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("left")), "a")
-    return left.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("right")), "b").select(
-        "a", "b", "left", "right").mapInArrow(verify, "a long, b long, similarity double").distinct()
+    members = nodes.select(F.explode("bands").alias("group"), "node", "values")
+    return dealt(members, BLOCK).repartition(*MEETING).sortWithinPartitions(*MEETING).mapInArrow(
+        meet, "a long, b long").where("a != b").distinct()
 
 
 def similar_documents(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-5) -> DataFrame:
     """One row per row of `docs`: doc_id, class_id and n_links.
 
     class_id is the smallest doc_id of the class.  n_links counts the other
-    documents with the same text, and those of each linked text.
+    documents whose text is the same or similar.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     signed = stored(signatures(docs), "signatures")
     nodes = signed.groupBy("text_key").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
     nodes = stored(nodes, "text-nodes")
     first = signed.join(nodes.select(F.col("node").alias("doc_id"), "text_key", "node"), ["doc_id", "text_key"])
-    pairs = stored(candidate_pairs(first, threshold, tolerance), "candidate-pairs")
-    links = stored(verified_pairs(docs, pairs, threshold), "similar-pairs")
+    groups = connected_components(stored(candidate_links(first, threshold, tolerance), "candidate-links"))
+    members = stored(dealt(groups.withColumnRenamed("root", "group").join(nodes, "node"), TEXTS), "group-members")
+    texts = docs.select(F.col("doc_id").alias("node"), F.unhex(F.md5("text")).alias("text_key"), "text").join(
+        members, ["node", "text_key"]).repartition(*MEETING).dropDuplicates([*MEETING, "node", "text_key"])
+    links = stored(similar_texts(texts, threshold), "similar-texts")
 
-    copies = nodes.select("node", "copies")
-    both_ways = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    linked = both_ways.join(copies.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(
-        F.sum("copies").alias("near"))
+    linked = links.groupBy(F.col("a").alias("node")).agg(F.sum("near").alias("near"))
     classes = stored(
         nodes.join(linked, "node", "left").join(connected_components(links), "node", "left").select(
             "text_key", F.coalesce("root", "node").alias("class_id"),

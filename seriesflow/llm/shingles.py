@@ -104,3 +104,31 @@ def text_jaccard(left: pa.Array, right: pa.Array) -> np.ndarray:
             hashes, firsts = shingle_hashes(data, bounds)
             own += np.split(hashes, firsts[1:-1])
     return np.array([jaccard(a, b) for a, b in zip(*sets)], float)
+
+
+def text_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all shingles of a string array, and where each text's shingles begin (one more at the end)."""
+    parts, counts = [np.zeros(0, U64)], [np.zeros(1, np.int64)]
+    for _, _, data, bounds in text_slices(texts):
+        hashes, firsts = shingle_hashes(data, bounds)
+        parts.append(hashes)
+        counts.append(np.diff(firsts))
+    return np.concatenate(parts), np.cumsum(np.concatenate(counts))
+
+
+def shared_shingles(hashes: np.ndarray, firsts: np.ndarray, width: int = 1 << 14) -> tuple[np.ndarray, np.ndarray]:
+    """How many distinct shingles each two texts share, as a table, and how many each text has."""
+    n = len(firsts) - 1
+    cells = np.unique(np.unique(hashes, return_inverse=True)[1] * n + np.repeat(np.arange(n), np.diff(firsts)))
+    column, text = np.divmod(cells, n)
+    sizes = np.bincount(text, minlength=n)
+    often = np.bincount(column)[column] > 1
+    column, text = column[often], text[often]
+    column = np.cumsum(np.diff(column, prepend=-1) > 0) - 1
+    shared = np.zeros((n, n))
+    for at in range(0, int(column.max(initial=-1)) + 1, width):
+        first, end = np.searchsorted(column, [at, at + width])
+        has = np.zeros((n, column[end - 1] + 1 - at), np.float32)
+        has[text[first:end], column[first:end] - at] = 1
+        shared += has @ has.T
+    return shared, sizes

@@ -92,6 +92,15 @@ def test_similar_documents_share_a_class(docs, no_docs):
     assert jaccard_join.similar_documents(no_docs).collect() == []
 
 
+def test_every_link_of_a_large_group_is_counted(spark):
+    many = [edited(BASE, rng.sample(range(200), 3)) for _ in range(600)] + [BASE] * 2
+    sets = [shingles(t) for t in many]
+    links = [sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for a in sets]
+    table = spark.createDataFrame(list(enumerate(many)), "doc_id long, text string").repartition(3)
+    got = {r.doc_id: (r.class_id, r.n_links) for r in jaccard_join.similar_documents(table).collect()}
+    assert min(links) < max(links) and got == {i: (0, n) for i, n in enumerate(links)}
+
+
 def test_pruning_keeps_pairs_at_the_threshold():
     needed = jaccard_join.least_agreements(0.8, 1e-5)
     assert list(needed) == list(range(8, 65, 8))
