@@ -1,9 +1,9 @@
 """Passages that repeat across documents, word for word or nearly.
 
 Paragraphs (the lines of a text) and the sentences in them are compared.
-Equal ones count as one content.  Contents whose MinHash values agree in a band meet,
-are verified exactly by the Jaccard similarity of their shingles, and form
-clusters by connected components.  What repeats side by side in a document
+Equal ones count as one content.  All contents whose MinHash values agree in a
+band meet, and those with like sketches form groups.  In each group, all are compared
+exactly by the Jaccard similarity of their shingles, and form clusters by connected components.  What repeats side by side in a document
 is one passage.  The first document keeps it; in the others it can go.
 
 Null and empty texts have no passages.  Repeated rows share a doc_id and so
@@ -23,13 +23,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesflow.llm.components import connected_components
-from seriesflow.llm.shingles import min_hashes, mixed, shingle_hashes, text_jaccard, text_slices
+from seriesflow.llm.meetings import MEETING, TEXTS, dealt, meetings, met_pairs, similar_texts, star_links
+from seriesflow.llm.shingles import min_hashes, mixed, shingle_hashes, text_slices
 from seriesflow.llm.storage import stored
 
 SENTENCE = re.compile(r"\S[^\n]*?(?:[.!?](?=\s)|(?=\n)|$)")
 MIN_WORDS = 5  # shorter sentences are not looked up
-PIECES = "doc_id long, start long, end long, n_words long, whole boolean, content long, sketch long"
-SKETCH = 64  # MinHash values of which a sketch keeps one bit each
+PIECES = "doc_id long, start long, end long, n_words long, whole boolean, content long, sketch long, sketch2 long"
+SKETCH = 64  # MinHash values of which the two sketches keep one bit each
+BLOCK = 1024  # contents of a band in a block
 
 
 def tuned_bands(threshold: float, recall: float, rows: int = 1) -> int:
@@ -49,7 +51,7 @@ def text_pieces(docs: DataFrame, threshold: float, bands: list[str]) -> DataFram
     """Paragraphs and sentences of at least MIN_WORDS words, with positions in code points.
 
     Each of the columns `bands` holds a MinHash value, or null if the piece is too short to have near ones.
-    The bits of `sketch` come from SKETCH values: where two values agree so do their bits, else half of them do.
+    The bits of the sketches come from SKETCH values: where two values agree so do both bits, else a quarter of the time.
     """
     near = shortest_near(threshold)
 
@@ -74,63 +76,60 @@ def text_pieces(docs: DataFrame, threshold: float, bands: list[str]) -> DataFram
                         texts.append(text[place[0]:place[1]])
                 if not rows:
                     continue
-                content, sketches, values = [], [], []
+                content, sketches, values = [], ([], []), []
                 for _, _, data, bounds in text_slices(pa.array(texts, pa.string())):
                     hashes, firsts = shingle_hashes(data, bounds)
                     order = (np.arange(len(hashes)) - np.repeat(firsts[:-1], np.diff(firsts))).astype(np.uint64)
                     content.append(np.add.reduceat(hashes * (2 * order + 1), firsts[:-1]))
                     table = min_hashes(hashes, firsts, SKETCH, bits=64)
-                    sketches.append(np.packbits(mixed(table) & np.uint64(1), axis=1).view(np.int64)[:, 0])
+                    bits = mixed(table)
+                    for k, own in enumerate(sketches):
+                        own.append(np.packbits(bits >> np.uint64(k) & np.uint64(1), axis=1).view(np.int64)[:, 0])
                     values.append(table[:, :len(bands)].copy())
                 columns = [pa.array(x) for x in zip(*rows)]
                 short = columns[3].to_numpy() < near
                 yield pa.RecordBatch.from_arrays(
-                    [*columns, pa.array(np.concatenate(content).view(np.int64)), pa.array(np.concatenate(sketches)),
+                    [*columns, pa.array(np.concatenate(content).view(np.int64)), *(pa.array(np.concatenate(own)) for own in sketches),
                      *(pa.array(x, mask=short) for x in np.concatenate(values).view(np.int64).T)],
-                    ["doc_id", "start", "end", "n_words", "whole", "content", "sketch", *bands])
+                    ["doc_id", "start", "end", "n_words", "whole", "content", "sketch", "sketch2", *bands])
 
     return docs.mapInArrow(pieces, PIECES + "".join(f", {band} long" for band in bands))
 
 
 def most_different_bits(threshold: float, tolerance: float = 1e-4) -> int:
-    """Bits in which the sketches of two pieces at the threshold differ, but for a chance of `tolerance`."""
-    p = (1 - threshold) / 2
+    """Places in which a sketch of two pieces at the threshold differs, but for a chance of `tolerance`."""
+    p = (1 - threshold) * 3 / 4
     return next(m for m in range(SKETCH + 1) if sum(
         comb(SKETCH, i) * p**i * (1 - p)**(SKETCH - i) for i in range(m + 1)) >= 1 - tolerance)
 
 
 def near_contents(docs: DataFrame, pieces: DataFrame, contents: DataFrame, bands: list[str],
                   threshold: float) -> DataFrame:
-    """Pairs (a, b) of contents that meet in a band and reach the threshold.
+    """Links (a, b) that connect all contents which meet in a band and reach the threshold.
 
-    In each band, every content is held against the first and the last one there, so
-    pairs grow with the contents and not with the square of a band.  Pairs with unlike
-    sketches are dropped before any text is fetched.
+    Unlike sketches are told apart before any text is fetched.
     """
-    members = contents.select(F.explode(F.array(*bands)).alias("band"), "content", "sketch").where("band is not null")
-    ends = stored(members.groupBy("band").agg(
-        F.min("content").alias("first"), F.min_by("sketch", "content").alias("first_sketch"),
-        F.max("content").alias("last"), F.max_by("sketch", "content").alias("last_sketch")).where("first < last"), "shared-bands")
-    met = members.join(ends, "band").select("content", "sketch", F.inline(F.array(*(
-        F.struct(F.col(end).alias("other"), F.col(f"{end}_sketch").alias("other_sketch")) for end in ("first", "last")))))
-    alike = F.bit_count(F.col("sketch").bitwiseXOR(F.col("other_sketch"))) <= most_different_bits(threshold)
-    pairs = stored(met.where(alike & (F.col("content") != F.col("other"))).select(
-        F.least("content", "other").alias("a"), F.greatest("content", "other").alias("b")).distinct(), "met-contents")
-    needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct(), "met-content-ids")
-    firsts = stored(contents.join(needed, "content").select("content", F.col("first_doc").alias("doc_id")), "met-documents")
+    most = most_different_bits(threshold)
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for meeting in meetings(batches):
+            left, right = met_pairs(meeting)
+            sketches = [meeting[name].to_numpy().view(np.uint64) for name in ("sketch", "sketch2")]
+            alike = np.bitwise_count(np.bitwise_or(*(x[left] ^ x[right] for x in sketches))) <= most
+            yield star_links(meeting["node"].to_numpy(), left[alike], right[alike])
+
+    members = contents.select(F.explode(F.array(*bands)).alias("group"), F.col("content").alias("node"),
+                              "sketch", "sketch2").where("group is not null")
+    met = dealt(members, BLOCK).repartition(*MEETING).sortWithinPartitions(*MEETING).mapInArrow(meet, "a long, b long")
+    groups = stored(connected_components(stored(met.where("a != b").distinct(), "met-contents")).select(
+        F.col("node").alias("content"), F.col("root").alias("group")), "content-groups")
+    firsts = stored(contents.join(groups, "content").select("content", F.col("first_doc").alias("doc_id")), "met-documents")
     places = stored(pieces.join(firsts, ["content", "doc_id"]).groupBy("content", "doc_id").agg(
         F.min(F.struct("start", "end")).alias("at")).select("content", "doc_id", "at.*"), "met-places")
-    texts = stored(docs.join(places, "doc_id").select("content", F.substring(
-        "text", F.col("start").cast("int") + 1, (F.col("end") - F.col("start")).cast("int")).alias("piece")), "met-texts")
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            near = pa.array(text_jaccard(batch["left"], batch["right"]) >= threshold)
-            yield batch.select(["a", "b"]).filter(near)
-
-    return pairs.join(texts.select(F.col("content").alias("a"), F.col("piece").alias("left")), "a").join(
-        texts.select(F.col("content").alias("b"), F.col("piece").alias("right")), "b").select(
-        "a", "b", "left", "right").mapInArrow(verify, "a long, b long")
+    texts = stored(docs.join(places, "doc_id").select(F.col("content").alias("node"), F.substring(
+        "text", F.col("start").cast("int") + 1, (F.col("end") - F.col("start")).cast("int")).alias("text")), "met-texts")
+    members = dealt(groups.select("group", F.col("content").alias("node"), F.lit(1).alias("copies")), TEXTS)
+    return similar_texts(members.join(texts, "node").repartition(*MEETING), threshold).select("a", "b")
 
 
 def repeated_contents(contents: DataFrame, near: DataFrame) -> DataFrame:
@@ -156,10 +155,10 @@ def repeated_passages(docs: DataFrame, threshold: float = 0.8, recall: float = 0
     pieces = stored(text_pieces(docs, threshold, bands), "text-pieces")
     contents = stored(pieces.groupBy("content").agg(
         F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"),
-        *(F.max(x).alias(x) for x in ("sketch", *bands))), "contents")
+        *(F.max(x).alias(x) for x in ("sketch", "sketch2", *bands))), "contents")
     near = stored(near_contents(docs, pieces, contents, bands, threshold), "near-contents")
     repeated = stored(repeated_contents(contents, near), "repeated-contents")
-    found = pieces.drop("sketch", *bands).join(repeated, "content").distinct().withColumn(
+    found = pieces.drop("sketch", "sketch2", *bands).join(repeated, "content").distinct().withColumn(
         "removable", F.col("doc_id") != F.col("first_doc"))
     own = Window.partitionBy("doc_id", "removable").orderBy("start", F.desc("end"))
     before = F.max("end").over(own.rowsBetween(Window.unboundedPreceding, -1))

@@ -89,23 +89,6 @@ def min_hashes(hashes: np.ndarray, firsts: np.ndarray, n: int, bits: int = 32) -
     return out
 
 
-def jaccard(left: np.ndarray, right: np.ndarray) -> float:
-    """Exact similarity of two sets of hashes; 0 if both are empty."""
-    left, right = np.unique(left), np.unique(right)
-    both = len(np.intersect1d(left, right, assume_unique=True))
-    return both / max(len(left) + len(right) - both, 1)
-
-
-def text_jaccard(left: pa.Array, right: pa.Array) -> np.ndarray:
-    """Exact shingle similarity of the texts in each row of two columns."""
-    sets: list[list[np.ndarray]] = [[], []]
-    for texts, own in zip((left, right), sets):
-        for _, _, data, bounds in text_slices(texts):
-            hashes, firsts = shingle_hashes(data, bounds)
-            own += np.split(hashes, firsts[1:-1])
-    return np.array([jaccard(a, b) for a, b in zip(*sets)], float)
-
-
 def text_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all shingles of a string array, and where each text's shingles begin (one more at the end)."""
     parts, counts = [np.zeros(0, U64)], [np.zeros(1, np.int64)]

@@ -163,6 +163,17 @@ def test_nearly_equal_paragraphs_are_found(spark):
     assert sorted(r.doc_id for r in passages.repeated_passages(table).collect()) == [0, 1]
 
 
+def test_all_near_sentences_of_a_crowded_band_are_linked(spark):
+    notice = words(18)
+    pairs = []
+    for _ in range(200):
+        own = words(14)
+        pairs += [[*notice, *own], [*notice, *own[:-2], *words(2)]]  # 26 of 30 shingles
+    table = spark.createDataFrame([(i, " ".join(own) + ".") for i, own in enumerate(pairs)], "doc_id long, text string")
+    found = {r.doc_id: r.first_doc_id for r in passages.repeated_passages(table, recall=0.99999).collect()}
+    assert found == {i: i // 2 * 2 for i in range(400)}
+
+
 def test_fingerprints(docs, no_docs):
     lexicon = term_fingerprints.fit_lexicon(docs, min_idf=0.0)
     got = {r.doc_id: r.mark for r in term_fingerprints.with_fingerprint(docs, F.col("text"), lexicon, "mark").collect()}
