@@ -101,6 +101,13 @@ def test_every_link_of_a_large_group_is_counted(spark):
     assert min(links) < max(links) and got == {i: (0, n) for i, n in enumerate(links)}
 
 
+def test_texts_far_apart_in_a_crowded_band_meet(spark):
+    rows = [(i, [1], rng.randbytes(64)) for i in range(1, 2999)]
+    rows += [(0, [1], b"\x00" + b"same" * 15 + b"abc"), (2999, [1], b"\xff" + b"same" * 15 + b"abc")]
+    nodes = spark.createDataFrame(rows, "node long, bands array<long>, values binary")
+    assert [{*r} for r in jaccard_join.candidate_links(nodes, 0.8, 1e-5).collect()] == [{0, 2999}]
+
+
 def test_pruning_keeps_pairs_at_the_threshold():
     needed = jaccard_join.least_agreements(0.8, 1e-5)
     assert list(needed) == list(range(8, 65, 8))
