@@ -1,7 +1,7 @@
 """The visible text of web pages, laid out as a reader would see it.
 
 The markup is built into a tree with the end tags that HTML lets authors leave
-out.  What a browser would not show is skipped.  Blocks stand on lines of their
+out, and with a row around table cells that have none.  What a browser would not show is skipped.  Blocks stand on lines of their
 own, list items get a mark or number, and the cells of a table are padded so
 that its columns line up.
 
@@ -28,9 +28,9 @@ TABLE_PARTS = frozenset("thead tbody tfoot tr td th caption colgroup".split())
 # A start tag ends the open elements named here, up to the nearest element named second.
 ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
-    "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
-    "tr": ({"tr"}, {"table"}), "option": ({"option"}, {"select", "datalist"}),
-    **dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot", "caption"}, {"table"})),
+    **dict.fromkeys(("td", "th"), ({"td", "th", "caption", "colgroup"}, {"tr", "table"})),
+    "tr": ({"tr", "caption", "colgroup"}, {"table"}), "option": ({"option"}, {"select", "datalist"}),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot", "caption", "colgroup"}, {"table"})),
     "body": ({"head"}, {"html"}),
 }
 CLOSES_P = BLOCKS - {"body", "html", "li", "option", "tr", "caption", "legend", "summary"}
@@ -68,6 +68,8 @@ class TreeBuilder(HTMLParser):
             self.end_open({"p"}, {"td", "th", "li", "div", "table", "button", "section", "article"})
         if tag in ENDS:
             self.end_open(*ENDS[tag])
+        if tag in ("td", "th") and self.open[-1].tag in ("table", "thead", "tbody", "tfoot"):
+            self.handle_starttag("tr", [])
         node = Node(tag, dict(attrs))
         self.open[-1].parts.append(node)
         if tag not in VOID:

@@ -17,6 +17,15 @@ def test_layout():
     assert page_text(None) == page_text("") == ""
 
 
+def test_cells_without_a_row_keep_their_text():
+    assert page_text("<table><td>A<td>B</table>") == "A  B"
+    assert page_text("<table><tr><td>A</tr><td>B<th>C<tr><td>D</table>") == "A\nB  C\nD"
+    for part in ("thead", "tbody", "tfoot"):
+        assert page_text(f"<table><{part}><td>A</td><td>B</{part}><tr><td>C</table>") == "A  B\nC"
+    assert page_text("<table><caption>x<td>A<td>B</table>") == "x\nA  B"
+    assert page_text("<table><colgroup><col><td>A<td>B</table>") == "A  B"
+
+
 def test_deep_and_broken_pages():
     assert page_text("<div>" * 50_000 + "x") == "x"
     assert page_text("<table><tr><td>" * 60 + "x") == "x"
