@@ -40,11 +40,11 @@ def tuned_bands(threshold: float, recall: float, rows: int = 1) -> int:
 
 
 def shortest_near(threshold: float, words: int = 5) -> int:
-    """The fewest words of two different pieces that can reach the threshold.
+    """The fewest words of a piece that can reach the threshold with a different one.
 
-    Two sets of n shingles that differ in one each have similarity (n - 1) / (n + 1).
+    A piece of n shingles and one that lacks a word at an end have similarity (n - 1) / n; the shorter one counts.
     """
-    return next(n for n in count(1) if (n - 1) / (n + 1) >= threshold) + words - 1
+    return next(n for n in count(2) if (n - 1) / n >= threshold) - 1 + words - 1
 
 
 def text_pieces(docs: DataFrame, threshold: float, bands: list[str]) -> DataFrame:

@@ -164,6 +164,14 @@ def test_repeated_passages_are_found(spark, no_docs):
     assert passages.repeated_passages(no_docs).collect() == []
 
 
+def test_short_sentences_that_lack_a_word_are_near(spark):
+    own = words(9)
+    table = spark.createDataFrame([(0, " ".join(own) + "."), (1, " ".join(own[1:]) + ".")], "doc_id long, text string")
+    found = passages.repeated_passages(table, recall=0.99999, min_words=8).collect()
+    assert {(r.doc_id, r.n_words) for r in found} == {(0, 9), (1, 8)}
+    assert passages.shortest_near(0.8) == 8
+
+
 def test_nearly_equal_paragraphs_are_found(spark):
     texts = [BASE + ".", edited(BASE, [150]) + ".", " ".join(words(200)) + "."]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
