@@ -40,7 +40,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take documents at rates that bring toxic text down to its target share."""
+    """Take documents at rates that bring toxic text to its target share."""
     labels = table(spark, data_dir, "labels").select("doc_id", F.coalesce("toxic", F.lit(0)).alias("domain"))
     labelled = docs.select("doc_id", "text").join(labels, "doc_id")
     return take_by_rate(mix_documents(docs, labelled, CLEAN_TOXIC_WEIGHTS), F.col("document.doc_id"))

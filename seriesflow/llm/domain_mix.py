@@ -110,7 +110,7 @@ def fit_rates(rows: DataFrame, weights: list[float], tolerance: float = 1e-4, ma
     """The multipliers of `rate_column` whose expected totals match `weights`.
 
     The domain of the largest weight is to keep the tokens it has, and the others
-    follow in proportion, but none beyond what it has.  Each step is one aggregation over `rows`: it
+    follow in proportion: rates above 1 raise a domain that is short.  Each step is one aggregation over `rows`: it
     gives the totals at the current rates, and how they answer to each multiplier.
     A gradient step scaled by that answer moves all rates at once; projecting
     them onto 0 and above is part of the rate itself.
@@ -128,7 +128,7 @@ def fit_rates(rows: DataFrame, weights: list[float], tolerance: float = 1e-4, ma
         totals = np.array([x or 0.0 for x in got["totals"]])
         if target is None:
             largest = weights.argmax()
-            target = np.minimum(weights * totals[largest] / weights[largest], totals)
+            target = weights * totals[largest] / weights[largest]
         gap = target - totals
         if np.abs(gap).max() <= tolerance * max(target.sum(), 1):
             break

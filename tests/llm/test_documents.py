@@ -217,5 +217,13 @@ def test_mixed_tokens_match_the_weights(spark, no_docs):
     assert mix_documents(no_docs, table, [0.95, 0.05]).collect() == []
 
 
+def test_a_domain_short_of_its_share_is_raised(spark):
+    rows = [(i, " ".join(words(50) + (["moron"] * 3 if i % 10 == 0 else [])), int(i % 10 == 0)) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, domain int")
+    totals = mix_documents(table, table, [0.5, 0.5]).agg(
+        *(F.sum(F.col("n_tokens") * F.col("rate") * F.col("domains")[k]) for k in (0, 1))).first()
+    assert totals[1] / sum(totals) == pytest.approx(0.5, abs=0.001)
+
+
 def test_the_tokenizer_folder_is_a_setting():
     assert tokenizer_path("folder") == os.path.join("folder", "byte_bpe_50k.json")
