@@ -21,6 +21,8 @@ from seriesflow.llm.quality_model import fit_densities, score_column, text_stati
 from seriesflow.llm.quality_rules import judge_documents
 from seriesflow.llm.storage import stored
 from seriesflow.llm.url_rules import UrlRule, judge_urls
+from seriesflow.llm.whitening import whitened_components
+from seriesflow.llm.word_tokens import text_of_ids, token_ids
 
 URL_RULES = [
     UrlRule("org", "/", allow=True),
@@ -38,9 +40,9 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def tokenizer_path(folder: str | None = None) -> str:
-    """The byte-level tokenizer in `folder`, by default the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_path(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer file (by default the byte-level one) in `folder`, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,3 +110,19 @@ def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of every page."""
     return table(spark, data_dir, "pages").select("page_id", "url", visible_text(F.col("html")).alias("text"))
+
+
+def encoded_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of the ids of every document by the vocabulary with word ends, and of the text they decode to."""
+    path = tokenizer_path(name="word_bpe_49k.json")
+    ids = table(spark, data_dir, "documents").select("doc_id", token_ids(F.col("text").cast("string"), path).alias("ids"))
+    return ids.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(text_of_ids(F.col("ids"), path).cast("binary"), 256).alias("decoded_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four whitened components of most variance of every embedding."""
+    found = whitened_components(table(spark, data_dir, "embeddings"), "embedding", carry=["vec_id"])
+    return found.select("row.vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error")
