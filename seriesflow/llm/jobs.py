@@ -22,7 +22,7 @@ from seriesflow.llm.quality_rules import judge_documents
 from seriesflow.llm.storage import stored
 from seriesflow.llm.url_rules import UrlRule, judge_urls
 from seriesflow.llm.whitening import whitened_components
-from seriesflow.llm.word_tokens import text_of_ids, token_ids
+from seriesflow.llm.word_tokens import encode_documents
 
 URL_RULES = [
     UrlRule("org", "/", allow=True),
@@ -114,12 +114,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of the ids of every document by the vocabulary with word ends, and of the text they decode to."""
-    path = tokenizer_path(name="word_bpe_49k.json")
-    ids = table(spark, data_dir, "documents").select("doc_id", token_ids(F.col("text").cast("string"), path).alias("ids"))
-    return ids.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+    encoded = encode_documents(table(spark, data_dir, "documents"), tokenizer_path(name="word_bpe_49k.json"), ["doc_id"])
+    return encoded.select(
+        "document.doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(text_of_ids(F.col("ids"), path).cast("binary"), 256).alias("decoded_sha256"))
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

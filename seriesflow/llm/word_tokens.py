@@ -25,8 +25,9 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 CHARS_AT_ONCE = 1_000_000  # characters of text whose new words are looked up together
@@ -120,9 +121,9 @@ class MergeRules:
 
 
 class WordTokenizer:
-    """Encodes by the tokenizer file at `path`, remembering up to about `max_words` words."""
+    """Encodes by the tokenizer file at `path`, remembering up to about `max_known` chunks of text without a blank."""
 
-    def __init__(self, path: str, max_words: int = 1_000_000):
+    def __init__(self, path: str, max_known: int = 500_000):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         model = spec["model"]
@@ -139,7 +140,8 @@ class WordTokenizer:
         marks = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self.marks = re.compile("(" + "|".join(map(re.escape, sorted(marks, key=len, reverse=True))) + ")")
         self.mark_ids = {mark: struct.pack("<i", i) for mark, i in marks.items()}
-        self.words, self.chunks, self.max_words = dict(self.mark_ids), {}, max_words
+        self.known: dict[str, bytes] = {}
+        self.max_known = max_known
         self.tokens = [""] * (max(*vocab.values(), *marks.values()) + 1)
         for token, i in chain(vocab.items(), marks.items()):
             self.tokens[i] = token
@@ -165,33 +167,35 @@ class WordTokenizer:
             ids.append(token)
             at = stop
 
-    def learn(self, words: list[str]) -> None:
-        """Encode new words, and remember them."""
+    def encode_words(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of each distinct word."""
         if not words:
-            return
+            return {}
         guesses = [self.guess(word) for word in words]
         ids = np.fromiter(chain.from_iterable(guesses), np.int64)
         ends = np.cumsum([len(guess) for guess in guesses])
         wrong = ~self.rules.whole[ids]
         wrong[:-1] |= ~self.rules.stay_apart(ids[:-1], ids[1:]) & ~np.isin(np.arange(1, len(ids)), ends)
         failed = np.add.reduceat(wrong, ends - np.diff(ends, prepend=0)) > 0
-        for word, guess, fails in zip(words, guesses, failed):
-            if fails:
-                guess = self.rules.merge([*map(self.inner.__getitem__, word[:-1]), self.final[word[-1]]])
-            self.words[word] = struct.pack(f"<{len(guess)}i", *guess)
+        for k in np.flatnonzero(failed):
+            word = words[k]
+            guesses[k] = self.rules.merge([*map(self.inner.__getitem__, word[:-1]), self.final[word[-1]]])
+        return {word: struct.pack(f"<{len(guess)}i", *guess) for word, guess in zip(words, guesses)}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers.
 
         No word holds a blank, so texts are cut there and each chunk is encoded once.
         """
-        if len(self.words) + len(self.chunks) > self.max_words:
-            self.words, self.chunks = dict(self.mark_ids), {}
-        cut = [text.replace("\n", " ").split(" ") for text in texts]
-        new = {chunk: self.split(chunk) for chunk in set(chain.from_iterable(cut)) - self.chunks.keys()}
-        self.learn(list(set(chain.from_iterable(new.values())) - self.words.keys()))
-        self.chunks |= {chunk: b"".join(map(self.words.__getitem__, words)) for chunk, words in new.items()}
-        return [b"".join(map(self.chunks.__getitem__, chunks)) for chunks in cut]
+        if len(self.known) > self.max_known:
+            self.known = {}
+        known, cut = self.known, [text.replace("\n", " ").split(" ") for text in texts]
+        new = {chunk: self.split(chunk) for chunk in set(chain.from_iterable(cut)) - known.keys()}
+        words = set(chain.from_iterable(new.values()))
+        ids = self.mark_ids | {word: known[word] for word in words if word in known and word.isascii()}
+        ids |= self.encode_words(list(words - ids.keys()))
+        known |= {chunk: b"".join(map(ids.__getitem__, own)) for chunk, own in new.items()}
+        return [b"".join(map(known.__getitem__, chunks)) for chunks in cut]
 
     def decode(self, ids: list[int]) -> str:
         """The tokens with a blank between them, as the file names no decoder."""
@@ -204,30 +208,37 @@ def load(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def slices(texts: pa.Array) -> Iterator[list[str]]:
-    """The texts in order, about CHARS_AT_ONCE characters at a time."""
+def slices(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
+    """(first row, texts) in order, about CHARS_AT_ONCE characters at a time."""
     own, size = [], 0
-    for text in texts:
+    for row, text in enumerate(texts, 1):
         own.append(text.as_py() or "")
         size += len(own[-1])
-        if size > CHARS_AT_ONCE:
-            yield own
+        if size > CHARS_AT_ONCE or row == len(texts):
+            yield row - len(own), own
             own, size = [], 0
-    yield own
 
 
-def token_ids(text: Column, tokenizer: str) -> Column:
-    """The ids of a text by the tokenizer file at path `tokenizer`, which all executors can read."""
+def encode_documents(docs: DataFrame, tokenizer: str, carry: list[str] | None = None) -> DataFrame:
+    """The columns `carry` of `docs` (all by default) as the struct `document`, ids, and decoded, the text they stand for.
 
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        encoded = [ids for own in slices(texts) for ids in load(tokenizer).encode(own)]
-        bounds = np.cumsum([0, *(len(ids) // 4 for ids in encoded)])
-        values = np.frombuffer(b"".join(encoded), "<i4")
-        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values, pa.int32()))
+    All executors can read the tokenizer file at path `tokenizer`.
+    """
+    rows = docs.select(F.struct(*(carry or docs.columns)).alias("document"), F.col("text").cast("string").alias("text"))
+    names = ["document", "ids", "decoded"]
 
-    # Spark then never runs it twice where both the ids and what is made of them are used.
-    return encode.asNondeterministic()(text)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = load(tokenizer)
+        for batch in batches:
+            for row, texts in slices(batch["text"]):
+                ids = [np.frombuffer(own, "<i4") for own in coder.encode(texts)]
+                decoded = pa.array([coder.decode(own.tolist()) for own in ids], pa.string())
+                yield pa.RecordBatch.from_arrays(
+                    [batch["document"].slice(row, len(texts)), pa.array(ids, pa.list_(pa.int32())), decoded], names)
+
+    schema = T.StructType([rows.schema["document"], T.StructField("ids", T.ArrayType(T.IntegerType())),
+                           T.StructField("decoded", T.StringType())])
+    return rows.mapInArrow(encode, schema)
 
 
 def text_of_ids(ids: Column, tokenizer: str) -> Column:

@@ -14,7 +14,7 @@ from seriesflow.llm.jobs import encoded_texts, tokenizer_path, whitened_embeddin
 from seriesflow.llm.singular_vectors import right_singular
 from seriesflow.llm.spelling import letter_runs, spelling_variants
 from seriesflow.llm.whitening import whitened_components
-from seriesflow.llm.word_tokens import WordTokenizer, text_of_ids, token_ids
+from seriesflow.llm.word_tokens import WordTokenizer, encode_documents, text_of_ids
 
 WORD_ENDS = "word_bpe_49k.json"
 rng = random.Random(11)
@@ -34,12 +34,13 @@ def test_ids_and_decoded_texts_equal_the_library_s(spark, library):
     rows = [(i, text, "extra") for i, text in enumerate(TEXTS + TEXTS[:20])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string")
     path = tokenizer_path(name=WORD_ENDS)
-    encoded = docs.select("doc_id", "text", token_ids(F.col("text"), path).alias("own"))
-    for row in encoded.withColumn("decoded", text_of_ids(F.col("own"), path)).collect():
-        wanted = library.encode(row.text or "", add_special_tokens=False).ids
-        assert row.own == wanted
-        assert row.decoded == library.decode(wanted, skip_special_tokens=False)
-    assert docs.limit(0).select(token_ids(F.col("text"), path)).collect() == []
+    encoded = encode_documents(docs, path).withColumn("again", text_of_ids(F.col("ids"), path)).collect()
+    assert len(encoded) == len(rows)
+    for row in encoded:
+        wanted = library.encode(row.document.text or "", add_special_tokens=False).ids
+        assert row.ids == wanted and row.document.ids == "extra"
+        assert row.decoded == row.again == library.decode(wanted, skip_special_tokens=False)
+    assert encode_documents(docs.limit(0), path).collect() == []
 
 
 def test_every_character_is_encoded_as_the_library_does(library):
