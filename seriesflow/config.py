@@ -51,15 +51,15 @@ SPREAD_COLUMN = "ir_usd_jpy"
 # Feature set of the three-feature least-squares model.
 FEATURES_A = ["return_usdjpy_lag1", "return_usdjpy_lag2", "return_usdjpy_lag3"]
 # The nine return series used by the wider models (no nzdusd).
-_MODEL_RETURNS = [
+MODEL_RETURNS = [
     "return_usdjpy", "return_eurusd", "return_gbpusd", "return_audusd",
     "return_oil", "return_ir_jpy", "return_ir_usd", "return_stock_us",
     "return_stock_jp",
 ]
 # 27 features: lags 1..3 of each of the nine.
-FEATURES_B = [f"{c}_lag{k}" for c in _MODEL_RETURNS for k in LAGS]
+FEATURES_B = [f"{c}_lag{k}" for c in MODEL_RETURNS for k in LAGS]
 # 9 features: lag 1 of each of the nine.
-FEATURES_C = [f"{c}_lag1" for c in _MODEL_RETURNS]
+FEATURES_C = [f"{c}_lag1" for c in MODEL_RETURNS]
 
 # Scatter pairs studied on the scaled train frame: name -> (x, y).
 PAIRS = {

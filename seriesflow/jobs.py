@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from seriesflow.config import FEATURE_COLUMNS, PAIRS, SPREAD_COLUMN, TARGET_RETURN, StudyParams
 from seriesflow.operators import backtest as bt
-from seriesflow.operators import explore, panel
+from seriesflow.operators import crossover_results, explore, panel
 from seriesflow.operators import universe as uni
 from seriesflow.operators.pairs import pair_correlation_top
 from seriesflow.plans.incremental import IncrementalUpsert
 from seriesflow.plans.study import Study
 from seriesflow.streaming.observations import ObservationUpsertStream, single_file_source
+from seriesflow.streaming.signals import SignalStream
 from seriesflow.streaming.ticks import TickBarStream
 
 
@@ -58,6 +59,11 @@ def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return Study(spark, data_dir).coverage()
 
 
+def observation_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value a series date has had, and from when to when it was the current one."""
+    return Study(spark, data_dir).history()
+
+
 def tick_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily open/high/low/close/count bars of the intraday tick series."""
     return Study(spark, data_dir).tick_bars()
@@ -84,6 +90,11 @@ def panel_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     return Study(spark, data_dir).panel()
 
 
+def panel_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many dates each panel series costs the complete panel."""
+    return panel.panel_losses(Study(spark, data_dir).panel_outer())
+
+
 def usdjpy_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dollar-yen level on every complete panel date."""
     return panel.usdjpy_level(Study(spark, data_dir).panel())
@@ -333,6 +344,20 @@ def observation_upsert_incremental(spark: SparkSession, data_dir: str) -> DataFr
     return job.run(max_loads=64)
 
 
+def load_withdrawal(spark: SparkSession, data_dir: str, load_ids: list[int] | None = None) -> DataFrame:
+    """Withdraw loads from a keyed clean table of their own, and report every series date this affects.
+
+    By default it is the complete load that started last.
+    """
+    s = Study(spark, data_dir)
+    job = IncrementalUpsert(spark, s.raw, f"{s.state_root}/withdrawal", s.params.span_start, s.params.span_end)
+    if load_ids is None:
+        latest = s.raw.loads.where("status = 'complete'").orderBy(F.desc("started_at"), F.desc("load_id"))
+        load_ids = [row.load_id for row in latest.select("load_id").limit(1).collect()]
+    job.run(max_loads=64)
+    return job.withdraw(load_ids)
+
+
 def observation_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed clean table maintained from the observation stream."""
     s = Study(spark, data_dir)
@@ -351,6 +376,15 @@ def universe_returns_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.returns_table()
 
 
+def sma_signal_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per price series and setting, the position to hold into the next date, maintained from the observation stream."""
+    s = Study(spark, data_dir)
+    job = SignalStream(spark, data_dir, f"{s.state_root}/stream_signals", returns=True,
+                       span_start=s.params.span_start, span_end=s.params.span_end)
+    job.run(*single_file_source(data_dir))
+    return job.derived_table()
+
+
 def tick_daily_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily tick bars from the stream, counting ticks that arrive in time."""
     s = Study(spark, data_dir)
@@ -445,8 +479,33 @@ def universe_sma_top(spark: SparkSession, data_dir: str) -> DataFrame:
     return uni.sma_top(Study(spark, data_dir).universe_sma_summary())
 
 
+def universe_prices_usd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every daily price in US dollars, by the latest exchange rate on its date."""
+    return Study(spark, data_dir).universe_prices_usd()
+
+
+def universe_cross_asset_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series: how well the panel's latest returns forecast its next move, and what trading that gives."""
+    return Study(spark, data_dir).universe_cross_asset()
+
+
+def universe_sma_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trade of the crossover back-tests, with its opening, closing and result."""
+    return Study(spark, data_dir).universe_sma_trades()
+
+
+def universe_sma_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per setting: daily return, running result and drawdown of an equal-weight portfolio of all price series."""
+    return crossover_results.portfolio(Study(spark, data_dir).universe_sma_curves())
+
+
+def universe_sma_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series and year: the setting that earlier years favour, its result, and the best one in hindsight."""
+    return crossover_results.walk_forward(Study(spark, data_dir).universe_sma_curves())
+
+
 __all__ = [name for name in dir() if not name.startswith("_")
            and name not in {"DataFrame", "SparkSession", "F", "Study", "bt", "explore",
                             "panel", "uni", "FEATURE_COLUMNS", "PAIRS", "SPREAD_COLUMN",
                             "TARGET_RETURN", "annotations", "IncrementalUpsert", "pair_correlation_top",
-                            "ObservationUpsertStream", "single_file_source", "TickBarStream"}]
+                            "crossover_results", "ObservationUpsertStream", "single_file_source", "SignalStream", "TickBarStream"}]

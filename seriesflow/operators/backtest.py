@@ -102,6 +102,8 @@ def read_settings(configs: DataFrame) -> list[tuple]:
 
 
 def _settings_column(settings: list[tuple]):
+    if not settings:
+        return F.array().cast("array<struct<config_id:bigint,short_window:int,long_window:int,timing:string>>")
     return F.array(*[
         F.struct(F.lit(c).cast("bigint").alias("config_id"),
                  F.lit(s).cast("int").alias("short_window"),
@@ -114,20 +116,25 @@ def sma_backtests(frame: DataFrame, settings: list[tuple], price: str = "price",
                   keys: list[str] | None = None) -> DataFrame:
     """Per-date back-test rows of every setting (config_id, short, long, timing).
 
-    Output: keys, config_id, timing, dt, price, sma_short, sma_long,
-    signal_position, held_position, base, sma_pl, cum_base, cum_sma_pl.
+    Output: keys, config_id, timing, prev_dt, prev_price, dt, price, sma_short, sma_long,
+    signal_position, held_position, base, sma_pl, cum_base, cum_sma_pl.  A setting whose
+    long window exceeds the dates of a series has no rows, and no settings give an empty table.
     """
     keys = keys or []
-    if not settings:
-        raise ValueError("no back-test settings")
+    # A series has at most one row per day, so longer windows than MAX_WINDOW (over 270 years) are never full.
+    usable = [setting for setting in settings if setting[2] <= MAX_WINDOW]
+    if not usable:
+        usable, frame = [(0, 1, 2, SHIFT_POSITION)], frame.limit(0)
+    settings = usable
     windows = sorted({s for _, s, _, _ in settings} | {lo for _, _, lo, _ in settings})
-    if windows[0] < 1 or windows[-1] > MAX_WINDOW:
-        raise ValueError(f"window lengths must lie in 1..{MAX_WINDOW}")
+    if windows[0] < 1:
+        raise ValueError("window lengths start at 1")
     w = _w(keys)
     sums = rolling_sums(price, windows, w)
     sum_cols = [sums[n].alias(f"sum_{n}") for n in windows]
     base = (F.col(price) - F.lag(price).over(w)).alias("base")
-    pre = frame.select(*keys, "dt", F.col(price).alias("price"), base,
+    pre = frame.select(*keys, "dt", F.col(price).alias("price"), base, F.lag("dt").over(w).alias("prev_dt"),
+                       F.lag(price).over(w).alias("prev_price"),
                        price_scale(price, w).alias("scale"), *sum_cols)
 
     def pick(width_col: str):
@@ -139,7 +146,7 @@ def sma_backtests(frame: DataFrame, settings: list[tuple], price: str = "price",
 
     rows = pre.withColumn("cfg", F.explode(_settings_column(settings))).select(
         *keys, "cfg.config_id", "cfg.timing", "cfg.short_window", "cfg.long_window",
-        "dt", "price", "base", "scale",
+        "prev_dt", "prev_price", "dt", "price", "base", "scale",
         pick("cfg.short_window").alias("sum_short"),
         pick("cfg.long_window").alias("sum_long"))
     rows = rows.filter(F.col("sum_long").isNotNull())
@@ -149,7 +156,7 @@ def sma_backtests(frame: DataFrame, settings: list[tuple], price: str = "price",
     above = (F.col("sum_short") * F.col("long_window").cast(width)
              > F.col("sum_long") * F.col("short_window").cast(width))
     rows = rows.select(
-        *keys, "config_id", "timing", "dt", "price", "base",
+        *keys, "config_id", "timing", "prev_dt", "prev_price", "dt", "price", "base",
         ((F.col("sum_short") / F.col("short_window")).cast("double") / F.col("scale")).alias("sma_short"),
         ((F.col("sum_long") / F.col("long_window")).cast("double") / F.col("scale")).alias("sma_long"),
         F.when(above, 1).otherwise(-1).alias("signal_position"),
@@ -162,7 +169,7 @@ def sma_backtests(frame: DataFrame, settings: list[tuple], price: str = "price",
     rows = rows.withColumn("sma_pl", F.col("held_position") * F.col("base"))
     running = w2.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return rows.select(
-        *keys, "config_id", "timing", "dt", "price", "sma_short", "sma_long",
+        *keys, "config_id", "timing", "prev_dt", "prev_price", "dt", "price", "sma_short", "sma_long",
         F.col("signal_position").cast("int").alias("signal_position"), "held_position",
         "base", "sma_pl",
         F.sum("base").over(running).alias("cum_base"),

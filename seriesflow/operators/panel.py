@@ -34,6 +34,18 @@ def panel_complete(outer: DataFrame, columns: list[str] = PANEL_COLUMNS) -> Data
     return outer.na.drop("any", subset=columns)
 
 
+def panel_losses(outer: DataFrame, columns: list[str] = PANEL_COLUMNS) -> DataFrame:
+    """Per column: dates with a value, dates without one, and dates on which it alone has none.
+
+    Filling in the last kind would bring those dates back into the complete panel.
+    """
+    missing = sum(F.col(c).isNull().cast("int") for c in columns)
+    counts = [F.struct(
+        F.lit(c).alias("column_name"), F.count(c).alias("dates"), F.count_if(F.col(c).isNull()).alias("missing_dates"),
+        F.count_if(F.col(c).isNull() & (missing == 1)).alias("sole_missing_dates")) for c in columns]
+    return outer.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+
+
 def cross_rate(panel: DataFrame) -> DataFrame:
     """Euro-yen from euro-dollar and dollar-yen: EURJPY = EURUSD * USDJPY."""
     return panel.select("dt", "fx_eurusd", "fx_usdjpy",
@@ -69,3 +81,7 @@ PANEL_COMPLETE_SQL = "WITH" + PANEL_CTE + "\nSELECT * FROM panel"
 CROSS_RATE_SQL = "WITH" + PANEL_CTE + """
 SELECT dt, fx_eurusd, fx_usdjpy, fx_eurusd * fx_usdjpy AS fx_eurjpy FROM panel"""
 USDJPY_LEVEL_SQL = "WITH" + PANEL_CTE + "\nSELECT dt, fx_usdjpy FROM panel"
+PANEL_LOSSES_SQL = "WITH" + PANEL_CTE + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS dates, count(*) - count({c}) AS missing_dates, "
+    f"count(*) FILTER (WHERE {c} IS NULL AND {' AND '.join(f'{o} IS NOT NULL' for o in PANEL_COLUMNS if o != c)}) "
+    "AS sole_missing_dates FROM outer_panel" for c in PANEL_COLUMNS)

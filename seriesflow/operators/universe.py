@@ -400,7 +400,7 @@ SELECT p.series_code, p.column_name AS panel_column, coalesce(a.common, 0) AS co
        CASE WHEN a.common >= 60 AND a.sx > 0 AND a.sy > 0 THEN a.c END AS corr
 FROM pairs p LEFT JOIN agg a ON a.series_code = p.series_code AND a.p_code = p.p_code"""
 
-_UNIVERSE_SMA_CTE = "WITH" + JUDGED_CTE + """,
+UNIVERSE_SMA_CTE = "WITH" + JUDGED_CTE + """,
 price_rows AS (
   SELECT k.series_code, k.dt, k.value AS price
   FROM clean k JOIN series_catalog c ON c.series_code = k.series_code WHERE c.kind = 'price'
@@ -417,19 +417,19 @@ summary AS (
   ON a.series_code = g.series_code AND a.config_id = g.config_id
 )"""
 
-UNIVERSE_SMA_CURVES_SQL = _UNIVERSE_SMA_CTE + """
+UNIVERSE_SMA_CURVES_SQL = UNIVERSE_SMA_CTE + """
 SELECT series_code, config_id, dt, price, sma_short, sma_long, held_position, base, sma_pl,
        cum_sma_pl FROM curves"""
 
-UNIVERSE_SMA_SUMMARY_SQL = _UNIVERSE_SMA_CTE + "\nSELECT * FROM summary"
+UNIVERSE_SMA_SUMMARY_SQL = UNIVERSE_SMA_CTE + "\nSELECT * FROM summary"
 
-UNIVERSE_SMA_BY_YEAR_SQL = _UNIVERSE_SMA_CTE + """
+UNIVERSE_SMA_BY_YEAR_SQL = UNIVERSE_SMA_CTE + """
 SELECT series_code, config_id, CAST(year(dt) AS INTEGER) AS year, count(*) AS rows,
        sum(base) AS base_pl, sum(sma_pl) AS sma_pl,
        avg(CASE WHEN held_position = 1 THEN 1.0 ELSE 0.0 END) AS long_share
 FROM curves GROUP BY series_code, config_id, year(dt)"""
 
-UNIVERSE_SMA_TOP_SQL = _UNIVERSE_SMA_CTE + """
+UNIVERSE_SMA_TOP_SQL = UNIVERSE_SMA_CTE + """
 SELECT config_id, CAST(rank AS INTEGER) AS rank, series_code, final_sma_pl FROM (
   SELECT config_id, series_code, final_sma_pl,
          row_number() OVER (PARTITION BY config_id ORDER BY final_sma_pl DESC, series_code) AS rank

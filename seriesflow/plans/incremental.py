@@ -8,6 +8,10 @@ keyed table.  Only then are the loads recorded as applied, together with that
 version, and readers take the last recorded one.  A run that stops anywhere
 before that is repeated on restart, which changes nothing.  A load that is not
 complete stays pending until it is.
+
+Faulty loads can be withdrawn.  The change table keeps every load's own winner of a
+series date, so the runner-up takes the place of a withdrawn row; other dates keep
+their rows.  Withdrawn loads are recorded, and no later run applies them.
 """
 
 from __future__ import annotations
@@ -23,6 +27,9 @@ from seriesflow.plans import keyed
 from seriesflow.sources.tables import RawTables
 
 APPLIED_SCHEMA = "load_id bigint, started_at timestamp, version bigint, applied_at timestamp"
+WITHDRAWN_SCHEMA = "load_id bigint, version bigint"
+REPLACED_SCHEMA = ("series_code string, dt date, old_load_id bigint, old_value double, new_load_id bigint, "
+                   "new_value double, new_loaded_at timestamp, version bigint")
 
 
 class IncrementalUpsert:
@@ -52,14 +59,19 @@ class IncrementalUpsert:
 
     def version(self) -> int:
         """The last recorded version of the table; 0 before the first."""
-        return self.applied().agg(F.max("version")).first()[0] or 0
+        versions = self.applied().select("version").unionByName(self.withdrawn().select("version"))
+        return versions.agg(F.max("version")).first()[0] or 0
 
     def applied(self) -> DataFrame:
         return keyed.read_or_empty(self.spark, self.applied_path, APPLIED_SCHEMA)
 
+    def withdrawn(self) -> DataFrame:
+        """Loads that were taken back, with the version of the table that first lacks them."""
+        return keyed.read_or_empty(self.spark, f"{self.root}/withdrawn_loads", WITHDRAWN_SCHEMA)
+
     def pending(self, limit: int) -> list:
         """The next `limit` complete loads not yet applied, in application order."""
-        done = self.applied().select("load_id")
+        done = self.applied().select("load_id").unionByName(self.withdrawn().select("load_id"))
         rows = (self.raw.loads.filter(F.col("status") == "complete").join(done, "load_id", "left_anti")
                 .orderBy("started_at", "load_id")
                 .select("load_id", "started_at").limit(limit).collect())
@@ -86,10 +98,52 @@ class IncrementalUpsert:
 
     def compact(self) -> DataFrame:
         """The keyed table that all changes so far give."""
+        return keyed.compact(self.changes())
+
+    def changes(self) -> DataFrame:
+        """Each applied load's own winner per series date, without withdrawn loads."""
         changes = keyed.read_or_empty(
             self.spark, self.changes_path,
             "code string, dt date, loaded_at timestamp, num double, load_id bigint")
-        return keyed.compact(changes)
+        return changes.join(self.withdrawn(), "load_id", "left_anti")
+
+    def withdraw(self, load_ids: list[int]) -> DataFrame:
+        """Take loads back out of the table, and report each series date whose row came from one of them.
+
+        The report has the old row's load and value, and those of the row that took
+        its place, NULL if the date is gone.  Loads withdrawn before are not
+        withdrawn again; their part of the report is as it was.
+        """
+        done = {row.load_id for row in self.withdrawn().where(F.col("load_id").isin(load_ids)).collect()}
+        faulty = sorted(set(load_ids) - done)
+        if faulty:
+            self._withdraw(faulty)
+        recorded = self.withdrawn().where(F.col("load_id").isin(load_ids)).withColumnRenamed("load_id", "old_load_id")
+        return self._replaced().join(F.broadcast(recorded), ["old_load_id", "version"], "left_semi").select(
+            "series_code", "dt", "old_load_id", "old_value", "new_load_id", "new_value")
+
+    def _replaced(self) -> DataFrame:
+        return keyed.read_or_empty(self.spark, f"{self.root}/replaced_rows", REPLACED_SCHEMA)
+
+    def _withdraw(self, faulty: list[int]) -> None:
+        """Write the replaced rows and the next version of the table; recording the loads makes both count."""
+        version, from_faulty = self.version() + 1, F.col("load_id").isin(faulty)
+        table = self.table()
+        old = table.where(from_faulty).select(
+            "series_code", "dt", F.col("load_id").alias("old_load_id"), F.col("value").alias("old_value"))
+        others = self.changes().where(~from_faulty).withColumn("series_code", F.col("code")).join(
+            old, ["series_code", "dt"], "left_semi")
+        new = keyed.compact(others).select(
+            "series_code", "dt", F.col("load_id").alias("new_load_id"), F.col("value").alias("new_value"),
+            F.col("loaded_at").alias("new_loaded_at"))
+        replaced = old.join(new, ["series_code", "dt"], "left").withColumn("version", F.lit(version).cast("bigint"))
+        keyed.write_partitions(replaced, f"{self.root}/replaced_rows", "version")
+        runners_up = self._replaced().where((F.col("version") == version) & F.col("new_load_id").isNotNull()).select(
+            "series_code", "dt", F.col("new_value").alias("value"), F.col("new_load_id").alias("load_id"),
+            F.col("new_loaded_at").alias("loaded_at"))
+        table.where(~from_faulty).unionByName(runners_up).write.mode("overwrite").parquet(self.table_path(version))
+        self.spark.createDataFrame([(load, version) for load in faulty], WITHDRAWN_SCHEMA).coalesce(1).write.mode(
+            "append").parquet(f"{self.root}/withdrawn_loads")
 
     def table(self) -> DataFrame:
         return keyed.read_or_empty(
@@ -108,3 +162,16 @@ class IncrementalUpsert:
                 break
             runs += 1
         return self.table()
+
+
+LAST_LOAD_WITHDRAWN_SQL = "WITH" + cleaning.JUDGED_CTE + """,
+faulty AS (
+  SELECT load_id FROM loads WHERE status = 'complete' ORDER BY started_at DESC, load_id DESC LIMIT 1
+),
+others AS (
+  SELECT code, dt, load_id, num FROM accepted WHERE load_id NOT IN (SELECT load_id FROM faulty)
+  QUALIFY row_number() OVER (PARTITION BY code, dt ORDER BY loaded_at DESC, load_id DESC, num DESC) = 1
+)
+SELECT c.series_code, c.dt, c.load_id AS old_load_id, c.value AS old_value, o.load_id AS new_load_id, o.num AS new_value
+FROM clean c LEFT JOIN others o ON o.code = c.series_code AND o.dt = c.dt
+WHERE c.load_id IN (SELECT load_id FROM faulty)"""

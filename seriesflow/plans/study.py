@@ -20,13 +20,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seriesflow.config import (
-    FEATURE_COLUMNS, FEATURES_A, FEATURES_B, FEATURES_C, MODELS, PANEL_COLUMNS,
+    FEATURE_COLUMNS, FEATURES_A, FEATURES_B, FEATURES_C, MODEL_RETURNS, MODELS, PANEL_COLUMNS,
     SPREAD_COLUMN, STRATEGIES, TARGET_PRICE, TARGET_RETURN, StudyParams,
 )
 from seriesflow.functions.values import in_utc_dates
 from seriesflow.operators import backtest as bt
 from seriesflow.operators import classifiers as clf
-from seriesflow.operators import cleaning, explore, features, linear, panel, quality, ticks
+from seriesflow.operators import (
+    cleaning, cross_asset, crossover_results, currencies, explore, features, history, linear, panel, quality, ticks,
+)
 from seriesflow.operators import universe as uni
 from seriesflow.operators.common import to_long
 from seriesflow.plans.stages import StageStore, fingerprint, input_files, shared_work_dir
@@ -91,6 +93,12 @@ class Study:
     def tick_hourly_bars(self) -> DataFrame:
         return ticks.tick_hourly_bars(self.accepted_ticks())
 
+    def history(self) -> DataFrame:
+        """Every value a series date has had and when it was current, written partitioned by year of dt."""
+        t = self.store.table("observation_history", lambda: history.observation_history(
+            self.accepted("daily"), self.raw.loads).withColumn("year", F.year("dt")), partition_by=["year"])
+        return t.select(*history.HISTORY_COLUMNS)
+
     def late_arrivals(self) -> DataFrame:
         rows = cleaning.complete_load_rows(self.raw.observations, self.raw.loads)
         return quality.late_arrival_report(rows, self.raw.catalog)
@@ -475,6 +483,20 @@ class Study:
                 "series_code", "config_id", "rows", "final_base", "final_sma_pl", "long_share"))
 
 
+    def universe_sma_trades(self) -> DataFrame:
+        """Every trade of the crossover back-tests, written."""
+        return self.store.table("universe_sma_trades", lambda: crossover_results.trades(self.universe_sma_curves()))
+
+    def universe_prices_usd(self) -> DataFrame:
+        return currencies.prices_usd(self.clean(), self.raw.catalog, self.params.span_end)
+
+    def universe_cross_asset(self) -> DataFrame:
+        """Direction forecasts of every series from the panel's latest returns, scored and traded."""
+        rows = self.store.table("cross_asset_rows", lambda: cross_asset.forecast_rows(
+            self.universe_returns(), self.returns(), MODEL_RETURNS, self.params.span_end))
+        k = len(MODEL_RETURNS)
+        return cross_asset.forecast_results(rows, cross_asset.direction_fits(rows, k), k)
+
     def universe_sma_by_year(self) -> DataFrame:
         """Crossover results per price series, setting and calendar year."""
         settings = bt.read_settings(self.raw.sma_configs)

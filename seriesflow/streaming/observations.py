@@ -18,6 +18,8 @@ that have become complete since the last step, and one more step after the
 stream catches loads that complete without new rows.  The returns table takes, per
 series, the rows of the latest step that touched it.  A series' rows are
 bounded by the days of the span, and so is that work per touched series.
+Subclasses keep other tables that follow from the clean dates of a series the same
+way (see `derive`).
 """
 
 from __future__ import annotations
@@ -50,6 +52,13 @@ def observation_stream(spark: SparkSession, source: str, base_path: str | None =
 class ObservationUpsertStream:
     """Streaming upsert into the keyed clean table under `root`."""
 
+    derived_name = "series_returns"
+    derived_schema = "series_code string, dt date, prev_dt date, value double, prev_value double, ret double"
+
+    def derive(self, clean: DataFrame) -> DataFrame:
+        """The rows that follow from the clean rows of some series."""
+        return universe_returns(clean, self._catalog())
+
     def __init__(self, spark: SparkSession, data_dir: str, root: str, returns: bool = False,
                  span_start: _dt.date = SPAN_START, span_end: _dt.date = SPAN_END):
         self.spark = spark
@@ -84,7 +93,7 @@ class ObservationUpsertStream:
         judged.unpersist()
 
     def update_returns(self, step: int, touched: DataFrame | None = None) -> None:
-        """Recompute the returns of `touched` series and of those that newly complete loads changed.
+        """Recompute what follows from `touched` series and from those that newly complete loads changed.
 
         The step is recorded last.  One that stopped before that is repeated, or the next takes over its loads.
         """
@@ -99,8 +108,9 @@ class ObservationUpsertStream:
             return
         series = self.changes().join(completed, "load_id", "left_semi").select(F.col("code").alias("series_code"))
         series = (series if touched is None else series.unionByName(touched)).distinct()
-        rets = universe_returns(self.table().join(series, "series_code", "left_semi"), self._catalog())
-        keyed.write_partitions(rets.withColumn("step", F.lit(step).cast("bigint")), f"{self.root}/series_returns", "step")
+        derived = self.derive(self.table(series))
+        keyed.write_partitions(
+            derived.withColumn("step", F.lit(step).cast("bigint")), f"{self.root}/{self.derived_name}", "step")
         self.spark.range(step, step + 1, 1, 1).select(F.col("id").alias("step")).write.mode("append").parquet(
             f"{self.root}/returns_steps")
 
@@ -124,9 +134,11 @@ class ObservationUpsertStream:
     def changes(self) -> DataFrame:
         return keyed.read_or_empty(self.spark, f"{self.root}/changes", CHANGES_SCHEMA)
 
-    def table(self) -> DataFrame:
-        """Keyed clean table: winners over changes of complete loads."""
+    def table(self, series: DataFrame | None = None) -> DataFrame:
+        """Keyed clean table, of all series or those in `series`: winners over changes of complete loads."""
         changes = self.changes().join(self._complete_loads(), "load_id", "left_semi")
+        if series is not None:
+            changes = changes.join(series, F.col("code") == F.col("series_code"), "left_semi")
         return keyed.compact(changes).select(*cleaning.CLEAN_COLUMNS)
 
     def quarantined(self) -> DataFrame:
@@ -137,15 +149,16 @@ class ObservationUpsertStream:
         return q.join(self._complete_loads(), "load_id", "left_semi").select(
             *cleaning.RAW_COLUMNS, "reason")
 
+    def derived_table(self) -> DataFrame:
+        """Per series, the rows written by the latest step that touched it."""
+        rows = keyed.read_or_empty(
+            self.spark, f"{self.root}/{self.derived_name}", f"{self.derived_schema}, step bigint")
+        latest = rows.groupBy("series_code").agg(F.max("step").alias("step"))
+        return rows.join(latest, ["series_code", "step"], "left_semi").drop("step")
+
     def returns_table(self) -> DataFrame:
-        """Per series, the returns written by the latest step that touched it."""
-        rets = keyed.read_or_empty(
-            self.spark, f"{self.root}/series_returns",
-            "series_code string, dt date, prev_dt date, value double, prev_value double, "
-            "ret double, step bigint")
-        latest = rets.groupBy("series_code").agg(F.max("step").alias("step"))
-        return rets.join(latest, ["series_code", "step"], "left_semi").select(
-            "series_code", "dt", "prev_dt", "value", "ret")
+        """The one-step returns of every series."""
+        return self.derived_table().select("series_code", "dt", "prev_dt", "value", "ret")
 
 
 def single_file_source(data_dir: str, name: str = "observations") -> tuple[str, str]:

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from seriesflow import jobs
 from seriesflow.operators import (
-    backtest, classifiers, cleaning, explore, features, linear, panel, quality, ticks, universe,
+    backtest, classifiers, cleaning, crossover_results, currencies, explore, features, history, linear, panel, quality,
+    signals, ticks, universe,
 )
+from seriesflow.plans import incremental
 from seriesflow.streaming import ticks as stream_ticks
 from tests.oracle import assert_same, duck
 
@@ -74,6 +76,14 @@ CASES = {
     "universe_sma_curves_summary_by_year": (jobs.universe_sma_curves_summary_by_year,
                                             universe.UNIVERSE_SMA_BY_YEAR_SQL),
     "universe_sma_top": (jobs.universe_sma_top, universe.UNIVERSE_SMA_TOP_SQL),
+    "observation_history": (jobs.observation_history, history.OBSERVATION_HISTORY_SQL),
+    "load_withdrawal": (jobs.load_withdrawal, incremental.LAST_LOAD_WITHDRAWN_SQL),
+    "sma_signal_stream": (jobs.sma_signal_stream, signals.LATEST_SIGNALS_SQL),
+    "panel_loss_report": (jobs.panel_loss_report, panel.PANEL_LOSSES_SQL),
+    "universe_prices_usd": (jobs.universe_prices_usd, currencies.PRICES_USD_SQL),
+    "universe_sma_trades": (jobs.universe_sma_trades, crossover_results.SMA_TRADES_SQL),
+    "universe_sma_portfolio": (jobs.universe_sma_portfolio, crossover_results.SMA_PORTFOLIO_SQL),
+    "universe_sma_walk_forward": (jobs.universe_sma_walk_forward, crossover_results.SMA_WALK_FORWARD_SQL),
 }
 
 # Cleaning and per-series jobs also run on the copy with nulls and repeats.
@@ -82,7 +92,9 @@ ODD_CASES = [
     "late_arrival_report", "revision_report", "load_change_impact", "series_coverage", "tick_daily_bars",
     "tick_hourly_bars", "panel_complete", "feature_frame", "scaler_stats", "universe_returns",
     "universe_direction_ols", "universe_histogram", "universe_sma_summary",
-    "universe_sma_curves_summary_by_year",
+    "universe_sma_curves_summary_by_year", "observation_history", "panel_loss_report", "universe_prices_usd",
+    "universe_sma_trades", "universe_sma_portfolio", "universe_sma_walk_forward",
+    "load_withdrawal", "sma_signal_stream",
 ]
 
 

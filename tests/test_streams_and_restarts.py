@@ -9,11 +9,12 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from seriesflow.operators import cleaning, universe
+from seriesflow.operators import cleaning, signals, universe
 from seriesflow.plans.incremental import IncrementalUpsert
 from seriesflow.sources.tables import RawTables
 from seriesflow.streaming import ticks as stream_ticks
 from seriesflow.streaming.observations import ObservationUpsertStream
+from seriesflow.streaming.signals import SignalStream
 from seriesflow.streaming.ticks import TickBarStream
 from tests.oracle import assert_same, duck
 
@@ -133,3 +134,44 @@ def test_a_stop_before_recording_and_a_late_completion_lose_nothing(spark, tiny_
         stopped.run()
     IncrementalUpsert(spark, before, root).run()
     assert_same(IncrementalUpsert(spark, raw, root).run(), duck(tiny_dir, cleaning.CLEAN_OBSERVATIONS_SQL))
+
+
+def test_signals_follow_late_files_and_restarts(spark, tiny_dir, arrival_files):
+    folder, files = arrival_files
+    landing, root = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="signals-")
+    _land(folder, files[:3], landing)
+    early = SignalStream(spark, tiny_dir, root, returns=True)
+    early.run(landing, max_files_per_trigger=1)
+    before = {(r.series_code, r.config_id): r.dt for r in early.derived_table().collect()}
+    _land(folder, files[3:], landing)
+    again = SignalStream(spark, tiny_dir, root, returns=True)
+    again.run(landing, max_files_per_trigger=2)
+    assert_same(again.derived_table(), duck(tiny_dir, signals.LATEST_SIGNALS_SQL))
+    assert any(r.dt > before.get((r.series_code, r.config_id), r.dt) for r in again.derived_table().collect())
+
+
+def test_withdrawn_loads_stay_out_and_runners_up_return(spark, odd_dir, monkeypatch):
+    raw = RawTables.read(spark, odd_dir)
+    root = tempfile.mkdtemp(prefix="withdrawal-")
+    job = IncrementalUpsert(spark, raw, root)
+    ids = [r.load_id for r in raw.loads.filter("status = 'complete'").orderBy("started_at", "load_id").collect()]
+    before = {(r.series_code, r.dt): r for r in job.run().collect()}
+
+    def without(loads):
+        listed = ", ".join(map(str, loads))
+        return duck(odd_dir, cleaning.CLEAN_OBSERVATIONS_SQL.replace(
+            "status = 'complete'", f"status = 'complete' AND load_id NOT IN ({listed})"))
+
+    stopped = IncrementalUpsert(spark, raw, root)
+    monkeypatch.setattr(stopped, "table_path", lambda version: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        stopped.withdraw(ids[:1])
+    assert {(r.series_code, r.dt): r for r in job.table().collect()} == before
+    report = job.withdraw(ids[-1:]).collect()
+    assert_same(job.table(), without(ids[-1:]))
+    assert {(r.series_code, r.dt) for r in report} == {key for key, r in before.items() if r.load_id == ids[-1]}
+    assert sorted(map(str, IncrementalUpsert(spark, raw, root).withdraw(ids[-1:]).collect())) == sorted(map(str, report))
+    # A second withdrawal may take back a row that replaced one of the first, and later runs apply neither load.
+    job.withdraw([ids[0], ids[-1]])
+    assert_same(job.run(), without([ids[0], ids[-1]]))
+    assert_same(job.compact().select(*cleaning.CLEAN_COLUMNS), without([ids[0], ids[-1]]))
