@@ -90,10 +90,13 @@ class StudyParams:
     forest_trees: int = 100
     mlp_activations: tuple = ("logistic", "tanh")
     mlp_hidden_layers: tuple = ((50, 100, 50), (100, 50, 50), (100, 50, 100))
-    mlp_max_iter: int = 10000
+    # From about 200 steps on, the networks only learn the train rows by heart and line searches start to fail.
+    mlp_max_iter: int = 200
     mlp_tol: float = 1e-4
     tree_max_bins: int = 256
     cv_parallelism: int = 8
+    lasso_penalties: tuple = (0.005, 0.01, 0.02, 0.05, 0.1)
+    first_test_year: int = 2019  # of the study that is refitted year by year
     extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     def key(self) -> str:

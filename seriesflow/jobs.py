@@ -18,6 +18,7 @@ from seriesflow.operators import universe as uni
 from seriesflow.operators.pairs import pair_correlation_top
 from seriesflow.plans.incremental import IncrementalUpsert
 from seriesflow.plans.study import Study
+from seriesflow.plans.walk_forward import walk_forward
 from seriesflow.streaming.observations import ObservationUpsertStream, single_file_source
 from seriesflow.streaming.signals import SignalStream
 from seriesflow.streaming.ticks import TickBarStream
@@ -226,6 +227,11 @@ def lasso_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return Study(spark, data_dir).score("lasso")
 
 
+def lasso_penalty_search(spark: SparkSession, data_dir: str, params: StudyParams | None = None) -> DataFrame:
+    """Cross-validated accuracy of each Lasso penalty (`lasso_penalties` of `params`), and the features it keeps."""
+    return Study(spark, data_dir, params).lasso_penalties()
+
+
 def cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stratified ordered five-fold assignment of the train rows."""
     return Study(spark, data_dir).folds()
@@ -290,6 +296,11 @@ def model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return Study(spark, data_dir).model_predictions()
 
 
+def next_move_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Direction of the dollar-yen return on the first date after the data, by each saved model."""
+    return Study(spark, data_dir).next_move()
+
+
 def score_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test accuracy of all six models."""
     return Study(spark, data_dir).scores()
@@ -336,6 +347,11 @@ def study_report(spark: SparkSession, data_dir: str, params: StudyParams | None
     return Study(spark, data_dir, params).report()
 
 
+def study_walk_forward(spark: SparkSession, data_dir: str, params: StudyParams | None = None) -> DataFrame:
+    """Every strategy in every test year, with all models refitted on the years before; `params` sets the first year."""
+    return walk_forward(Study(spark, data_dir, params))
+
+
 def observation_upsert_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed clean table after applying every load in order, resumable."""
     s = Study(spark, data_dir)
@@ -508,4 +524,4 @@ __all__ = [name for name in dir() if not name.startswith("_")
            and name not in {"DataFrame", "SparkSession", "F", "Study", "bt", "explore",
                             "panel", "uni", "FEATURE_COLUMNS", "PAIRS", "SPREAD_COLUMN",
                             "TARGET_RETURN", "annotations", "IncrementalUpsert", "pair_correlation_top",
-                            "crossover_results", "ObservationUpsertStream", "single_file_source", "SignalStream", "TickBarStream"}]
+                            "crossover_results", "ObservationUpsertStream", "single_file_source", "walk_forward", "SignalStream", "TickBarStream"}]

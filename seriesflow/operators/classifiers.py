@@ -26,7 +26,8 @@ from multiprocessing.pool import ThreadPool
 import numpy as np
 from pyspark.ml import Estimator
 from pyspark.ml.classification import (
-    DecisionTreeClassifier, MultilayerPerceptronClassifier, RandomForestClassifier,
+    DecisionTreeClassificationModel, DecisionTreeClassifier, MultilayerPerceptronClassificationModel,
+    MultilayerPerceptronClassifier, RandomForestClassificationModel, RandomForestClassifier,
 )
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -40,6 +41,10 @@ from seriesflow.operators.features import FEATURES_CTE
 
 LABEL_INDEX = "label_index"
 CLASSES = [-1.0, 1.0, 0.0]  # labels by class index; most data have no 0, and then it has no output
+SAVED_MODELS = {  # how to load the saved model of each name
+    "tree": DecisionTreeClassificationModel, "rf": RandomForestClassificationModel,
+    "nn": MultilayerPerceptronClassificationModel,
+}
 ROWS_PER_PARTITION = 200_000  # training rows per partition of the model frame
 
 
@@ -205,7 +210,7 @@ def initial_weights(layers: list[int], activation: str, seed: int = SEED) -> lis
 def mlp_estimator(max_iter: int, tol: float) -> MultilayerPerceptronClassifier:
     return MultilayerPerceptronClassifier(
         featuresCol="features", labelCol=LABEL_INDEX, seed=SEED, maxIter=max_iter,
-        tol=tol, solver="l-bfgs")
+        tol=tol, solver="l-bfgs", blockSize=1024)
 
 
 def mlp_param_maps(est: MultilayerPerceptronClassifier, candidates, n_features: int,
@@ -230,9 +235,12 @@ def best_index(metrics: list[float]) -> int:
 
 def class_predictions(model, frame: DataFrame) -> DataFrame:
     """(dt, split, label, prediction) with predictions mapped back to -1/0/1."""
-    out = model.transform(frame)
-    return out.select("dt", "split", "label",
-                      F.element_at(F.array(*map(F.lit, CLASSES)), (F.col("prediction") + 1).cast("int")).alias("prediction"))
+    return model.transform(frame).select("dt", "split", "label", predicted_label().alias("prediction"))
+
+
+def predicted_label():
+    """The label (-1, 0 or 1) of a class index in the column prediction."""
+    return F.element_at(F.array(*map(F.lit, CLASSES)), (F.col("prediction") + 1).cast("int"))
 
 
 def importances(model, features: list[str]) -> list[tuple[str, float]]:

@@ -48,6 +48,13 @@ def feature_frame(returns: DataFrame, keys: list[str] | None = None) -> DataFram
     return wide.na.drop("any", subset=FEATURE_COLUMNS)
 
 
+def next_date_features(returns: DataFrame, columns: list[str]) -> DataFrame:
+    """(as_of, <column>_lag1..3) of the date after the last one of `returns`, which has no row yet."""
+    w = Window.orderBy("dt")
+    lags = [F.lag(c, k - 1).over(w).alias(f"{c}_lag{k}") for c in columns for k in LAGS]
+    return returns.select(F.col("dt").alias("as_of"), *lags).orderBy(F.desc("as_of")).limit(1)
+
+
 def chrono_split(features: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """(keys, dt, split): the latest ceil(n/5) dates are 'test', the rest 'train'."""
     keys = keys or []

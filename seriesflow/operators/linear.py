@@ -29,14 +29,22 @@ def _pairs(names: list[str]):
             yield a, b
 
 
-def gram_sums(df: DataFrame, features: list[str], label: str = "label") -> dict:
-    """Sums of products of every pair of (intercept, features, label)."""
+def product_sums(features: list[str], label: str = "label") -> list:
+    """Aggregates that sum the products of every pair of (intercept, features, label)."""
     names = ["intercept", *features, label]
     col = {"intercept": F.lit(1.0), **{c: F.col(c) for c in features}, label: F.col(label)}
-    aggs = [F.sum(col[a] * col[b]).alias(f"{a}__{b}") for a, b in _pairs(names)]
-    row = df.agg(*aggs).first()
+    return [F.sum(col[a] * col[b]).alias(f"{a}__{b}") for a, b in _pairs(names)]
+
+
+def gram_sums(df: DataFrame, features: list[str], label: str = "label") -> dict:
+    """Sums of products of every pair of (intercept, features, label)."""
+    return sums_of_row(df.agg(*product_sums(features, label)).first(), features, label)
+
+
+def sums_of_row(row, features: list[str], label: str = "label") -> dict:
+    """The sums in a row of `product_sums`, by pair in either order."""
     sums = {}
-    for a, b in _pairs(names):
+    for a, b in _pairs(["intercept", *features, label]):
         v = row[f"{a}__{b}"]
         sums[(a, b)] = sums[(b, a)] = 0.0 if v is None else float(v)
     return sums
@@ -45,9 +53,7 @@ def gram_sums(df: DataFrame, features: list[str], label: str = "label") -> dict:
 def gram_matrix(df: DataFrame, features: list[str], label: str = "label") -> DataFrame:
     """Long form (row_term, col_term, value) of the cross-product sums."""
     names = ["intercept", *features, label]
-    col = {"intercept": F.lit(1.0), **{c: F.col(c) for c in features}, label: F.col(label)}
-    aggs = [F.sum(col[a] * col[b]).alias(f"{a}__{b}") for a, b in _pairs(names)]
-    one = df.agg(*aggs)
+    one = df.agg(*product_sums(features, label))
     entries = []
     for a, b in _pairs(names):
         entries.append(f"'{a}', '{b}', `{a}__{b}`")

@@ -31,6 +31,7 @@ from seriesflow.operators import (
 )
 from seriesflow.operators import universe as uni
 from seriesflow.operators.common import to_long
+from seriesflow.operators.penalty_search import penalty_search
 from seriesflow.plans.stages import StageStore, fingerprint, input_files, shared_work_dir
 from seriesflow.sources.tables import SCHEMAS, RawTables
 
@@ -269,11 +270,38 @@ class Study:
             imp = self.spark.createDataFrame(
                 [("tree", f, v) for f, v in clf.importances(cv.bestModel, FEATURES_C)],
                 "model string, feature string, importance double")
+            self._save(cv.bestModel, "tree")
             preds = self._predict(cv.bestModel, "tree")
             train.unpersist()
             return {"tree_grid": grid, "tree_importance": imp, "tree_predictions": preds}
         self._ensure(names, build)
 
+    def _save(self, model, name: str) -> None:
+        """Save a fitted model; the stage tables written after it mark it as complete."""
+        model.write().overwrite().save(self.store.path(f"{name}_model"))
+
+    def next_move(self) -> DataFrame:
+        """Each model's forecast for the first date after the data, from saved weights and models."""
+        self.model_predictions()  # fits and saves what isn't saved yet
+        rows = features.next_date_features(self.returns(), MODEL_RETURNS)
+        scaled = self.store.table("next_date", lambda: rows.select(
+            "as_of", *features.scale_expressions(self.stats_rows(), FEATURES_B)))
+        scores = [F.struct(F.lit(model).alias("model"), linear.linear_score(self.coefficient_dict(model), own).alias("score"))
+                  for model, own in (("regression", FEATURES_A), ("regression2", FEATURES_B), ("lasso", FEATURES_B))]
+        out = scaled.select("as_of", F.inline(F.array(*scores))).withColumn("prediction", F.signum("score"))
+        frame = clf.model_frame(scaled.withColumn("label", F.lit(None).cast("double")), FEATURES_C)
+        for name, kind in clf.SAVED_MODELS.items():
+            saved = kind.load(self.store.path(f"{name}_model"))
+            out = out.unionByName(saved.transform(frame).select(
+                "as_of", F.lit(name).alias("model"), F.lit(None).cast("double").alias("score"),
+                clf.predicted_label().alias("prediction")))
+        return out.select("model", "as_of", "score", "prediction")
+
+    def lasso_penalties(self) -> DataFrame:
+        """Cross-validated accuracy and kept features of each Lasso penalty."""
+        train = self.scaled_train().join(self.folds().select("dt", "fold"), "dt")
+        return penalty_search(train, FEATURES_B, list(self.params.lasso_penalties))
+
     def _predict(self, model, name: str) -> DataFrame:
         frame = clf.model_frame(self.scaled(), FEATURES_C)
         out = clf.class_predictions(model, frame)
@@ -302,6 +330,7 @@ class Study:
             imp = self.spark.createDataFrame(
                 [("rf", f, v) for f, v in clf.importances(cv.bestModel, FEATURES_C)],
                 "model string, feature string, importance double")
+            self._save(cv.bestModel, "rf")
             preds = self._predict(cv.bestModel, "rf")
             train.unpersist()
             return {"forest_cv": cvdf, "forest_importance": imp, "forest_predictions": preds}
@@ -324,6 +353,7 @@ class Study:
                  for i, ((a, h), m) in enumerate(zip(cands, cv.avgMetrics))],
                 "candidate int, activation string, hidden_layers array<int>, "
                 "mean_accuracy double, is_best boolean")
+            self._save(cv.bestModel, "nn")
             preds = self._predict(cv.bestModel, "nn")
             train.unpersist()
             return {"mlp_grid": grid, "mlp_predictions": preds}
