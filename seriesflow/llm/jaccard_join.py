@@ -6,7 +6,8 @@
    dropped as soon as the probability that its similarity reaches the
    threshold, given the agreements so far, falls below a tolerance.
 4. Texts that the pairs left connect form a group.  In each group, all texts are
-   compared with each other exactly, and the links of each are counted.
+   compared with each other exactly, by how they differ from the group's first
+   text, and the links of each are counted (see `text_differences`).
 5. Linked texts form classes.
 
 Pairs are counted where they are found and never written out, so tables grow
@@ -27,9 +28,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesflow.llm.components import connected_components
-from seriesflow.llm.meetings import MEETING, TEXTS, dealt, meetings, met_pairs, similar_texts, star_links
+from seriesflow.llm.meetings import MEETING, dealt, meetings, met_pairs, star_links
 from seriesflow.llm.shingles import min_hashes, shingle_hashes, text_slices
 from seriesflow.llm.storage import stored
+from seriesflow.llm.text_differences import similar_by_difference, text_differences
 
 BANDS, ROWS = 16, 4  # at similarity 0.8, all but 2 in 10,000 pairs agree in a band
 STEP = 8  # MinHash values compared before the next decision
@@ -110,10 +112,9 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, tolerance: float
     nodes = stored(nodes, "text-nodes")
     first = signed.join(nodes.select(F.col("node").alias("doc_id"), "text_key", "node"), ["doc_id", "text_key"])
     groups = connected_components(stored(candidate_links(first, threshold, tolerance), "candidate-links"))
-    members = stored(dealt(groups.withColumnRenamed("root", "group").join(nodes, "node"), TEXTS), "group-members")
-    texts = docs.select(F.col("doc_id").alias("node"), F.unhex(F.md5("text")).alias("text_key"), "text").join(
-        members, ["node", "text_key"]).repartition(*MEETING).dropDuplicates([*MEETING, "node", "text_key"])
-    links = stored(similar_texts(texts, threshold), "similar-texts")
+    members = groups.withColumnRenamed("root", "group").join(nodes, "node")
+    texts = docs.select(F.col("doc_id").alias("node"), F.unhex(F.md5("text")).alias("text_key"), "text")
+    links = stored(similar_by_difference(text_differences(members, texts), threshold), "similar-texts")
 
     linked = links.groupBy(F.col("a").alias("node")).agg(F.sum("near").alias("near"))
     classes = stored(

@@ -22,13 +22,17 @@ TEXTS = 256  # texts in a block
 MEETING = ["group", "low", "high"]
 
 
-def dealt(rows: DataFrame, size: int) -> DataFrame:
-    """Rows (group, node, ...) once for each meeting (low, high) of their block `own`; blocks have about `size` rows."""
+def in_blocks(rows: DataFrame, size: int) -> DataFrame:
+    """Rows (group, node, ...) with the number of blocks of their group and their own one; blocks have about `size` rows."""
     crowded = stored(rows.groupBy("group").count().where(F.col("count") > size).select(
         "group", F.ceil(F.col("count") / size).cast("int").alias("blocks")), "crowded-groups")
-    placed = rows.join(crowded, "group", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))).withColumn(
+    return rows.join(crowded, "group", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))).withColumn(
         "own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    return placed.select(*rows.columns, "own", F.inline(F.transform(
+
+
+def dealt(rows: DataFrame, size: int) -> DataFrame:
+    """Rows (group, node, ...) once for each meeting (low, high) of their block `own`; blocks have about `size` rows."""
+    return in_blocks(rows, size).select(*rows.columns, "own", F.inline(F.transform(
         F.sequence(F.lit(0), F.col("blocks") - 1),
         lambda other: F.struct(F.least("own", other).alias("low"), F.greatest("own", other).alias("high")))))
 

@@ -151,7 +151,8 @@ def find_personal_data(docs: DataFrame, carry: list[str] | None = None, rounds:
         F.collect_set(F.struct("kind", "start", "end")).alias("extra"))
     order = F.array(*map(F.lit, KINDS))
     spans = F.concat("base", F.coalesce(F.col("extra").cast(SPANS), F.array().cast(SPANS)))
-    return based.join(extra, "row", "left").select("document", "base", F.transform(F.array_sort(F.transform(
+    # What is found grows with the documents, so it is never broadcast.
+    return based.join(extra.hint("merge"), "row", "left").select("document", "base", F.transform(F.array_sort(F.transform(
         spans, lambda x: F.struct(F.array_position(order, x["kind"]).alias("rank"), x["start"].alias("start"),
                                   x["end"].alias("end"), x["kind"].alias("kind")))),
         lambda x: F.struct(
