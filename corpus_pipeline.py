@@ -29,7 +29,8 @@ def reject_poor_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each class of similar ones."""
     first = similar_documents(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    # Both steps share one shuffle by doc_id.
+    return docs.join(first.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
