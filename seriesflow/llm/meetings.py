@@ -15,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesflow.llm.shingles import shared_shingles, text_shingles
+from seriesflow.llm.shingles import mixed, shared_shingles, text_shingles
 from seriesflow.llm.storage import stored
 
 TEXTS = 256  # texts in a block
+SMALL = 32  # meetings of so many texts at most are compared together
 MEETING = ["group", "low", "high"]
 
 
@@ -37,8 +38,8 @@ def dealt(rows: DataFrame, size: int) -> DataFrame:
         lambda other: F.struct(F.least("own", other).alias("low"), F.greatest("own", other).alias("high")))))
 
 
-def meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows of each meeting of two or more, from batches sorted by MEETING."""
+def whole_meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows of some whole meetings at a time and where each begins (and the last ends), from batches sorted by MEETING."""
     rest = None
     for batch in chain(batches, [None]):
         parts = [x for x in (rest, batch and pa.Table.from_batches([batch])) if x is not None]
@@ -49,6 +50,12 @@ def meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         bounds = np.concatenate([[0], np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(0)) + 1, [len(rows)]])
         if batch is not None:  # the last meeting may go on in the next batch
             rest, bounds = rows.slice(bounds[-2]), bounds[:-1]
+        yield rows.slice(0, bounds[-1]), bounds
+
+
+def meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each meeting of two or more, from batches sorted by MEETING."""
+    for rows, bounds in whole_meetings(batches):
         for at in np.flatnonzero(np.diff(bounds) > 1):
             yield rows.slice(bounds[at], bounds[at + 1] - bounds[at])
 
@@ -81,6 +88,39 @@ def star_links(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.Rec
     return pa.RecordBatch.from_arrays([pa.array(nodes[moved]), pa.array(nodes[root[moved]])], ["a", "b"])
 
 
+def similar_neighbours(hashes: np.ndarray, firsts: np.ndarray, ends: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """(left, right) texts of the same small meeting that reach the threshold.
+
+    `ends` has, for each text, where its meeting ends.  Each step compares all texts with
+    the one that stands a step further on, so many meetings cost no more calls than one.
+    """
+    n = len(ends)
+    seeds = mixed(np.arange(1, n + 1, dtype=np.uint64))
+    text = np.repeat(np.arange(n), np.diff(firsts))
+    known, at = np.unique(mixed(hashes ^ seeds[text]), return_index=True)
+    at.sort()
+    hashes, sizes = hashes[at], np.bincount(text[at], minlength=n)
+    firsts = np.cumsum(sizes) - sizes
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    left = np.arange(n)
+    for step in range(1, SMALL):
+        left = left[left + step < ends[left]]
+        # Texts of too different a size can't reach the threshold.
+        low, high = np.minimum(sizes[left], sizes[left + step]), np.maximum(sizes[left], sizes[left + step])
+        a = left[(low >= threshold * high) & (low > 0)]
+        if not len(a):
+            continue
+        counts = sizes[a]
+        pair = np.repeat(np.arange(len(a)), counts)
+        own = np.arange(len(pair)) + (firsts[a] - np.cumsum(counts) + counts)[pair]
+        sought = mixed(hashes[own] ^ seeds[a + step][pair])
+        hit = known[np.minimum(np.searchsorted(known, sought), len(known) - 1)] == sought
+        both = np.bincount(pair, hit, len(a))
+        similar = both / (sizes[a] + sizes[a + step] - both) >= threshold
+        found.append((a[similar], a[similar] + step))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
 def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
     """Exact links inside each group of `texts`, which has the columns of `dealt`, copies and text.
 
@@ -88,20 +128,32 @@ def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
     a; b is a text that links lead to from a, maybe over others.
     """
 
+    def links(rows: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+        nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
+        near = np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
+        linked = near > 0
+        root = smallest_linked(left, right, len(nodes))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(nodes[linked]), pa.array(nodes[root[linked]]), pa.array(near[linked].astype(np.int64))],
+            ["a", "b", "near"])
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for meeting in meetings(batches):
-            shared, sizes = shared_shingles(*text_shingles(meeting["text"].combine_chunks()))
-            left, right = met_pairs(meeting)
-            both = shared[left, right]
-            similar = both / np.maximum(sizes[left] + sizes[right] - both, 1) >= threshold
-            left, right = left[similar], right[similar]
-            nodes, copies = meeting["node"].to_numpy(), meeting["copies"].to_numpy()
-            near = np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
-            linked = near > 0
-            root = smallest_linked(left, right, len(nodes))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(nodes[linked]), pa.array(nodes[root[linked]]), pa.array(near[linked].astype(np.int64))],
-                ["a", "b", "near"])
+        for rows, bounds in whole_meetings(batches):
+            sizes = np.diff(bounds)
+            # Meetings of two blocks compare only rows of different blocks.
+            small = (sizes <= SMALL) & (rows["low"].to_numpy() == rows["high"].to_numpy())[bounds[:-1]]
+            few = rows.filter(pa.array(np.repeat(small & (sizes > 1), sizes)))
+            if few.num_rows:
+                kept = sizes[small & (sizes > 1)]
+                ends = np.repeat(np.cumsum(kept), kept)
+                yield links(few, *similar_neighbours(*text_shingles(few["text"].combine_chunks()), ends, threshold))
+            for at in np.flatnonzero(~small & (sizes > 1)):
+                meeting = rows.slice(bounds[at], sizes[at])
+                shared, own = shared_shingles(*text_shingles(meeting["text"].combine_chunks()))
+                left, right = met_pairs(meeting)
+                both = shared[left, right]
+                similar = both / np.maximum(own[left] + own[right] - both, 1) >= threshold
+                yield links(meeting, left[similar], right[similar])
 
     return texts.select(*MEETING, "own", "node", "copies", "text").sortWithinPartitions(*MEETING).mapInArrow(
         compare, "a long, b long, near long")

@@ -1,9 +1,10 @@
 """Passages that repeat across documents, word for word or nearly.
 
-Paragraphs (the lines of a text) and the sentences in them are compared.
-Equal ones count as one content.  All contents whose MinHash values agree in a
-band meet, and those with like sketches form groups.  In each group, all are compared
-exactly by the Jaccard similarity of their shingles, and form clusters by connected components.  What repeats side by side in a document
+Paragraphs (the lines of a text) and the sentences in them are compared; a
+short sentence or line is joined with short ones after it.  Equal pieces count as one
+content.  Contents whose MinHash values agree in a band form groups.  In each group,
+all are compared exactly by the Jaccard similarity of their shingles, and form
+clusters by connected components.  What repeats side by side in a document
 is one passage.  The first document keeps it; in the others it can go.
 
 Null and empty texts have no passages.  Repeated rows share a doc_id and so
@@ -15,7 +16,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from itertools import count
-from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -23,18 +23,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesflow.llm.components import connected_components
-from seriesflow.llm.meetings import MEETING, TEXTS, dealt, meetings, met_pairs, similar_texts, star_links
-from seriesflow.llm.shingles import min_hashes, mixed, shingle_hashes, text_slices
+from seriesflow.llm.meetings import MEETING, TEXTS, dealt, similar_texts
+from seriesflow.llm.shingles import ODD, min_hashes, mixed, shingle_hashes, text_slices
 from seriesflow.llm.storage import stored
 
-SENTENCE = re.compile(r"\S[^\n]*?(?:[.!?](?=\s)|(?=\n)|$)")
-MIN_WORDS = 5  # shorter sentences are not looked up
-PIECES = "doc_id long, start long, end long, n_words long, whole boolean, content long, sketch long, sketch2 long"
-SKETCH = 64  # MinHash values of which the two sketches keep one bit each
-BLOCK = 1024  # contents of a band in a block
+# Up to a stop that white space follows, or to the end of the line.
+SENTENCE = re.compile(r"\S[^.!?]*(?:[.!?](?!\s)[^.!?]*)*[.!?]?")
+MIN_WORDS = 5  # shorter sentences are joined with their neighbours
+BAND_ROWS = 4  # MinHash values in a band
+PIECES = "doc_id long, start long, end long, first_word long, end_word long, content long"
 
 
-def tuned_bands(threshold: float, recall: float, rows: int = 1) -> int:
+def tuned_bands(threshold: float, recall: float, rows: int = BAND_ROWS) -> int:
     """Bands of `rows` MinHash values that let a pair at the threshold meet with probability `recall`."""
     return next(b for b in count(1) if 1 - (1 - threshold**rows) ** b >= recall)
 
@@ -47,81 +47,87 @@ def shortest_near(threshold: float, words: int = 5) -> int:
     return next(n for n in count(2) if (n - 1) / n >= threshold) - 1 + words - 1
 
 
-def text_pieces(docs: DataFrame, threshold: float, bands: list[str]) -> DataFrame:
-    """Paragraphs and sentences of at least MIN_WORDS words, with positions in code points.
+def cut(text: str) -> set[tuple[int, int, int, int]]:
+    """(start, end, first word, end word) of the paragraphs and sentences of a text.
 
-    Each of the columns `bands` holds a MinHash value, or null if the piece is too short to have near ones.
-    The bits of the sketches come from SKETCH values: where two values agree so do both bits, else a quarter of the time.
+    A sentence under MIN_WORDS words is joined with as many short ones after it as it
+    takes, from each of them anew.  So equal runs of short lines give equal pieces, whatever
+    stands before them.
     """
-    near = shortest_near(threshold)
-
-    def cut(text: str) -> Iterator[tuple[int, int, int, bool]]:
-        at = 0
-        for line in text.split("\n"):
-            if line.count(" ") >= MIN_WORDS - 1:
-                found = [(at + m.start(), at + m.end(), len(m[0].split())) for m in SENTENCE.finditer(line)]
-                if len(found) > 1:
-                    yield found[0][0], found[-1][1], sum(n for _, _, n in found), True
-                yield from ((start, end, n, False) for start, end, n in found if n >= MIN_WORDS)
-            at += len(line) + 1
+    sentences, pieces, at, words = [], set(), 0, 0
+    for line in text.split("\n"):
+        first = len(sentences)
+        for found in SENTENCE.finditer(line):
+            before, words = words, words + len(found[0].split())
+            sentences.append((at + found.start(), at + found.end(), before, words))
+        if len(sentences) > first:
+            pieces.add((sentences[first][0], sentences[-1][1], sentences[first][2], words))
+        at += len(line) + 1
+    for i, (start, end, before, after) in enumerate(sentences):
+        following = i + 1
+        while after - before < MIN_WORDS and following < len(sentences):
+            _, end, begin, after = sentences[following]
+            if after - begin >= MIN_WORDS:
+                break
+            following += 1
+        else:
+            pieces.add((start, end, before, after))
+    return {piece for piece in pieces if piece[3] - piece[2] >= MIN_WORDS}
+
+
+def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[tuple], np.ndarray, np.ndarray, np.ndarray]]:
+    """(places, contents, shingles, firsts) of the pieces of some texts at a time; a place begins with the doc_id."""
+    for batch in batches:
+        for row in range(0, len(batch), 500):
+            part = batch.slice(row, 500)
+            places, texts = [], []
+            for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist()):
+                for place in cut(text or ""):
+                    places.append((doc_id, *place))
+                    texts.append(text[place[0]:place[1]])
+            for start, end, data, bounds in text_slices(pa.array(texts, pa.string())):
+                hashes, firsts = shingle_hashes(data, bounds)
+                order = (np.arange(len(hashes)) - np.repeat(firsts[:-1], np.diff(firsts))).astype(np.uint64)
+                yield places[start:end], np.add.reduceat(hashes * (2 * order + 1), firsts[:-1]).view(np.int64), hashes, firsts
+
+
+def text_pieces(docs: DataFrame) -> DataFrame:
+    """PIECES of all texts, with positions in code points and in words."""
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(0, len(batch), 500):
-                part = batch.slice(row, 500)
-                rows, texts = [], []
-                for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist()):
-                    for place in cut(text or ""):
-                        rows.append((doc_id, *place))
-                        texts.append(text[place[0]:place[1]])
-                if not rows:
-                    continue
-                content, sketches, values = [], ([], []), []
-                for _, _, data, bounds in text_slices(pa.array(texts, pa.string())):
-                    hashes, firsts = shingle_hashes(data, bounds)
-                    order = (np.arange(len(hashes)) - np.repeat(firsts[:-1], np.diff(firsts))).astype(np.uint64)
-                    content.append(np.add.reduceat(hashes * (2 * order + 1), firsts[:-1]))
-                    table = min_hashes(hashes, firsts, SKETCH, bits=64)
-                    bits = mixed(table)
-                    for k, own in enumerate(sketches):
-                        own.append(np.packbits(bits >> np.uint64(k) & np.uint64(1), axis=1).view(np.int64)[:, 0])
-                    values.append(table[:, :len(bands)].copy())
-                columns = [pa.array(x) for x in zip(*rows)]
-                short = columns[3].to_numpy() < near
-                yield pa.RecordBatch.from_arrays(
-                    [*columns, pa.array(np.concatenate(content).view(np.int64)), *(pa.array(np.concatenate(own)) for own in sketches),
-                     *(pa.array(x, mask=short) for x in np.concatenate(values).view(np.int64).T)],
-                    ["doc_id", "start", "end", "n_words", "whole", "content", "sketch", "sketch2", *bands])
-
-    return docs.mapInArrow(pieces, PIECES + "".join(f", {band} long" for band in bands))
-
-
-def most_different_bits(threshold: float, tolerance: float = 1e-4) -> int:
-    """Places in which a sketch of two pieces at the threshold differs, but for a chance of `tolerance`."""
-    p = (1 - threshold) * 3 / 4
-    return next(m for m in range(SKETCH + 1) if sum(
-        comb(SKETCH, i) * p**i * (1 - p)**(SKETCH - i) for i in range(m + 1)) >= 1 - tolerance)
-
-
-def near_contents(docs: DataFrame, pieces: DataFrame, contents: DataFrame, bands: list[str],
-                  threshold: float) -> DataFrame:
-    """Links (a, b) that connect all contents which meet in a band and reach the threshold.
-
-    Unlike sketches are told apart before any text is fetched.
+        for places, contents, _, _ in cut_texts(batches):
+            columns = [pa.array(x, pa.int64()) for x in (*zip(*places), contents)]
+            yield pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in PIECES.split(", ")])
+
+    return docs.mapInArrow(pieces, PIECES)
+
+
+def band_links(docs: DataFrame, threshold: float, bands: int) -> DataFrame:
+    """Links (a, b) from each content to the smallest one of each band it lies in.
+
+    The texts are cut a second time for this: that is cheaper than to store the bands of
+    all pieces, of which few meet another.
     """
-    most = most_different_bits(threshold)
-
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for meeting in meetings(batches):
-            left, right = met_pairs(meeting)
-            sketches = [meeting[name].to_numpy().view(np.uint64) for name in ("sketch", "sketch2")]
-            alike = np.bitwise_count(np.bitwise_or(*(x[left] ^ x[right] for x in sketches))) <= most
-            yield star_links(meeting["node"].to_numpy(), left[alike], right[alike])
-
-    members = contents.select(F.explode(F.array(*bands)).alias("group"), F.col("content").alias("node"),
-                              "sketch", "sketch2").where("group is not null")
-    met = dealt(members, BLOCK).repartition(*MEETING).sortWithinPartitions(*MEETING).mapInArrow(meet, "a long, b long")
-    groups = stored(connected_components(stored(met.where("a != b").distinct(), "met-contents")).select(
+    shortest = shortest_near(threshold) - 4  # in shingles of five words
+
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, contents, hashes, firsts in cut_texts(batches):
+            own = np.unique(contents, return_index=True)[1]
+            own = own[np.diff(firsts)[own] >= shortest]
+            values = min_hashes(hashes, firsts, bands * BAND_ROWS, bits=64)[own].reshape(len(own), bands, BAND_ROWS)
+            groups = np.broadcast_to(np.arange(1, bands + 1, dtype=np.uint64), (len(own), bands))
+            for row in range(BAND_ROWS):
+                groups = mixed(groups * ODD + values[:, :, row])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(groups.ravel().view(np.int64)), pa.array(np.repeat(contents[own], bands))], ["band", "a"])
+
+    met = docs.mapInArrow(members, "band long, a long").withColumn("b", F.min("a").over(Window.partitionBy("band")))
+    return met.where("a != b").select("a", "b").distinct()
+
+
+def near_contents(docs: DataFrame, pieces: DataFrame, contents: DataFrame, threshold: float, bands: int) -> DataFrame:
+    """Links (a, b) that connect all contents which meet in a band and reach the threshold."""
+    groups = stored(connected_components(stored(band_links(docs, threshold, bands), "met-contents")).select(
         F.col("node").alias("content"), F.col("root").alias("group")), "content-groups")
     firsts = stored(contents.join(groups, "content").select("content", F.col("first_doc").alias("doc_id")), "met-documents")
     places = stored(pieces.join(firsts, ["content", "doc_id"]).groupBy("content", "doc_id").agg(
@@ -151,22 +157,21 @@ def repeated_passages(docs: DataFrame, threshold: float = 0.8, recall: float = 0
     characters apart form one passage.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    bands = [f"band{k}" for k in range(tuned_bands(threshold, recall))]
-    pieces = stored(text_pieces(docs, threshold, bands), "text-pieces")
+    pieces = stored(text_pieces(docs), "text-pieces")
     contents = stored(pieces.groupBy("content").agg(
-        F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"),
-        *(F.max(x).alias(x) for x in ("sketch", "sketch2", *bands))), "contents")
-    near = stored(near_contents(docs, pieces, contents, bands, threshold), "near-contents")
+        F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")), "contents")
+    near = stored(near_contents(docs, pieces, contents, threshold, tuned_bands(threshold, recall)), "near-contents")
     repeated = stored(repeated_contents(contents, near), "repeated-contents")
-    found = pieces.drop("sketch", "sketch2", *bands).join(repeated, "content").distinct().withColumn(
-        "removable", F.col("doc_id") != F.col("first_doc"))
+    found = pieces.join(repeated, "content").withColumn("removable", F.col("doc_id") != F.col("first_doc"))
     own = Window.partitionBy("doc_id", "removable").orderBy("start", F.desc("end"))
-    before = F.max("end").over(own.rowsBetween(Window.unboundedPreceding, -1))
-    runs = found.withColumn("new", F.coalesce(F.col("start") > before + max_gap, F.lit(True)).cast("int")).withColumn(
-        "run", F.sum("new").over(own))
+    earlier = own.rowsBetween(Window.unboundedPreceding, -1)
+    # Pieces overlap, and repeated rows repeat them: each word counts once.
+    counted = F.greatest("first_word", F.coalesce(F.max("end_word").over(earlier), F.lit(0)))
+    runs = found.withColumns({
+        "new": F.coalesce(F.col("start") > F.max("end").over(earlier) + max_gap, F.lit(True)).cast("int"),
+        "words": F.greatest(F.col("end_word") - counted, F.lit(0)),
+    }).withColumn("run", F.sum("new").over(own))
     return runs.groupBy("doc_id", "removable", "run").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.greatest(
-            F.coalesce(F.max(F.when(F.col("whole"), F.col("n_words"))), F.lit(0)),
-            F.coalesce(F.sum(F.when(~F.col("whole"), F.col("n_words"))), F.lit(0))).alias("n_words"),
+        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("n_words"),
         F.min("first_doc").alias("first_doc_id"),
     ).where(F.col("n_words") >= min_words).drop("run")

@@ -227,3 +227,25 @@ def test_a_domain_short_of_its_share_is_raised(spark):
 
 def test_the_tokenizer_folder_is_a_setting():
     assert tokenizer_path("folder") == os.path.join("folder", "byte_bpe_50k.json")
+
+
+def test_short_and_tab_separated_lines_are_found(spark):
+    lines = "\n".join(" ".join(words(4)) for _ in range(20))
+    tabbed = "\t".join(words(30))
+    texts = [f"one\n{lines}\n{' '.join(words(9))}", f"{' '.join(words(3))}\n{lines}", f"{tabbed}\nx", f"y z\n{tabbed}"]
+    table = spark.createDataFrame([*enumerate(texts), *enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r for r in passages.repeated_passages(table).collect()}
+    assert {i: (texts[i][r.start:r.end], r.n_words, r.first_doc_id) for i, r in found.items()} == {
+        0: (lines, 80, 0), 1: (lines, 80, 0), 2: (tabbed, 30, 2), 3: (tabbed, 30, 2)}
+
+
+def test_near_paragraphs_match_brute_force(spark):
+    texts = []
+    for _ in range(60):
+        base = words(rng.randint(20, 80))
+        texts += [" ".join(base)] + [edited(" ".join(base), rng.sample(range(len(base)), rng.randint(1, 3))) for _ in range(4)]
+    sets = [shingles(t) for t in texts]
+    near = {i for i, a in enumerate(sets) if any(i != j and len(a & b) >= 0.8 * len(a | b) for j, b in enumerate(sets))}
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id for r in passages.repeated_passages(table).collect()}
+    assert found <= near and len(found) >= 0.97 * len(near) and len(near) < len(texts)
