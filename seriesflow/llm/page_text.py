@@ -3,7 +3,7 @@
 The markup is built into a tree with the end tags that HTML lets authors leave
 out, and with a row around table cells that have none.  What a browser would not show is skipped.  Blocks stand on lines of their
 own, list items get a mark or number, and the cells of a table are padded so
-that its columns line up.
+that its columns line up.  Cells outside any table are set apart by a blank.
 
 Null and empty pages give an empty text.  Broken markup never fails: unknown
 end tags are passed over, and open elements end with their parent.
@@ -42,6 +42,7 @@ class Node:
     tag: str
     attributes: dict[str, str | None] = field(default_factory=dict)
     parts: list[Node | str] = field(default_factory=list)
+    lines: list[str] = field(default_factory=list)  # of a table, once drawn
 
     def shown(self) -> bool:
         return not (self.tag in HIDDEN or "hidden" in self.attributes
@@ -53,6 +54,7 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("html")
         self.open = [self.root]
+        self.tables: list[Node] = []
 
     def end_open(self, tags: set[str] | frozenset[str], limits: set[str]) -> None:
         """End the nearest open element among `tags`, unless one of `limits` is nearer."""
@@ -72,7 +74,10 @@ class TreeBuilder(HTMLParser):
             self.handle_starttag("tr", [])
         node = Node(tag, dict(attrs))
         self.open[-1].parts.append(node)
-        if tag not in VOID:
+        if tag == "table":
+            self.tables.append(node)
+        # A form between the parts of a table holds nothing itself; what follows belongs to the table.
+        if tag not in VOID and not (tag == "form" and self.open[-1].tag in ("table", "thead", "tbody", "tfoot", "tr")):
             self.open.append(node)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -81,6 +86,10 @@ class TreeBuilder(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         self.end_open({tag}, {"table"} if tag not in TABLE_PARTS | {"table"} and tag in BLOCKS else set())
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Pass over <![...]> as a comment, whatever stands in it."""
+        return self.parse_bogus_comment(i)
+
     def handle_data(self, data: str) -> None:
         self.open[-1].parts.append(data)
 
@@ -91,6 +100,7 @@ class Page:
     def __init__(self) -> None:
         self.lines: list[str] = []
         self.line, self.space, self.blank = "", False, False
+        self.mark = ""  # of a list item whose text is still to come
 
     def write(self, text: str) -> None:
         words = " ".join(text.split())
@@ -102,7 +112,18 @@ class Page:
         self.line += words
         self.space = text[-1].isspace()
 
+    def start_item(self, mark: str) -> None:
+        self.end_mark()
+        self.line = self.mark = mark
+
+    def end_mark(self) -> None:
+        """Let a mark stand alone if no text has followed it."""
+        self.mark = ""
+        self.end_line()
+
     def end_line(self, blank: bool = False) -> None:
+        if self.mark and self.line == self.mark:
+            return
         if self.line.strip():
             if self.blank and self.lines:
                 self.lines.append("")
@@ -117,57 +138,80 @@ class Page:
             self.end_line(blank=not line)
 
     def text(self) -> str:
-        self.end_line()
+        self.end_mark()
         return "\n".join(self.lines)
 
 
-def table_rows(table: Node) -> list[Node]:
-    """The rows of a table in order, without those of tables inside it."""
-    rows = []
-    for part in table.parts:
-        if isinstance(part, Node) and part.shown():
-            rows += [part] if part.tag in ("tr", "caption") else table_rows(part) if part.tag in TABLE_PARTS else []
-    return rows
+def table_parts(table: Node) -> tuple[list[Node], list[Node | str]]:
+    """The rows of a table in order, and what stands outside its cells; browsers show that before the table."""
+    rows: list[Node] = []
+    loose: list[Node | str] = []
+    todo = [iter(table.parts)]
+    while todo:
+        part = next(todo[-1], None)
+        if part is None:
+            todo.pop()
+        elif isinstance(part, str) or part.tag not in TABLE_PARTS:
+            loose.append(part)
+        elif part.shown():
+            if part.tag in ("tr", "caption"):
+                rows.append(part)
+            if part.tag == "tr":
+                loose += [x for x in part.parts if isinstance(x, str) or x.tag not in TABLE_PARTS]
+            elif part.tag != "caption":
+                todo.append(iter(part.parts))
+    return rows, loose
+
 
+def columns_taken(cell: Node) -> int:
+    """The cell's colspan, from 1 to 1000 as browsers read it."""
+    given = re.match(r"\s*([0-9]{1,9})", cell.attributes.get("colspan") or "")
+    return min(max(int(given[1]), 1), 1000) if given else 1
 
-def draw_table(table: Node) -> list[str]:
+
+def draw_table(parts: list[Node]) -> list[str]:
     """Each row as lines whose cells start at the same column in all rows."""
-    rows = []
-    for row in table_rows(table):
-        cells = [row] if row.tag == "caption" else [
-            x for x in row.parts if isinstance(x, Node) and x.tag in ("td", "th") and x.shown()]
-        rows.append((row.tag, [draw(cell).split("\n") for cell in cells]))
-    widths: list[int] = []
-    for tag, cells in rows:
-        for column, lines in enumerate(cells if tag == "tr" else []):
-            widths += [0] * (column + 1 - len(widths))
-            widths[column] = max(widths[column], *map(len, lines))
+    rows: list[list[tuple[int, int, list[str]]]] = []  # column, the one after the cell, lines
+    captions = set()
+    for row in parts:
+        at, cells = 0, []
+        if row.tag == "caption":
+            captions.add(len(rows))
+            cells = [(0, 1, draw(row).split("\n"))]
+        else:
+            for cell in row.parts:
+                if isinstance(cell, Node) and cell.tag in ("td", "th") and cell.shown():
+                    cells.append((at, at + columns_taken(cell), draw(cell).split("\n")))
+                    at = cells[-1][1]
+        rows.append(cells)
+    # A column starts as far right as the cells that end before it need.
+    ends: dict[int, list[tuple[int, int]]] = {}
+    for number, cells in enumerate(rows):
+        for column, after, lines in cells if number not in captions else []:
+            ends.setdefault(after, []).append((column, max(map(len, lines)) + 2))
+    starts, known = {0: 0}, 0
+    for after in sorted(ends):
+        known = starts[after] = max(known, *(starts[column] + width for column, width in ends[after]))
     drawn = []
-    for _, cells in rows:
-        for k in range(max(map(len, cells), default=0)):
-            drawn.append("  ".join((cell[k] if k < len(cell) else "").ljust(widths[column] if column < len(widths) else 0)
-                                   for column, cell in enumerate(cells)).rstrip())
+    for cells in rows:
+        for k in range(max((len(lines) for _, _, lines in cells), default=0)):
+            line = ""
+            for column, _, lines in cells:
+                line = line.ljust(starts[column]) + (lines[k] if k < len(lines) else "")
+            drawn.append(line.rstrip())
     return [line for line in drawn if line]
 
 
-def loose_parts(table: Node) -> list[Node | str]:
-    """What stands in a table outside its cells; browsers show it before the table."""
-    found: list[Node | str] = []
-    for part in table.parts:
-        if isinstance(part, str) or part.tag not in TABLE_PARTS:
-            found.append(part)
-        elif part.tag not in ("td", "th", "caption") and part.shown():
-            found += loose_parts(part)
-    return found
-
-
 def is_spaced(node: Node, around: list[Node | None]) -> bool:
     """Whether blank lines go around a block; inside a list they don't."""
     return node.tag in SPACED and not any(x is not None and x.tag == "li" for x in around[-2:])
 
 
 def draw(top: Node) -> str:
-    """The text of an element's parts.  Open elements lie on a stack, so depth is no limit."""
+    """The text of an element's parts, once the tables in it are drawn.
+
+    Open elements lie on a stack, so depth is no limit.
+    """
     page, todo = Page(), [iter(top.parts)]
     ends: list[Node | None] = [None]
     while todo:
@@ -175,8 +219,12 @@ def draw(top: Node) -> str:
         if part is None:
             todo.pop()
             node = ends.pop()
-            if node is not None and node.tag in BLOCKS:
+            if node is not None and node.tag == "li":
+                page.end_mark()
+            elif node is not None and node.tag in BLOCKS:
                 page.end_line(is_spaced(node, ends))
+            elif node is not None and node.tag in ("td", "th"):
+                page.space = True
         elif isinstance(part, str):
             if ends[-1] is not None and ends[-1].tag == "pre":
                 page.add([page.line + part.split("\n")[0], *part.split("\n")[1:]])
@@ -194,11 +242,12 @@ def draw(top: Node) -> str:
                 number = owner.attributes["n"] = str(int(owner.attributes.get("n") or 0) + 1) \
                     if owner is not None and owner.tag == "ol" else None
                 depth = sum(x is not None and x.tag in ("ul", "ol") for x in ends)
-                page.line = "  " * max(depth - 1, 0) + (f"{number}. " if number else "- ")
-            if part.tag == "table" and len(todo) < 200:
-                page.write(draw(Node("div", {}, loose_parts(part))))
-                page.end_line()
-                page.add(draw_table(part))
+                page.start_item("  " * max(depth - 1, 0) + (f"{number}. " if number else "- "))
+            if part.tag in ("td", "th"):
+                page.space = True
+            if part.tag == "table":
+                page.end_mark()
+                page.add(part.lines)
                 page.end_line(blank=True)
             else:
                 todo.append(iter(part.parts))
@@ -210,6 +259,10 @@ def page_text(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(html or "")
     builder.close()
+    for table in reversed(builder.tables):  # those inside others come first
+        rows, loose = table_parts(table)
+        before = " ".join(draw(Node("div", {}, loose)).split())
+        table.lines = [before] * bool(before) + draw_table(rows)
     return draw(builder.root)
 
 

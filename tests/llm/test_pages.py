@@ -30,6 +30,17 @@ def test_deep_and_broken_pages():
     assert page_text("<div>" * 50_000 + "x") == "x"
     assert page_text("<table><tr><td>" * 60 + "x") == "x"
     assert page_text("<p <b>>a</p></td></table><<") != ""
+    assert page_text("<table><tr><td>" * 500 + "x") == page_text("<table>" + "<colgroup>" * 5000 + "<td>x") == "x"
+    assert page_text("<div>" * 300 + "<table><td>A<td>B") == "A  B"
+    assert page_text("a<![foo[bar]]>b") == "ab"
+
+
+def test_cells_keep_apart_and_in_their_columns():
+    assert page_text("<td>A<td>B") == "A B"
+    assert page_text("<table><form><tr><td>A<td>B</form></table>") == "A  B"
+    assert page_text("<table><tr><td colspan=2>A<td>B<tr><td>cc<td>dd<td>e</table>") == "A       B\ncc  dd  e"
+    assert page_text("<table><tr><td colspan=2>wide cell<td>B<tr><td>c<td>d<td>e</table>") == "wide cell  B\nc  d       e"
+    assert page_text("<ul><li><p>a<li><li><table><td>t</table></ul>") == "- a\n-\n-\nt"
 
 
 def test_page_column(spark):
