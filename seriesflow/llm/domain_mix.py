@@ -106,11 +106,14 @@ def rate_column(multipliers: np.ndarray) -> Column:
     return F.greatest(total, F.lit(0.0))
 
 
-def fit_rates(rows: DataFrame, weights: list[float], tolerance: float = 1e-4, max_steps: int = 50) -> np.ndarray:
+def fit_rates(rows: DataFrame, weights: list[float], tolerance: float = 1e-4, max_steps: int = 50,
+              least_kept: float = 0.5) -> np.ndarray:
     """The multipliers of `rate_column` whose expected totals match `weights`.
 
     The domain of the largest weight is to keep the tokens it has, and the others
-    follow in proportion: rates above 1 raise a domain that is short.  Each step is one aggregation over `rows`: it
+    follow in proportion: rates above 1 raise a domain that is short.  Where that would
+    leave less than the share `least_kept` of all tokens, the mix has this share, and the
+    largest domain is raised too.  Targets that no rates reach are an error.  Each step is one aggregation over `rows`: it
     gives the totals at the current rates, and how they answer to each multiplier.
     A gradient step scaled by that answer moves all rates at once; projecting
     them onto 0 and above is part of the rate itself.
@@ -128,14 +131,15 @@ def fit_rates(rows: DataFrame, weights: list[float], tolerance: float = 1e-4, ma
         totals = np.array([x or 0.0 for x in got["totals"]])
         if target is None:
             largest = weights.argmax()
-            target = weights * totals[largest] / weights[largest]
+            target = weights * max(totals[largest] / weights[largest], least_kept * totals.sum())
         gap = target - totals
         if np.abs(gap).max() <= tolerance * max(target.sum(), 1):
-            break
+            return multipliers
         answers = np.array([x or 0.0 for x in got["answers"]]).reshape(size, size)
         multipliers = multipliers + np.linalg.lstsq(
             answers + 1e-6 * np.trace(answers) * np.eye(size), gap, rcond=None)[0]
-    return multipliers
+    shares = (totals / max(totals.sum(), 1)).round(4).tolist()
+    raise ValueError(f"No rates found that give the domains the shares {weights.tolist()} of all tokens; reached {shares}")
 
 
 def mix_documents(docs: DataFrame, labelled: DataFrame, weights: list[float],

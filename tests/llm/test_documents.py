@@ -249,3 +249,15 @@ def test_near_paragraphs_match_brute_force(spark):
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id for r in passages.repeated_passages(table).collect()}
     assert found <= near and len(found) >= 0.97 * len(near) and len(near) < len(texts)
+
+
+def test_a_mix_keeps_half_of_a_corpus_that_lacks_its_largest_domain(spark):
+    rows = [(i, " ".join(words(50) + (["moron"] * 3 if i % 2 else [])), i % 2) for i in range(400)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, domain int")
+    few = labelled.where("domain = 1 or doc_id < 6")
+    totals = mix_documents(few, labelled, [0.9, 0.1]).agg(F.sum("n_tokens"), *(
+        F.sum(F.col("n_tokens") * F.col("rate") * F.col("domains")[k]) for k in (0, 1))).first()
+    assert totals[1] / (totals[1] + totals[2]) == pytest.approx(0.9, abs=0.001)
+    assert totals[1] + totals[2] >= 0.499 * totals[0]
+    with pytest.raises(ValueError, match="No rates found"):
+        mix_documents(labelled.where("doc_id = 1"), labelled, [0.9, 0.1])
