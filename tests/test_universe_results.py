@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 
 import numpy as np
 import pytest
 
 from seriesflow import jobs
 from seriesflow.operators import backtest as bt
-from seriesflow.operators import cross_asset, crossover_results, currencies, history
+from seriesflow.operators import cleaning, cross_asset, crossover_results, currencies, history
+from seriesflow.operators.pairs import pair_correlation_top
 
 FIRST = dt.date(2015, 1, 1)
 
@@ -115,3 +118,19 @@ def test_settings_that_are_missing_or_too_long(spark):
     trade = crossover_results.trades(curves).collect()
     assert [(t.opened_dt, t.closed_dt, t.days, t.pl, t.is_open) for t in trade] == [(day(1), day(4), 3, 3.0, True)]
     assert crossover_results.portfolio(none).collect() == crossover_results.walk_forward(none).collect() == []
+
+
+def test_pair_correlations_copy_no_returns(spark):
+    rng = np.random.default_rng(5)
+    rows = [(f"S{s}", day(i), float(rng.normal())) for s in range(12) for i in range(30) if (s + i) % 7]
+    kept = []
+    top = pair_correlation_top(
+        spark.createDataFrame(rows, "series_code string, dt date, ret double"), k=2, min_common=5, block=3,
+        keep=lambda blocks: kept.append(blocks.persist()) or kept[0])
+    series = {code: {d: ret for c, d, ret in rows if c == code} for code, _, _ in rows}
+    for r in top.collect():
+        both = sorted(series[r.series_code].keys() & series[r.other_code].keys())
+        x, y = ([series[c][d] for d in both] for c in (r.series_code, r.other_code))
+        assert r.common == len(both) and r.corr == pytest.approx(np.corrcoef(x, y)[0, 1])
+    assert top.count() == 24
+    assert sum(len(b.returns) for b in kept[0].collect()) <= 12 * 30 * 8
