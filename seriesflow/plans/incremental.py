@@ -3,11 +3,12 @@
 Loads are taken in order of started_at, then load_id.  A run picks the next
 complete loads (at most `max_loads` of them), validates their rows, upserts
 the winners into the change table and quarantines the rejected rows (one
-partition per load in each), and compacts the changes into a new version of the
-keyed table.  Only then are the loads recorded as applied, together with that
-version, and readers take the last recorded one.  A run that stops anywhere
-before that is repeated on restart, which changes nothing.  A load that is not
-complete stays pending until it is.
+partition per load in each).  Only then are the loads recorded as applied,
+together with the version of the keyed table that will have them.  After the last
+run the changes are compacted into that version, once for all runs, and readers
+take the last version recorded as published.  What stops anywhere is taken up on
+restart: unrecorded loads are applied again, which changes nothing, and an
+unpublished version is written.  A load that is not complete stays pending until it is.
 
 Faulty loads can be withdrawn.  The change table keeps every load's own winner of a
 series date, so the runner-up takes the place of a withdrawn row; other dates keep
@@ -27,6 +28,9 @@ from seriesflow.plans import keyed
 from seriesflow.sources.tables import RawTables
 
 APPLIED_SCHEMA = "load_id bigint, started_at timestamp, version bigint, applied_at timestamp"
+PUBLISHED_SCHEMA = "version bigint"
+MIN_LOADS = 64  # of a run, unless a limit is given
+MAX_RUNS = 8  # each reads the observations once
 WITHDRAWN_SCHEMA = "load_id bigint, version bigint"
 REPLACED_SCHEMA = ("series_code string, dt date, old_load_id bigint, old_value double, new_load_id bigint, "
                    "new_value double, new_loaded_at timestamp, version bigint")
@@ -58,10 +62,22 @@ class IncrementalUpsert:
         return f"{self.root}/table/version-{version}"
 
     def version(self) -> int:
-        """The last recorded version of the table; 0 before the first."""
-        versions = self.applied().select("version").unionByName(self.withdrawn().select("version"))
+        """The last published version of the table; 0 before the first."""
+        published = keyed.read_or_empty(self.spark, f"{self.root}/published_versions", PUBLISHED_SCHEMA)
+        return self._last(published.unionByName(self.withdrawn().select("version")))
+
+    @staticmethod
+    def _last(versions: DataFrame) -> int:
         return versions.agg(F.max("version")).first()[0] or 0
 
+    def publish(self) -> None:
+        """Write the version that has all applied loads, unless it is there."""
+        version = self._last(self.applied())
+        if version > self.version():
+            self.compact().write.mode("overwrite").parquet(self.table_path(version))
+            self.spark.createDataFrame([(version,)], PUBLISHED_SCHEMA).coalesce(1).write.mode("append").parquet(
+                f"{self.root}/published_versions")
+
     def applied(self) -> DataFrame:
         return keyed.read_or_empty(self.spark, self.applied_path, APPLIED_SCHEMA)
 
@@ -69,31 +85,32 @@ class IncrementalUpsert:
         """Loads that were taken back, with the version of the table that first lacks them."""
         return keyed.read_or_empty(self.spark, f"{self.root}/withdrawn_loads", WITHDRAWN_SCHEMA)
 
-    def pending(self, limit: int) -> list:
-        """The next `limit` complete loads not yet applied, in application order."""
+    def pending(self, limit: int | None = None) -> list:
+        """The next `limit` (or all) complete loads not yet applied, in application order."""
         done = self.applied().select("load_id").unionByName(self.withdrawn().select("load_id"))
         rows = (self.raw.loads.filter(F.col("status") == "complete").join(done, "load_id", "left_anti")
-                .orderBy("started_at", "load_id")
-                .select("load_id", "started_at").limit(limit).collect())
-        return rows
+                .orderBy("started_at", "load_id").select("load_id", "started_at"))
+        return (rows if limit is None else rows.limit(limit)).collect()
 
-    def apply_next(self, max_loads: int = 16) -> int:
+    def apply_next(self, max_loads: int = 16, publish: bool = True) -> int:
         """Apply up to `max_loads` pending loads; returns how many were applied."""
         batch = self.pending(max_loads)
         if not batch:
             return 0
         rows = self.raw.observations.filter(F.col("load_id").isin([r["load_id"] for r in batch]))
         judged = cleaning.judge_rows(rows, self.raw.catalog, *self.span).cache()
-        winners = keyed.unit_winners(cleaning.accepted_rows(judged))
+        # Dealt by load, each load is one file.
+        winners = keyed.unit_winners(cleaning.accepted_rows(judged).repartition("load_id"))
         keyed.write_partitions(winners, self.changes_path, "load_id")
-        keyed.write_partitions(cleaning.quarantine(judged), self.quarantine_path, "load_id")
+        keyed.write_partitions(cleaning.quarantine(judged).repartition("load_id"), self.quarantine_path, "load_id")
         judged.unpersist()
         version = self.version() + 1
-        self.compact().write.mode("overwrite").parquet(self.table_path(version))
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         log = self.spark.createDataFrame(
             [(r["load_id"], r["started_at"], version, now) for r in batch], APPLIED_SCHEMA)
         log.coalesce(1).write.mode("append").parquet(self.applied_path)
+        if publish:
+            self.publish()
         return len(batch)
 
     def compact(self) -> DataFrame:
@@ -114,6 +131,7 @@ class IncrementalUpsert:
         its place, NULL if the date is gone.  Loads withdrawn before are not
         withdrawn again; their part of the report is as it was.
         """
+        self.publish()
         done = {row.load_id for row in self.withdrawn().where(F.col("load_id").isin(load_ids)).collect()}
         faulty = sorted(set(load_ids) - done)
         if faulty:
@@ -154,13 +172,20 @@ class IncrementalUpsert:
     def quarantined(self) -> DataFrame:
         return self.spark.read.parquet(self.quarantine_path).select(*cleaning.RAW_COLUMNS, "reason")
 
-    def run(self, max_loads: int = 16, max_runs: int | None = None) -> DataFrame:
-        """Apply pending loads run after run until none is left (or max_runs)."""
+    def run(self, max_loads: int | None = None, max_runs: int | None = None) -> DataFrame:
+        """Apply pending loads run after run until none is left (or max_runs), then publish the table.
+
+        By default a run takes an eighth of the pending loads, and at least 64.  So the
+        observations are read a fixed number of times, however many loads there are.
+        """
+        if max_loads is None:
+            max_loads = max(MIN_LOADS, -(-len(self.pending()) // MAX_RUNS))
         runs = 0
         while max_runs is None or runs < max_runs:
-            if self.apply_next(max_loads) == 0:
+            if self.apply_next(max_loads, publish=False) == 0:
                 break
             runs += 1
+        self.publish()
         return self.table()
 
 

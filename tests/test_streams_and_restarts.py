@@ -122,6 +122,14 @@ def test_incremental_upsert_resumes_and_reapplying_is_a_no_op(spark, tiny_dir):
     assert_same(resumed.compact().select(*cleaning.CLEAN_COLUMNS), expected)
 
 
+def test_the_table_is_written_once_for_all_runs(spark, tiny_dir):
+    job = IncrementalUpsert(spark, RawTables.read(spark, tiny_dir), tempfile.mkdtemp(prefix="incremental-"))
+    written, compact = [], job.compact
+    job.compact = lambda: written.append(1) or compact()
+    assert job.run(max_loads=1).count() > 0
+    assert job.applied().count() > 1 and len(written) == 1
+
+
 def test_a_stop_before_recording_and_a_late_completion_lose_nothing(spark, tiny_dir, monkeypatch):
     raw = RawTables.read(spark, tiny_dir)
     late = raw.loads.filter("status = 'complete'").orderBy("started_at").first()["load_id"]
