@@ -120,6 +120,20 @@ def test_settings_that_are_missing_or_too_long(spark):
     assert crossover_results.portfolio(none).collect() == crossover_results.walk_forward(none).collect() == []
 
 
+def plan_of(frame) -> str:
+    printed = io.StringIO()
+    with contextlib.redirect_stdout(printed):
+        frame.explain()
+    return printed.getvalue()
+
+
+def test_back_test_rows_are_sorted_once_for_all_settings(spark):
+    prices = spark.createDataFrame([("S", day(i), 1.0 + i) for i in range(5)], "series_code string, dt date, price double")
+    settings = [(1, 1, 2, "shift_position"), (2, 1, 3, "shift_signal")]
+    curves = bt.sma_backtests(prices, settings, "price", ["series_code"])
+    assert plan_of(curves).count(" Sort [") == 1
+
+
 def test_pair_correlations_copy_no_returns(spark):
     rng = np.random.default_rng(5)
     rows = [(f"S{s}", day(i), float(rng.normal())) for s in range(12) for i in range(30) if (s + i) % 7]
