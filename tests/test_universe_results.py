@@ -134,6 +134,17 @@ def test_back_test_rows_are_sorted_once_for_all_settings(spark):
     assert plan_of(curves).count(" Sort [") == 1
 
 
+@pytest.mark.parametrize("job", [
+    jobs.universe_sma_trades, jobs.universe_sma_portfolio, jobs.universe_sma_walk_forward])
+def test_results_do_not_store_the_daily_rows(spark, tiny_dir, tmp_path, job):
+    spark.conf.set("seriesflow.workDir", str(tmp_path))
+    try:
+        assert job(spark, tiny_dir).count() > 0
+    finally:
+        spark.conf.unset("seriesflow.workDir")
+    assert list(tmp_path.rglob("clean_observations")) and not list(tmp_path.rglob("universe_sma_curves"))
+
+
 def test_pair_correlations_copy_no_returns(spark):
     rng = np.random.default_rng(5)
     rows = [(f"S{s}", day(i), float(rng.normal())) for s in range(12) for i in range(30) if (s + i) % 7]
