@@ -159,3 +159,12 @@ def test_pair_correlations_copy_no_returns(spark):
         assert r.common == len(both) and r.corr == pytest.approx(np.corrcoef(x, y)[0, 1])
     assert top.count() == 24
     assert sum(len(b.returns) for b in kept[0].collect()) <= 12 * 30 * 8
+
+
+def test_the_panel_needs_only_its_own_series(spark, tiny_dir, tmp_path):
+    spark.conf.set("seriesflow.workDir", str(tmp_path))
+    try:
+        assert jobs.usdjpy_level(spark, tiny_dir).count() > 0
+    finally:
+        spark.conf.unset("seriesflow.workDir")
+    assert not list(tmp_path.rglob("clean_observations"))
