@@ -168,3 +168,9 @@ def test_the_panel_needs_only_its_own_series(spark, tiny_dir, tmp_path):
     finally:
         spark.conf.unset("seriesflow.workDir")
     assert not list(tmp_path.rglob("clean_observations"))
+
+
+def test_the_latest_rows_are_chosen_with_one_sort(spark):
+    rows = spark.createDataFrame([("S", FIRST, dt.datetime(2020, 1, 1), 1, 2.0)],
+                                 "code string, dt date, loaded_at timestamp, load_id long, num double")
+    assert plan_of(cleaning.latest_per_key(rows)).count(" Sort [") == 1
