@@ -100,7 +100,7 @@ class IncrementalUpsert:
         rows = self.raw.observations.filter(F.col("load_id").isin([r["load_id"] for r in batch]))
         judged = cleaning.judge_rows(rows, self.raw.catalog, *self.span).cache()
         # Dealt by load, each load is one file.
-        winners = keyed.unit_winners(cleaning.accepted_rows(judged).repartition("load_id"))
+        winners = keyed.unit_winners(cleaning.accepted_rows(judged), ("load_id",))
         keyed.write_partitions(winners, self.changes_path, "load_id")
         keyed.write_partitions(cleaning.quarantine(judged).repartition("load_id"), self.quarantine_path, "load_id")
         judged.unpersist()

@@ -10,7 +10,7 @@ nothing, and the result does not depend on how units are grouped.
 
 Each unit's partition is written with dynamic partition overwrite, so a
 failed or repeated write replaces exactly that unit's files.  Compaction
-is one grouped aggregation with partial aggregation on the map side.
+is one grouped aggregation: rows are dealt by series and date first, and sorted once.
 """
 
 from __future__ import annotations
@@ -22,9 +22,13 @@ from pyspark.sql import functions as F
 CHANGE_COLUMNS = ["code", "dt", "load_id", "loaded_at", "num"]
 
 
-def unit_winners(accepted: DataFrame) -> DataFrame:
-    """Per (code, dt, load_id): the latest row of one delivery unit."""
-    return (accepted.groupBy("code", "dt", "load_id")
+def unit_winners(accepted: DataFrame, dealt_by: tuple[str, ...] = ("code", "dt", "load_id")) -> DataFrame:
+    """Per (code, dt, load_id): the latest row of one delivery unit.
+
+    Rows are dealt by `dealt_by`, any of these keys, before they are sorted, so they are sorted only once.
+    """
+    rows = accepted.select("load_id", "code", "dt", "loaded_at", "num").repartition(*dealt_by)
+    return (rows.groupBy("load_id", "code", "dt")
             .agg(F.max(F.struct("loaded_at", "num")).alias("w"))
             .select("code", "dt", "load_id", F.col("w.loaded_at").alias("loaded_at"),
                     F.col("w.num").alias("num")))
@@ -46,7 +50,8 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def compact(changes: DataFrame) -> DataFrame:
     """The keyed table: one winner per (series, date) over all changes."""
-    return (changes.groupBy("code", "dt")
+    rows = changes.select("code", "dt", "loaded_at", "load_id", "num").repartition("code", "dt")
+    return (rows.groupBy("code", "dt")
             .agg(F.max(F.struct("loaded_at", "load_id", "num")).alias("w"))
             .select(F.col("code").alias("series_code"), "dt", F.col("w.num").alias("value"),
                     F.col("w.load_id").alias("load_id"), F.col("w.loaded_at").alias("loaded_at")))
