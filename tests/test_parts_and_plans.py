@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import contextlib
 import io
+import threading
 
 from seriesflow.operators import cleaning
 from seriesflow.plans import keyed
+from seriesflow.plans.stages import side_by_side
 from seriesflow.plans.study import Study
 
 
@@ -29,3 +31,8 @@ def test_values_are_read_once(spark, tiny_dir):
     raw = Study(spark, tiny_dir).raw
     accepted = cleaning.accepted_rows(cleaning.judge_rows(raw.observations, raw.catalog))
     assert plan_of(accepted.select("code", "dt", "num")).count("RLIKE") == 1
+
+
+def test_builds_run_at_the_same_time(spark):
+    both = threading.Barrier(2, timeout=30)  # passes only if two are there
+    assert side_by_side(spark, [lambda i=i: (both.wait(), i)[1] for i in range(2)]) == [0, 1]
