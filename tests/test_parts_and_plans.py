@@ -6,7 +6,7 @@ import contextlib
 import io
 import threading
 
-from seriesflow.operators import cleaning
+from seriesflow.operators import cleaning, common
 from seriesflow.plans import keyed
 from seriesflow.plans.stages import side_by_side
 from seriesflow.plans.study import Study
@@ -36,3 +36,10 @@ def test_values_are_read_once(spark, tiny_dir):
 def test_builds_run_at_the_same_time(spark):
     both = threading.Barrier(2, timeout=30)  # passes only if two are there
     assert side_by_side(spark, [lambda i=i: (both.wait(), i)[1] for i in range(2)]) == [0, 1]
+
+
+def test_back_tests_run_in_parts_of_a_bounded_size(spark, tiny_dir, monkeypatch):
+    study = Study(spark, tiny_dir)
+    monkeypatch.setattr(common, "ROWS_PER_PART", 1000)
+    expected = -(-study.clean().count() // 1000)
+    assert expected > 8 and study.universe_sma_rows().rdd.getNumPartitions() == expected
