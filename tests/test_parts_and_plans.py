@@ -6,6 +6,9 @@ import contextlib
 import io
 import threading
 
+import pytest
+
+from seriesflow import jobs
 from seriesflow.operators import cleaning, common
 from seriesflow.plans import keyed
 from seriesflow.plans.stages import side_by_side
@@ -43,3 +46,14 @@ def test_back_tests_run_in_parts_of_a_bounded_size(spark, tiny_dir, monkeypatch)
     monkeypatch.setattr(common, "ROWS_PER_PART", 1000)
     expected = -(-study.clean().count() // 1000)
     assert expected > 8 and study.universe_sma_rows().rdd.getNumPartitions() == expected
+
+
+@pytest.mark.parametrize("job", [jobs.universe_lag_features, jobs.universe_scaler_stats])
+def test_rows_read_once_are_not_written(spark, tiny_dir, tmp_path, job):
+    spark.conf.set("seriesflow.workDir", str(tmp_path))
+    try:
+        assert job(spark, tiny_dir).count() > 0
+    finally:
+        spark.conf.unset("seriesflow.workDir")
+    written = {path.parent.name for path in tmp_path.rglob("_SUCCESS")}
+    assert not written & {"universe_returns", "universe_features"}
