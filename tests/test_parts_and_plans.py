@@ -48,7 +48,7 @@ def test_back_tests_run_in_parts_of_a_bounded_size(spark, tiny_dir, monkeypatch)
     assert expected > 8 and study.universe_sma_rows().rdd.getNumPartitions() == expected
 
 
-@pytest.mark.parametrize("job", [jobs.universe_lag_features, jobs.universe_scaler_stats])
+@pytest.mark.parametrize("job", [jobs.universe_lag_features, jobs.universe_scaler_stats, jobs.universe_cross_asset_forecast])
 def test_rows_read_once_are_not_written(spark, tiny_dir, tmp_path, job):
     spark.conf.set("seriesflow.workDir", str(tmp_path))
     try:
@@ -56,4 +56,4 @@ def test_rows_read_once_are_not_written(spark, tiny_dir, tmp_path, job):
     finally:
         spark.conf.unset("seriesflow.workDir")
     written = {path.parent.name for path in tmp_path.rglob("_SUCCESS")}
-    assert not written & {"universe_returns", "universe_features"}
+    assert not written & {"universe_returns", "universe_features", "cross_asset_rows"}
