@@ -89,7 +89,8 @@ class ObservationUpsertStream:
         rejected = cleaning.quarantine(judged).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         keyed.write_partitions(rejected, f"{self.root}/quarantine", "batch_id")
         if self.returns:
-            self.update_returns(2 * batch_id, winners.select(F.col("code").alias("series_code")))
+            written = self.changes().where(F.col("batch_id") == batch_id)
+            self.update_returns(2 * batch_id, written.select(F.col("code").alias("series_code")))
         judged.unpersist()
 
     def update_returns(self, step: int, touched: DataFrame | None = None) -> None:
