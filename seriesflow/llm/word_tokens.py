@@ -1,11 +1,7 @@
 """Ids of texts by a byte-pair vocabulary with word ends, and texts from ids.
 
-Speculate and verify.  The longest tokens that match a word from left to right
-are taken as its encoding.  Such a guess is right exactly if its tokens can be
-merged from their bytes, and no two neighbours would have merged across their
-border.  The neighbours of all new words are checked at once, as arrays.  Only
-words with a wrong guess are merged step by step.  How a text is brought to
-normal form and cut into words is read from the tokenizer file by its library.
+Each distinct word is merged from its bytes once.  How a text is brought to normal
+form and cut into words is read from the tokenizer file by its library.
 
 A null text counts as empty and has no ids.  Each row is encoded on its own, so
 repeated rows get the same ids and other columns play no part.  Very long
@@ -22,6 +18,7 @@ import struct
 from collections.abc import Iterator
 from functools import cache
 from itertools import chain
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -30,77 +27,33 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-CHARS_AT_ONCE = 1_000_000  # characters of text whose new words are looked up together
+CHARS_AT_ONCE = 1_000_000  # characters of text encoded together
 NEVER = 2**62  # rank of pairs that no merge joins
-SHORT = 100  # letters up to which the next merge of a word is found by looking at all pairs
+SHORT = 100  # letters from which on a heap finds the next merge of a word
 
 
 class MergeRules:
-    """The merges of a vocabulary: rank k joins tokens left[k] and right[k] to token result[k]."""
+    """The merges of a vocabulary: rank k joins a pair of tokens to token result[k]."""
 
     def __init__(self, vocab: dict[str, int], merges: list):
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in merges]
-        self.size = max(vocab.values()) + 1
         self.rank_of = {(vocab[a], vocab[b]): k for k, (a, b) in enumerate(pairs)}
         self.result = [vocab[a + b] for a, b in pairs]
-        if len(set(self.result)) < len(pairs):
-            raise ValueError("two merges give the same token")
-        self.made = np.full(self.size, -1)  # rank of the merge that makes a token, -1 for single bytes
-        self.made[self.result] = np.arange(len(pairs))
-        self.parts = np.zeros((2, self.size), np.int64)
-        self.parts[:, self.result] = np.array(list(self.rank_of)).reshape(-1, 2).T
-        keys = np.array([a * self.size + b for a, b in self.rank_of], np.int64)
-        self.order = np.argsort(keys)
-        self.keys = keys[self.order]
-        self.whole = self._whole_tokens()
-
-    def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Rank of the merge of each pair, NEVER if there is none."""
-        wanted = left * self.size + right
-        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
-        return np.where(self.keys[at] == wanted, self.order[at], NEVER)
-
-    def stay_apart(self, left: np.ndarray, right: np.ndarray, until: np.ndarray | int = NEVER) -> np.ndarray:
-        """Whether neighbours never merge across their border by merges before rank `until`.
-
-        The merges that made the two tokens are undone, last one first.  The
-        pieces at the border then stood side by side until that merge, and an
-        earlier one of their own would have joined them.  Of equal merges the
-        leftmost comes first.
-        """
-        apart = np.ones(len(left), bool)
-        rows, until = np.arange(len(left)), np.broadcast_to(until, len(left))
-        while len(rows):
-            joined = self.ranks(left, right) < until
-            apart[rows[joined]] = False
-            made_left, made_right = self.made[left], self.made[right]
-            go_on = ~joined & (np.maximum(made_left, made_right) >= 0)
-            undo_left = made_left > made_right
-            until = np.where(undo_left, made_left, made_right + 1)[go_on]
-            left, right = (np.where(undo_left, self.parts[1][left], left)[go_on],
-                           np.where(undo_left, right, self.parts[0][right])[go_on])
-            rows = rows[go_on]
-        return apart
-
-    def _whole_tokens(self) -> np.ndarray:
-        """Whether merging the bytes of a token gives that token."""
-        whole = np.ones(self.size, bool)
-        a, b = self.parts[:, self.result]
-        for token, left, right, apart in zip(self.result, a, b, self.stay_apart(a, b, np.arange(len(a)))):
-            whole[token] = apart and whole[left] and whole[right]
-        return whole
 
     def merge(self, ids: list[int]) -> list[int]:
         """Apply the merges to single-byte tokens: lowest rank first, leftmost of equal ones."""
         ranks = self.rank_of
-        while 1 < len(ids) < SHORT:
+        if len(ids) < SHORT:
             found = [ranks.get(pair, NEVER) for pair in zip(ids, ids[1:])]
-            rank = min(found)
-            if rank == NEVER:
-                return ids
-            at = found.index(rank)
-            ids[at:at + 2] = [self.result[rank]]
-        if len(ids) < 2:
+            while found and (rank := min(found)) != NEVER:
+                at = found.index(rank)
+                ids[at:at + 2] = [self.result[rank]]
+                del found[at]
+                # Only the pairs that hold the new token have changed.
+                if at:
+                    found[at - 1] = ranks.get((ids[at - 1], ids[at]), NEVER)
+                if at < len(found):
+                    found[at] = ranks.get((ids[at], ids[at + 1]), NEVER)
             return ids
         # A heap finds the next merge of a long word.
         after, before = [*range(1, len(ids)), -1], list(range(-1, len(ids) - 1))
@@ -129,14 +82,12 @@ class WordTokenizer:
         model = spec["model"]
         vocab, suffix = model["vocab"], model["end_of_word_suffix"]
         self.rules = MergeRules(vocab, model["merges"])
-        self.inner = {token: i for token, i in vocab.items() if not token.endswith(suffix)}
-        self.final = {token.removesuffix(suffix): i for token, i in vocab.items() if token.endswith(suffix)}
-        self.longest = max(map(len, self.final))
-        self.reach: dict[str, int] = {}  # length of the longest token that starts with the same three letters
-        for token in self.inner:
-            self.reach[token[:3]] = max(self.reach.get(token[:3], 0), len(token))
+        self.inner = {token: i for token, i in vocab.items() if len(token) == 1}
+        self.final = {token[0]: i for token, i in vocab.items() if token[1:] == suffix}
         library = Tokenizer.from_file(path)
         self.normal, self.cut = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
+        cuts = {sign: [word for word, _ in self.cut(self.normal("a" + sign))] for sign in punctuation}
+        self.signs = {sign: words[1] for sign, words in cuts.items() if words[0] == "a" and len(words) == 2}
         marks = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self.marks = re.compile("(" + "|".join(map(re.escape, sorted(marks, key=len, reverse=True))) + ")")
         self.mark_ids = {mark: struct.pack("<i", i) for mark, i in marks.items()}
@@ -150,37 +101,17 @@ class WordTokenizer:
         """The words of a text, each byte as a letter; special marks are words of their own."""
         if text.isascii() and text.isalpha():
             return [text.lower()]
+        if (sign := self.signs.get(text[-1:])) and text.isascii() and text[:-1].isalpha():
+            return [text[:-1].lower(), sign]
         words = []
         for k, part in enumerate(self.marks.split(text)):
             words += [part] if k % 2 else [word for word, _ in self.cut(self.normal(part))]
         return words
 
-    def guess(self, word: str) -> list[int]:
-        """The longest tokens that match from left to right; the last one ends the word."""
-        ids, at, last = [], 0, len(word) - 1
-        while True:
-            if len(word) - at <= self.longest and (end := self.final.get(word[at:])) is not None:
-                return [*ids, end]
-            stop = min(at + self.reach.get(word[at:at + 3], 2), last)
-            while (token := self.inner.get(word[at:stop])) is None:
-                stop -= 1
-            ids.append(token)
-            at = stop
-
-    def encode_words(self, words: list[str]) -> dict[str, bytes]:
-        """The ids of each distinct word."""
-        if not words:
-            return {}
-        guesses = [self.guess(word) for word in words]
-        ids = np.fromiter(chain.from_iterable(guesses), np.int64)
-        ends = np.cumsum([len(guess) for guess in guesses])
-        wrong = ~self.rules.whole[ids]
-        wrong[:-1] |= ~self.rules.stay_apart(ids[:-1], ids[1:]) & ~np.isin(np.arange(1, len(ids)), ends)
-        failed = np.add.reduceat(wrong, ends - np.diff(ends, prepend=0)) > 0
-        for k in np.flatnonzero(failed):
-            word = words[k]
-            guesses[k] = self.rules.merge([*map(self.inner.__getitem__, word[:-1]), self.final[word[-1]]])
-        return {word: struct.pack(f"<{len(guess)}i", *guess) for word, guess in zip(words, guesses)}
+    def encode_word(self, word: str) -> bytes:
+        """The ids of a word, whose last letter ends it."""
+        ids = self.rules.merge([*map(self.inner.__getitem__, word[:-1]), self.final[word[-1]]])
+        return struct.pack(f"<{len(ids)}i", *ids)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers.
@@ -193,7 +124,7 @@ class WordTokenizer:
         new = {chunk: self.split(chunk) for chunk in set(chain.from_iterable(cut)) - known.keys()}
         words = set(chain.from_iterable(new.values()))
         ids = self.mark_ids | {word: known[word] for word in words if word in known and word.isascii()}
-        ids |= self.encode_words(list(words - ids.keys()))
+        ids |= {word: self.encode_word(word) for word in words - ids.keys()}
         known |= {chunk: b"".join(map(ids.__getitem__, own)) for chunk, own in new.items()}
         return [b"".join(map(known.__getitem__, chunks)) for chunks in cut]
 

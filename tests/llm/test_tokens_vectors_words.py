@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from string import punctuation
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from seriesflow.llm.jobs import encoded_texts, tokenizer_path, whitened_embeddin
 from seriesflow.llm.singular_vectors import right_singular
 from seriesflow.llm.spelling import letter_runs, spelling_variants
 from seriesflow.llm.whitening import whitened_components
-from seriesflow.llm.word_tokens import WordTokenizer, encode_documents, text_of_ids
+from seriesflow.llm.word_tokens import MergeRules, WordTokenizer, encode_documents, text_of_ids
 
 WORD_ENDS = "word_bpe_49k.json"
 rng = random.Random(11)
@@ -50,6 +51,20 @@ def test_every_character_is_encoded_as_the_library_does(library):
     assert all(np.frombuffer(ids, "<i4").tolist() == other.ids for ids, other in zip(own.encode(texts), wanted))
 
 
+def test_words_before_a_sign_are_encoded_as_the_library_does(library):
+    own = WordTokenizer(tokenizer_path(name=WORD_ENDS))
+    texts = [f"Word{sign} word{sign}{sign} W{sign} {sign}" for sign in punctuation]
+    wanted = library.encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(ids, "<i4").tolist() for ids in own.encode(texts)] == [other.ids for other in wanted]
+
+
+@pytest.mark.parametrize("times", [1, 60])  # a short word and a long one
+def test_two_merges_may_give_the_same_token(times):
+    vocab = {token: i for i, token in enumerate(["a", "b", "c", "ab", "bc", "abc"])}
+    rules = MergeRules(vocab, ["b c", "a b", "ab c", "a bc"])
+    assert rules.merge([0, 1, 2] * times) == [5] * times
+
+
 def test_forgetting_words_changes_no_ids():
     small, large = (WordTokenizer(tokenizer_path(name=WORD_ENDS), size) for size in (1, 10_000))
     for text in TEXTS:
