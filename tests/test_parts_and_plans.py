@@ -36,6 +36,12 @@ def test_values_are_read_once(spark, tiny_dir):
     assert plan_of(accepted.select("code", "dt", "num")).count("RLIKE") == 1
 
 
+def test_back_test_rows_are_written_by_setting_and_well_compressed(spark, tiny_dir, tmp_path):
+    rows = Study(spark, tiny_dir, work_dir=str(tmp_path)).universe_sma_curves()
+    files = [*tmp_path.rglob("universe_sma_curves/config_id=*/*.parquet")]
+    assert rows.count() and files and all(file.name.endswith(".zstd.parquet") for file in files)
+
+
 def test_builds_run_at_the_same_time(spark):
     both = threading.Barrier(2, timeout=30)  # passes only if two are there
     assert side_by_side(spark, [lambda i=i: (both.wait(), i)[1] for i in range(2)]) == [0, 1]
