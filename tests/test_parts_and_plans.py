@@ -30,6 +30,15 @@ def test_rows_of_loads_are_sorted_once(spark):
         assert plan.count(" Sort [") == 1 and plan.count("Exchange hashpartitioning") == 1
 
 
+def test_parts_to_sort_do_not_grow_with_the_table(spark, tiny_dir, tmp_path, monkeypatch):
+    study = Study(spark, tiny_dir, work_dir=str(tmp_path))
+    raw, parts = study.raw.observations.count(), 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    monkeypatch.setattr(common, "ROWS_TO_SORT", -(-raw // parts))
+    study.clean()
+    written = {file.name.split("-")[1] for file in tmp_path.rglob("clean_observations/year=*/*.parquet")}
+    assert len(written) > parts / 2
+
+
 def test_values_are_read_once(spark, tiny_dir):
     raw = Study(spark, tiny_dir).raw
     accepted = cleaning.accepted_rows(cleaning.judge_rows(raw.observations, raw.catalog))
