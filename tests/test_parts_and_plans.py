@@ -39,6 +39,14 @@ def test_parts_to_sort_do_not_grow_with_the_table(spark, tiny_dir, tmp_path, mon
     assert len(written) > parts / 2
 
 
+def test_parts_to_sort_are_not_joined_into_larger_ones(spark, tiny_dir, tmp_path, monkeypatch):
+    study = Study(spark, tiny_dir, work_dir=str(tmp_path))
+    monkeypatch.setattr(common, "ROWS_TO_SORT", -(-study.raw.observations.count() // 6))
+    study.clean()
+    written = {file.name.split("-")[1] for file in tmp_path.rglob("clean_observations/year=*/*.parquet")}
+    assert len(written) >= 6
+
+
 def test_values_are_read_once(spark, tiny_dir):
     raw = Study(spark, tiny_dir).raw
     accepted = cleaning.accepted_rows(cleaning.judge_rows(raw.observations, raw.catalog))
