@@ -28,7 +28,8 @@ from seriesflow.llm.shingles import ODD, min_hashes, mixed, shingle_hashes, text
 from seriesflow.llm.storage import stored
 
 # Up to a stop that white space follows, or to the end of the line.
-SENTENCE = re.compile(r"\S[^.!?]*(?:[.!?](?!\s)[^.!?]*)*[.!?]?")
+SENTENCE = re.compile(r"\S[^.!?\n]*(?:[.!?](?!\s)[^.!?\n]*)*[.!?]?")
+OTHER_SPACE = re.compile(r"[^\S\t-\r ]")  # white space that shingles don't part words at
 MIN_WORDS = 5  # shorter sentences are joined with their neighbours
 BAND_ROWS = 4  # MinHash values in a band
 PIECES = "doc_id long, start long, end long, first_word long, end_word long, content long"
@@ -47,48 +48,60 @@ def shortest_near(threshold: float, words: int = 5) -> int:
     return next(n for n in count(2) if (n - 1) / n >= threshold) - 1 + words - 1
 
 
-def cut(text: str) -> set[tuple[int, int, int, int]]:
-    """(start, end, first word, end word) of the paragraphs and sentences of a text.
+def joined_sentences(text: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """For each sentence, the last one of its piece; `before` and `after` count the words up to its start and end.
 
     A sentence under MIN_WORDS words is joined with as many short ones after it as it
     takes, from each of them anew.  So equal runs of short lines give equal pieces, whatever
     stands before them.
     """
-    sentences, pieces, at, words = [], set(), 0, 0
-    for line in text.split("\n"):
-        first = len(sentences)
-        for found in SENTENCE.finditer(line):
-            before, words = words, words + len(found[0].split())
-            sentences.append((at + found.start(), at + found.end(), before, words))
-        if len(sentences) > first:
-            pieces.add((sentences[first][0], sentences[-1][1], sentences[first][2], words))
-        at += len(line) + 1
-    for i, (start, end, before, after) in enumerate(sentences):
-        following = i + 1
-        while after - before < MIN_WORDS and following < len(sentences):
-            _, end, begin, after = sentences[following]
-            if after - begin >= MIN_WORDS:
-                break
-            following += 1
-        else:
-            pieces.add((start, end, before, after))
-    return {piece for piece in pieces if piece[3] - piece[2] >= MIN_WORDS}
-
-
-def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[tuple], np.ndarray, np.ndarray, np.ndarray]]:
-    """(places, contents, shingles, firsts) of the pieces of some texts at a time; a place begins with the doc_id."""
+    last = np.arange(len(text))
+    short = after - before < MIN_WORDS
+    for _ in range(MIN_WORDS - 1):
+        following = np.minimum(last + 1, len(text) - 1)
+        grows = (after[last] - before < MIN_WORDS) & short[following] & (text[following] == text)
+        last = np.where(grows, following, last)
+    return last
+
+
+def cut(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(text, places, shingles, first shingles) of the paragraphs and sentences of some texts.
+
+    A place has start, end, first word and end word in its text.  Pieces overlap, so the
+    texts are hashed as one: a piece of n words has the n - 4 shingles from its first one on.
+    """
+    whole = OTHER_SPACE.sub(" ", "\n".join(texts))
+    codes = np.frombuffer(whole.encode("utf-32-le"), np.uint32)
+    space = np.concatenate([[True], (codes == 32) | ((codes >= 9) & (codes <= 13))])
+    words = np.concatenate([[0], np.cumsum(space[:-1] & ~space[1:])])  # that begin before a position
+    begins = np.cumsum([0, *(len(text) + 1 for text in texts[:-1])])
+    start, end = np.array([found.span() for found in SENTENCE.finditer(whole)], np.int64).reshape(-1, 2).T
+    text = np.searchsorted(begins, start, "right") - 1
+    line = np.searchsorted(np.flatnonzero(codes == 10), start)
+    opens = np.flatnonzero(np.diff(line, prepend=-1))
+    first = np.concatenate([opens, np.arange(len(start))])
+    last = np.concatenate([np.append(opens[1:], len(start))[:len(opens)] - 1, joined_sentences(text, words[start], words[end])])
+    start, end = start[first], end[last]
+    once = np.unique(start * (len(whole) + 1) + end, return_index=True)[1]
+    once = once[(words[end] - words[start])[once] >= MIN_WORDS]
+    start, end, text = start[once], end[once], text[first][once]
+    data = np.frombuffer(whole.encode(), np.uint8)
+    places = np.stack([start - begins[text], end - begins[text], *(words[[start, end]] - words[begins[text]])])
+    return text, places, shingle_hashes(data, np.array([0, len(data)]))[0], words[start]
+
+
+def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[pa.Array], np.ndarray, np.ndarray, np.ndarray]]:
+    """(places, contents, shingles, first shingles) of the pieces of some texts at a time; places are columns, doc_id first."""
     for batch in batches:
-        for row in range(0, len(batch), 500):
-            part = batch.slice(row, 500)
-            places, texts = [], []
-            for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist()):
-                for place in cut(text or ""):
-                    places.append((doc_id, *place))
-                    texts.append(text[place[0]:place[1]])
-            for start, end, data, bounds in text_slices(pa.array(texts, pa.string())):
-                hashes, firsts = shingle_hashes(data, bounds)
-                order = (np.arange(len(hashes)) - np.repeat(firsts[:-1], np.diff(firsts))).astype(np.uint64)
-                yield places[start:end], np.add.reduceat(hashes * (2 * order + 1), firsts[:-1]).view(np.int64), hashes, firsts
+        for row, stop, _, _ in text_slices(batch["text"]):
+            part = batch.slice(row, stop - row)
+            text, places, hashes, firsts = cut([text or "" for text in part["text"].to_pylist()])
+            # The sum of a piece's shingles, each times 1, 3, 5 and so on, from sums over all texts.
+            order = 2 * np.arange(len(hashes), dtype=np.uint64)
+            plain, ordered = (np.concatenate([[np.uint64(0)], np.cumsum(x)]) for x in (hashes, hashes * order))
+            ends = firsts + places[3] - places[2] - 4
+            contents = ordered[ends] - ordered[firsts] - (2 * firsts - 1).astype(np.uint64) * (plain[ends] - plain[firsts])
+            yield [part["doc_id"].take(pa.array(text)), *map(pa.array, places)], contents.view(np.int64), hashes, firsts
 
 
 def text_pieces(docs: DataFrame) -> DataFrame:
@@ -96,8 +109,7 @@ def text_pieces(docs: DataFrame) -> DataFrame:
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for places, contents, _, _ in cut_texts(batches):
-            columns = [pa.array(x, pa.int64()) for x in (*zip(*places), contents)]
-            yield pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in PIECES.split(", ")])
+            yield pa.RecordBatch.from_arrays([*places, pa.array(contents)], [x.split()[0] for x in PIECES.split(", ")])
 
     return docs.mapInArrow(pieces, PIECES)
 
@@ -111,10 +123,13 @@ def band_links(docs: DataFrame, threshold: float, bands: int) -> DataFrame:
     shortest = shortest_near(threshold) - 4  # in shingles of five words
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, contents, hashes, firsts in cut_texts(batches):
+        for places, contents, hashes, firsts in cut_texts(batches):
+            sizes = places[4].to_numpy() - places[3].to_numpy() - 4
             own = np.unique(contents, return_index=True)[1]
-            own = own[np.diff(firsts)[own] >= shortest]
-            values = min_hashes(hashes, firsts, bands * BAND_ROWS, bits=64)[own].reshape(len(own), bands, BAND_ROWS)
+            own = own[sizes[own] >= shortest]
+            bounds = np.concatenate([[0], np.cumsum(sizes[own])])
+            shingles = hashes[np.arange(bounds[-1]) + np.repeat(firsts[own] - bounds[:-1], sizes[own])]
+            values = min_hashes(shingles, bounds, bands * BAND_ROWS, bits=64).reshape(len(own), bands, BAND_ROWS)
             groups = np.broadcast_to(np.arange(1, bands + 1, dtype=np.uint64), (len(own), bands))
             for row in range(BAND_ROWS):
                 groups = mixed(groups * ODD + values[:, :, row])

@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 from zlib import crc32
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -164,6 +165,14 @@ def test_repeated_passages_are_found(spark, no_docs):
     assert passages.repeated_passages(no_docs).collect() == []
 
 
+def test_texts_are_hashed_once_although_pieces_overlap(monkeypatch):
+    hashed, whole = [], passages.shingle_hashes
+    monkeypatch.setattr(passages, "shingle_hashes", lambda data, bounds: hashed.append(len(data)) or whole(data, bounds))
+    text = ". ".join(" ".join(words(12)) for _ in range(5)) + "."
+    (places, contents, _, _), = passages.cut_texts(iter([pa.RecordBatch.from_pydict({"doc_id": [7], "text": [text]})]))
+    assert len(contents) == 6 and places[0].to_pylist() == [7] * 6 and hashed == [len(text)]
+
+
 def test_short_sentences_that_lack_a_word_are_near(spark):
     own = words(9)
     table = spark.createDataFrame([(0, " ".join(own) + "."), (1, " ".join(own[1:]) + ".")], "doc_id long, text string")
